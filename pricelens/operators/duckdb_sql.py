@@ -57,7 +57,7 @@ def round_div(num: str, den: str) -> str:
     """Integer quotient ``num / den`` rounded half away from zero; NULL when ``den`` is 0."""
     return (
         f"(CASE WHEN ({den}) = 0 THEN NULL "
-        f"ELSE sign({num}) * ((2 * abs({num}) + ({den})) // (2 * ({den}))) END)"
+        f"ELSE sign(({num})) * ((2 * abs(({num})) + ({den})) // (2 * ({den}))) END)"
     )
 
 

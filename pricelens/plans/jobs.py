@@ -2,21 +2,178 @@
 
 Each job takes a SparkSession and the folder that holds
 ``price_observations.parquet`` (and, for warehouse jobs, the published
-``dim_*_prior.parquet`` tables) and returns a DataFrame. The analyses are
-lazy: nothing runs until the caller acts on the result.
+``dim_*_prior.parquet`` tables) and returns a DataFrame. Analyses are lazy;
+small intermediate results (the product dimension) are computed once and
+cached because they are both counted, to size the lookup, and broadcast.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelens.operators import cleaning, dimensions, events, fact, lifecycle, market
+from pricelens.sources import snapshots as source
+from pricelens.sources.snapshots import read_table
+
+
+def run_timestamp() -> dt.datetime:
+    """The current UTC time to the second, as naive UTC (the session time zone is UTC)."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
-from pricelens.operators import cleaning, events
-from pricelens.sources.snapshots import read_snapshots, snapshots_path
+
+def raw(spark: SparkSession, source_dir: str, table: str = "price_observations") -> DataFrame:
+    """Raw snapshots of ``<source_dir>/<table>.parquet``, all text."""
+    return source.read_snapshots(spark, source.snapshots_path(source_dir, table))
 
 
 def snap(spark: SparkSession, source_dir: str, table: str = "price_observations") -> DataFrame:
     """Cleaned, typed snapshots of ``<source_dir>/<table>.parquet``."""
-    return cleaning.parse_snapshots(read_snapshots(spark, snapshots_path(source_dir, table)))
+    return cleaning.parse_snapshots(raw(spark, source_dir, table))
+
+
+def fresh_products(s: DataFrame) -> DataFrame:
+    """The product dimension a build from ``s`` alone would publish (cached: it is
+    small, and both counted and broadcast)."""
+    return dimensions.dim_product(s, None, run_timestamp()).persist()
+
+
+def fresh_dimensions(s: DataFrame, run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """All six dimensions built from ``s`` with no earlier state (cached)."""
+    ts = run_ts or run_timestamp()
+    dims = {
+        "dim_date": dimensions.dim_date(s, None, ts),
+        "dim_product": dimensions.dim_product(s, None, ts),
+    }
+    for name in ("dim_platform", "dim_condition", "dim_sale_event", "dim_stock_status"):
+        dims[name] = dimensions.label_dimension(s, None, ts, name)
+    return {k: v.persist() for k, v in dims.items()}
+
+
+def star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star rows of a fresh build: loadable snapshots with labels and product age."""
+    s = snap(spark, source_dir)
+    return fact.star_from_snapshots(s, fresh_products(s))
+
+
+def prior_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The published dimensions stored as ``<source_dir>/dim_*_prior.parquet``."""
+    return {
+        name: read_table(spark, source_dir, f"{name}_prior")
+        for name in ("dim_date", "dim_product", "dim_platform", "dim_condition", "dim_sale_event", "dim_stock_status")
+    }
+
+
+# Reading and cleaning
+
+
+def read_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw(spark, source_dir)
+
+
+def clean_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.clean_labels(raw(spark, source_dir))
+
+
+def default_sale_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.default_sale_event(cleaning.clean_labels(raw(spark, source_dir)))
+
+
+def parse_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snap(spark, source_dir)
+
+
+# Market analyses
+
+
+def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.dataset_profile(snap(spark, source_dir))
+
+
+def approx_dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.approx_dataset_profile(snap(spark, source_dir))
+
+
+def top_discounted_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.top_discounted_models(snap(spark, source_dir))
+
+
+def top_discounted_models_min_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.top_discounted_models(snap(spark, source_dir), min_observations=100)
+
+
+def platform_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.platform_comparison(snap(spark, source_dir))
+
+
+def monthly_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.monthly_price_trend(snap(spark, source_dir))
+
+
+def market_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.market_overview(snap(spark, source_dir))
+
+
+def stock_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.stock_availability(snap(spark, source_dir))
+
+
+def top_priced_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.top_priced_models(snap(spark, source_dir))
+
+
+def quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.quarterly_seasonality(star(spark, source_dir))
+
+
+# Lifecycle analyses
+
+
+def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = snap(spark, source_dir)
+    return lifecycle.product_lifecycle(s, fresh_products(s))
+
+
+def time_to_markdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.time_to_markdown(snap(spark, source_dir))
+
+
+def median_time_to_markdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.median_time_to_markdown(time_to_markdown(spark, source_dir))
+
+
+def approx_median_time_to_markdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.approx_median_time_to_markdown(time_to_markdown(spark, source_dir))
+
+
+def markdown_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.markdown_summary(time_to_markdown(spark, source_dir))
+
+
+def discount_by_age_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.discount_by_age_bucket(product_lifecycle(spark, source_dir))
+
+
+def price_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.price_by_age_band(star(spark, source_dir))
+
+
+def lifecycle_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.lifecycle_price_index(star(spark, source_dir))
+
+
+def rolling_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.rolling_discount(star(spark, source_dir))
+
+
+def price_erosion_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.price_erosion_gap(lifecycle_price_index(spark, source_dir))
+
+
+def category_retention_at_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.category_retention_at_age(star(spark, source_dir))
 
 
 # Sale-event effectiveness
@@ -64,3 +221,70 @@ def lift_by_event_platform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_effectiveness_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.event_effectiveness_summary(snap(spark, source_dir))
+
+
+# Dimensions, each refreshed from the snapshots over its published state
+
+
+def product_seen_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.product_seen_dates(snap(spark, source_dir))
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    prior = read_table(spark, source_dir, "dim_date_prior")
+    return dimensions.dim_date(snap(spark, source_dir), prior, run_timestamp())
+
+
+def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    prior = read_table(spark, source_dir, "dim_product_prior")
+    return dimensions.dim_product(snap(spark, source_dir), prior, run_timestamp())
+
+
+def _label_dim(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    prior = read_table(spark, source_dir, f"{name}_prior")
+    return dimensions.label_dimension(snap(spark, source_dir), prior, run_timestamp(), name)
+
+
+def dim_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _label_dim(spark, source_dir, "dim_platform")
+
+
+def dim_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _label_dim(spark, source_dir, "dim_condition")
+
+
+def dim_sale_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _label_dim(spark, source_dir, "dim_sale_event")
+
+
+def dim_stock_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _label_dim(spark, source_dir, "dim_stock_status")
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    prior = read_table(spark, source_dir, "dim_condition_prior")
+    keyed = dimensions.assign_surrogate_keys(
+        snap(spark, source_dir).select(F.col("condition").alias("condition_name")),
+        prior,
+        ["condition_name"],
+        "condition_key",
+    )
+    return keyed.select("condition_name", "condition_key", "is_new")
+
+
+# Fact and checks over a fresh build
+
+
+def fact_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = snap(spark, source_dir)
+    return fact.fact_price_snapshot(s, fresh_dimensions(s))
+
+
+def star_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = snap(spark, source_dir)
+    dims = fresh_dimensions(s)
+    return fact.star_price_snapshot(fact.fact_price_snapshot(s, dims), dims)
+
+
+def dropped_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact.dropped_rows_by_reason(snap(spark, source_dir))
