@@ -29,8 +29,9 @@ def lookup(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salts: int = LOOKUP_SALTS,
     dim_rows: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of ``facts`` with ``dim`` on the columns ``on``.
+    """Equi-join (``inner`` or ``left``) of ``facts`` with ``dim`` on the columns ``on``.
 
     ``dim_rows`` may pass a row count already known; otherwise the dimension is
     counted. NULL keys never match.
@@ -38,9 +39,9 @@ def lookup(
     on = list(on)
     n = dim.count() if dim_rows is None else dim_rows
     if n <= max_broadcast_rows:
-        return facts.join(F.broadcast(dim), on, "inner")
+        return facts.join(F.broadcast(dim), on, how)
     salted_facts = facts.withColumn(
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
     )
     salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_facts.join(salted_dim, on + [_SALT], "inner").drop(_SALT)
+    return salted_facts.join(salted_dim, on + [_SALT], how).drop(_SALT)

@@ -77,7 +77,11 @@ def number_members(
     and rerunning on the same members gives the same keys.
     """
     nk = list(natural_key)
-    bucketed = new.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in nk]), F.lit(buckets)))
+    # The members are read twice (numbered, and counted per bucket); caching
+    # them keeps the source they were derived from to a single scan.
+    bucketed = new.withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in nk]), F.lit(buckets))
+    ).persist()
     numbered = bucketed.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*nk))
     )

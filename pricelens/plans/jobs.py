@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import cleaning, dimensions, events, fact, lifecycle, market
+from pricelens.operators import checks, cleaning, dimensions, events, fact, lifecycle, market
+from pricelens.plans import load, refresh
+from pricelens.sources import warehouse
+from pricelens.sources.warehouse import Warehouse, workspace
 from pricelens.sources import snapshots as source
 from pricelens.sources.snapshots import read_table
 
@@ -288,3 +291,78 @@ def star_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dropped_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.dropped_rows_by_reason(snap(spark, source_dir))
+
+
+# Checks
+
+
+def dimension_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dimension_row_counts(prior_dimensions(spark, source_dir))
+
+
+def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = raw(spark, source_dir)
+    s = cleaning.parse_snapshots(r)
+    return checks.reconcile_row_counts(r, fact.fact_price_snapshot(s, fresh_dimensions(s)))
+
+
+# Warehouse runs. Each writes into a new folder under the cluster's shared
+# folder (``spark.checkpoint.dir``) and returns what it stored.
+
+
+def save_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, workspace(spark, "save_dimension"))
+    return warehouse.save_dimension(read_table(spark, source_dir, "dim_platform_prior"), wh, "dim_platform")
+
+
+def _refreshed(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datetime):
+    wh = Warehouse(spark, workspace(spark, name))
+    dims = refresh.refresh_dimensions(
+        snap(spark, source_dir), wh, run_ts, existing=prior_dimensions(spark, source_dir)
+    )
+    return wh, dims
+
+
+def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, dims = _refreshed(spark, source_dir, "refresh_dimensions", run_timestamp())
+    return checks.dimension_row_counts(dims)
+
+
+def reload_price_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    ts = run_timestamp()
+    wh, _ = _refreshed(spark, source_dir, "reload_price_fact", ts)
+    return load.reload_price_fact(raw(spark, source_dir), wh, ts)
+
+
+def warehouse_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, workspace(spark, "warehouse_etl_run"))
+    return load.warehouse_etl_run(raw(spark, source_dir), wh, run_timestamp())
+
+
+def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    ts = run_timestamp()
+    wh, dims = _refreshed(spark, source_dir, "audit_constraints", ts)
+    load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    return checks.audit_constraints(dims, wh.table(load.FACT_TABLE))
+
+
+def _late_batch_warehouse(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
+    """Refresh over the prior state with the first batch, then with the late batch
+    (a later run), and rebuild the fact over both batches."""
+    ts = run_timestamp()
+    wh, _ = _refreshed(spark, source_dir, name, ts)
+    late_ts = ts + dt.timedelta(seconds=1)
+    refresh.refresh_dimensions(snap(spark, source_dir, "price_observations_late"), wh, late_ts)
+    both = raw(spark, source_dir).unionByName(raw(spark, source_dir, "price_observations_late"))
+    load.reload_price_fact(both, wh, late_ts)
+    return wh
+
+
+def incremental_late_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _late_batch_warehouse(spark, source_dir, "incremental_late_batch_refresh")
+    return wh.table("dim_product")
+
+
+def late_batch_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _late_batch_warehouse(spark, source_dir, "late_batch_fact_rebuild")
+    return load.stored_fact(wh)
