@@ -43,10 +43,15 @@ def _with_age(rows: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumn("product_age_month", month_diff("first_seen_date", "snapshot_date"))
 
 
-def fact_price_snapshot(snap: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_price_snapshot(
+    snap: DataFrame, dims: dict[str, DataFrame], carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Fact rows: five resolved keys, ``date_key``, product age and the measures
     (discount rounded half away from zero to two places). Repeats and NULL
-    measures stay; rows whose labels have no dimension member drop."""
+    measures stay; rows whose labels have no dimension member drop.
+
+    ``carry`` names extra columns of ``snap`` to keep after the measures.
+    """
     rows = _with_age(loadable(snap), dims["dim_product"])
     for dimension, (column, key, name) in LABEL_DIMENSIONS.items():
         members = dims[dimension].select(F.col(name).alias(column), key)
@@ -66,6 +71,7 @@ def fact_price_snapshot(snap: DataFrame, dims: dict[str, DataFrame]) -> DataFram
         F.col("discount_pct").cast(FACT_DISCOUNT).alias("discount_pct"),
         "rating",
         "reviews_count",
+        *carry,
     )
 
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import checks, cleaning, dimensions, events, fact, lifecycle, market
-from pricelens.plans import load, refresh
+from pricelens.plans import drills, load, refresh
 from pricelens.sources import warehouse
 from pricelens.sources.warehouse import Warehouse, workspace
+from pricelens.streaming import fact_load, members, rollups
+from pricelens.streaming import source as source_stream
 from pricelens.sources import snapshots as source
 from pricelens.sources.snapshots import read_table
 
@@ -366,3 +368,59 @@ def incremental_late_batch_refresh(spark: SparkSession, source_dir: str) -> Data
 def late_batch_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _late_batch_warehouse(spark, source_dir, "late_batch_fact_rebuild")
     return load.stored_fact(wh)
+
+
+def refresh_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    ts = run_timestamp()
+    wh = Warehouse(spark, workspace(spark, "refresh_restart_after_failure"))
+    drills.publish_state(wh, prior_dimensions(spark, source_dir), ts - dt.timedelta(seconds=1))
+    return drills.refresh_restart(snap(spark, source_dir), wh, ts)
+
+
+def fact_reload_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    ts = run_timestamp()
+    wh, _ = _refreshed(spark, source_dir, "fact_reload_restart_after_failure", ts)
+    return drills.fact_reload_restart(raw(spark, source_dir), wh, ts)
+
+
+# Streaming runs: the snapshot files of ``source_dir`` are read as a stream, one
+# file per micro-batch, until every available file is processed.
+
+
+def _stream_run(spark: SparkSession, source_dir: str, name: str, pattern: str, start):
+    root = workspace(spark, name)
+    stream = source_stream.snapshot_stream(spark, source_dir, pattern, files_per_batch=1)
+    query = start(stream, f"{root}/tables", f"{root}/checkpoint", available_now=True)
+    source_stream.run_available(query)
+    return f"{root}/tables"
+
+
+def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _stream_run(
+        spark, source_dir, "stream_fact_load", "price_observations.parquet", fact_load.start_fact_load
+    )
+    return fact_load.read_fact(spark, tables)
+
+
+def stream_label_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _stream_run(
+        spark, source_dir, "stream_label_members", "price_observations*.parquet",
+        members.start_label_members,
+    )
+    return members.read_label_members(spark, tables)
+
+
+def stream_daily_discount_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _stream_run(
+        spark, source_dir, "stream_daily_discount_rollup", "price_observations.parquet",
+        rollups.start_lifecycle_rollup,
+    )
+    return rollups.read_lifecycle_rollup(spark, tables)
+
+
+def stream_controlled_event_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _stream_run(
+        spark, source_dir, "stream_controlled_event_lift", "price_observations.parquet",
+        rollups.start_event_lift,
+    )
+    return rollups.read_event_lift(spark, tables)

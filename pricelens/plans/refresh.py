@@ -32,17 +32,23 @@ def label_summary(snap: DataFrame) -> DataFrame:
 
 
 def build_dimensions(
-    snap: DataFrame, existing: dict[str, DataFrame | None], run_ts: dt.datetime
+    snap: DataFrame,
+    existing: dict[str, DataFrame | None],
+    run_ts: dt.datetime,
+    require_dates: bool = True,
 ) -> dict[str, DataFrame]:
     """The six refreshed dimensions (not yet stored).
 
     Raises :class:`~pricelens.operators.dimensions.NoValidDateError` before
-    anything is written when no snapshot has a valid date.
+    anything is written when no snapshot has a valid date, unless
+    ``require_dates`` is false, in which case the calendar stays as it was
+    (a micro-batch may hold no valid date).
     """
-    shared_folder(snap.sparkSession)
+    spark = snap.sparkSession
+    shared_folder(spark)
     summary = label_summary(snap).checkpoint(eager=True)
     lo, hi = summary.agg(F.min("first_seen_date"), F.max("last_seen_date")).first()
-    if lo is None:
+    if lo is None and require_dates:
         raise dimensions.NoValidDateError("no valid snapshot date: refresh stopped before writing")
     seen = (
         summary.filter(
@@ -56,8 +62,14 @@ def build_dimensions(
             F.max("last_seen_date").alias("last_seen_date"),
         )
     )
+    if lo is None:
+        calendar = existing.get("dim_date")
+        if calendar is None:
+            calendar = dimensions.empty_dimension(spark, "dim_date")
+    else:
+        calendar = dimensions.dim_date(summary, existing.get("dim_date"), run_ts, bounds=(lo, hi))
     dims = {
-        "dim_date": dimensions.dim_date(summary, existing.get("dim_date"), run_ts, bounds=(lo, hi)),
+        "dim_date": calendar,
         "dim_product": dimensions.dim_product(summary, existing.get("dim_product"), run_ts, seen=seen),
     }
     for name, (column, _, _) in LABEL_DIMENSIONS.items():
