@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -14,9 +13,20 @@ def _col(c: Column | str) -> Column:
 
 def parse_iso_date(c: Column | str) -> Column:
     """Date text trimmed of spaces, if it is a real calendar date written
-    ``yyyy-MM-dd``; anything else (``2024-02-30``, ``2025``, ``15/03/2024``) is NULL."""
+    ``yyyy-MM-dd``; anything else (``2024-02-30``, ``2025``, ``15/03/2024``) is NULL.
+
+    Ten characters with dashes in the ISO places and a leading digit leave only
+    ``yyyy-MM-dd`` for the date cast to accept, which then rejects impossible
+    days; this is several times cheaper than a pattern match plus a formatter.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    shaped = (
+        (F.length(t) == 10)
+        & (F.substring(t, 5, 1) == F.lit("-"))
+        & (F.substring(t, 8, 1) == F.lit("-"))
+        & F.substring(t, 1, 1).between("0", "9")
+    )
+    return F.when(shaped, t.try_cast("date"))
 
 
 def month_diff(start: Column | str, end: Column | str) -> Column:

@@ -46,14 +46,9 @@ def fresh_products(s: DataFrame) -> DataFrame:
 
 
 def fresh_dimensions(s: DataFrame, run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """All six dimensions built from ``s`` with no earlier state (cached)."""
-    ts = run_ts or run_timestamp()
-    dims = {
-        "dim_date": dimensions.dim_date(s, None, ts),
-        "dim_product": dimensions.dim_product(s, None, ts),
-    }
-    for name in ("dim_platform", "dim_condition", "dim_sale_event", "dim_stock_status"):
-        dims[name] = dimensions.label_dimension(s, None, ts, name)
+    """All six dimensions built from ``s`` with no earlier state, from one scan
+    (cached: they are small, and both counted and broadcast)."""
+    dims = refresh.build_dimensions(s, {}, run_ts or run_timestamp())
     return {k: v.persist() for k, v in dims.items()}
 
 

@@ -34,9 +34,11 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(request):
+    """Each comparison runs on the sf0.01 tables and on the odd tables (NULLs,
+    repeated rows and repeated keys)."""
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="session")
