@@ -419,3 +419,8 @@ def stream_controlled_event_lift(spark: SparkSession, source_dir: str) -> DataFr
         rollups.start_event_lift,
     )
     return rollups.read_event_lift(spark, tables)
+
+
+def stage_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, workspace(spark, "stage_snapshots"))
+    return load.stage_snapshots(raw(spark, source_dir), wh, run_timestamp())

@@ -77,3 +77,31 @@ def warehouse_etl_run(raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime)
 def stored_fact(warehouse: Warehouse) -> DataFrame:
     """The current fact with its declared columns (storage columns dropped)."""
     return warehouse.table(FACT_TABLE).select(*FACT_COLUMNS)
+
+
+SNAPSHOT_TABLE = "snapshots"
+
+
+def stage_snapshots(raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime) -> DataFrame:
+    """Store the cleaned, typed snapshots once, partitioned by month of the
+    snapshot date, and return them as stored.
+
+    Analyses that run repeatedly can then read typed columns, with filters on
+    dates and labels pushed into the Parquet scan and month partitions pruned,
+    instead of parsing the raw text again. Rows without a valid date go to a
+    partition of their own; no row is dropped.
+    """
+    snap = cleaning.parse_snapshots(raw).withColumn(
+        "snapshot_month", F.date_format("snapshot_date", "yyyy-MM")
+    )
+    return warehouse.publish(
+        {SNAPSHOT_TABLE: snap},
+        version_of(run_ts),
+        run_ts,
+        partition_by={SNAPSHOT_TABLE: ("snapshot_month",)},
+    )[SNAPSHOT_TABLE].drop("snapshot_month")
+
+
+def staged_snapshots(warehouse: Warehouse) -> DataFrame:
+    """The typed snapshots stored by :func:`stage_snapshots`."""
+    return warehouse.table(SNAPSHOT_TABLE).drop("snapshot_month")

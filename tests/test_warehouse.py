@@ -144,3 +144,15 @@ def test_etl_from_empty_starts_keys_at_one(spark):
         key = wh.table(name).columns[0]
         got = sorted(x[0] for x in wh.table(name).select(key).collect())
         assert got == list(range(1, counts[name] + 1)), name
+
+
+def test_staged_snapshots_equal_parsed_rows(spark):
+    wh = Warehouse(spark, fresh_root())
+    r = raw(spark)
+    stored = load.stage_snapshots(r, wh, RUN)
+    assert stored.columns == cleaning.parse_snapshots(r).columns
+    from collections import Counter
+
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, cleaning.parse_snapshots(r).collect()))
+    plan = load.staged_snapshots(wh).filter(F.col("platform") == "Northmart")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(platform), EqualTo(platform,Northmart)]" in plan
