@@ -66,7 +66,12 @@ def max_key(existing: DataFrame | None, key: str) -> int:
 
 
 def number_members(
-    new: DataFrame, natural_key: Sequence[str], key: str, offset: int, buckets: int = KEY_BUCKETS
+    new: DataFrame,
+    natural_key: Sequence[str],
+    key: str,
+    offset: int | Column,
+    buckets: int = KEY_BUCKETS,
+    group: str | None = None,
 ) -> DataFrame:
     """Give each row of ``new`` (distinct natural keys) a key from ``offset + 1`` to
     ``offset + n``, one each.
@@ -75,30 +80,38 @@ def number_members(
     inside each bucket in natural-key order; each bucket's keys start after the
     members of all lower buckets. No step moves all members into one task,
     and rerunning on the same members gives the same keys.
+
+    With ``group``, members are numbered separately per value of that column,
+    and ``offset`` may be a column giving each group's starting point.
     """
     nk = list(natural_key)
+    part = [group] if group else []
     # The members are read twice (numbered, and counted per bucket); caching
     # them keeps the source they were derived from to a single scan.
     bucketed = new.withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in nk]), F.lit(buckets))
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in part + nk]), F.lit(buckets))
     ).persist()
     numbered = bucketed.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*nk))
+        "_pos", F.row_number().over(Window.partitionBy(*part, "_bucket").orderBy(*nk))
     )
-    # At most ``buckets`` rows: each bucket's size and the number of members before it.
-    sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
+    # At most ``buckets`` rows per group: each bucket's size and the number of
+    # members before it.
+    sizes = numbered.groupBy(*part, "_bucket").agg(F.max("_pos").alias("_size"))
     starts = sizes.withColumn(
         "_start",
         F.coalesce(
             F.sum("_size").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*part)
+                .orderBy("_bucket")
+                .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
-    ).select("_bucket", "_start")
+    ).select(*part, "_bucket", "_start")
+    base = offset if isinstance(offset, Column) else F.lit(offset)
     return (
-        numbered.join(F.broadcast(starts), "_bucket")
-        .withColumn(key, (F.lit(offset) + F.col("_start") + F.col("_pos")).cast("bigint"))
+        numbered.join(F.broadcast(starts), part + ["_bucket"])
+        .withColumn(key, (base + F.col("_start") + F.col("_pos")).cast("bigint"))
         .drop("_bucket", "_pos", "_start")
     )
 
@@ -243,6 +256,51 @@ def label_dimension(
     return _conform(existing, schema).unionByName(_conform(added, schema))
 
 
+def label_dimensions(
+    labels: DataFrame,
+    existing: dict[str, DataFrame | None],
+    run_ts: dt.datetime,
+) -> dict[str, DataFrame]:
+    """Refresh the four label dimensions at once, as :func:`label_dimension` would
+    one by one, with a single numbering pass for all their new members.
+
+    ``labels`` holds the snap label columns (``platform``, ``condition``,
+    ``sale_event``, ``stock_status``), repeats allowed.
+    """
+    stamp = _ts(run_ts)
+    candidates = None
+    known = None
+    offsets = {}
+    for dimension, (column, key, name) in LABEL_DIMENSIONS.items():
+        c = labels.select(F.lit(dimension).alias("_dim"), F.col(column).alias("_name"))
+        candidates = c if candidates is None else candidates.unionByName(c)
+        prior = existing.get(dimension)
+        if prior is not None:
+            k = prior.select(F.lit(dimension).alias("_dim"), F.col(name).alias("_name"))
+            known = k if known is None else known.unionByName(k)
+        offsets[dimension] = max_key(prior, key)
+    new = candidates.dropna().distinct()
+    if known is not None:
+        new = new.join(known, ["_dim", "_name"], "left_anti")
+    offset = F.lit(0)
+    for dimension, m in offsets.items():
+        offset = F.when(F.col("_dim") == F.lit(dimension), F.lit(m)).otherwise(offset)
+    numbered = number_members(new, ["_name"], "_key", offset, group="_dim").persist()
+    dims = {}
+    for dimension, (_, key, name) in LABEL_DIMENSIONS.items():
+        schema = label_dimension_schema(key, name)
+        added = numbered.filter(F.col("_dim") == F.lit(dimension)).select(
+            F.col("_key").alias(key), F.col("_name").alias(name), stamp.alias("created_at")
+        )
+        prior = existing.get(dimension)
+        dims[dimension] = (
+            _conform(added, schema)
+            if prior is None
+            else _conform(prior, schema).unionByName(_conform(added, schema))
+        )
+    return dims
+
+
 def dim_platform(snap: DataFrame, existing: DataFrame | None, run_ts: dt.datetime) -> DataFrame:
     """Platform dimension refresh; see :func:`label_dimension`."""
     return label_dimension(snap, existing, run_ts, "dim_platform")

@@ -37,8 +37,10 @@ def loadable(snap: DataFrame) -> DataFrame:
 
 
 def _with_age(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach product key and first-seen date; age counts month boundaries."""
-    p = products.select("product_key", "product_category", "model_name", "first_seen_date")
+    """Attach first-seen date (and product key, when ``products`` has one); age
+    counts month boundaries."""
+    key = ["product_key"] if "product_key" in products.columns else []
+    p = products.select(*key, "product_category", "model_name", "first_seen_date")
     joined = lookup(rows, p, ["product_category", "model_name"])
     return joined.withColumn("product_age_month", month_diff("first_seen_date", "snapshot_date"))
 
@@ -132,8 +134,8 @@ def star_from_snapshots(snap: DataFrame, products: DataFrame) -> DataFrame:
     resolving keys and joining them back returns the row's own labels. This
     skips the four label lookups and reads the labels directly.
 
-    ``products`` carries ``product_key`` and ``first_seen_date`` per
-    (category, model), as the product dimension of that build.
+    ``products`` carries ``first_seen_date`` per (category, model), as the
+    product dimension of that build or :func:`product_seen_dates` give it.
     """
     rows = _with_age(loadable(snap), products)
     return _star_select(

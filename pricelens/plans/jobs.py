@@ -53,9 +53,13 @@ def fresh_dimensions(s: DataFrame, run_ts: dt.datetime | None = None) -> dict[st
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Star rows of a fresh build: loadable snapshots with labels and product age."""
+    """Star rows of a fresh build: loadable snapshots with labels and product age.
+
+    The star-based analyses need each product's first sighting but not its
+    key, so the seen dates are looked up directly (cached: small, and both
+    counted and broadcast)."""
     s = snap(spark, source_dir)
-    return fact.star_from_snapshots(s, fresh_products(s))
+    return fact.star_from_snapshots(s, dimensions.product_seen_dates(s).persist())
 
 
 def prior_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

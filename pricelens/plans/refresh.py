@@ -72,10 +72,8 @@ def build_dimensions(
         "dim_date": calendar,
         "dim_product": dimensions.dim_product(summary, existing.get("dim_product"), run_ts, seen=seen),
     }
-    for name, (column, _, _) in LABEL_DIMENSIONS.items():
-        dims[name] = dimensions.label_dimension(
-            summary, existing.get(name), run_ts, name, labels=summary.select(column)
-        )
+    labels = summary.select(*[column for column, _, _ in LABEL_DIMENSIONS.values()])
+    dims.update(dimensions.label_dimensions(labels, existing, run_ts))
     return dims
 
 
