@@ -496,12 +496,12 @@ ROLLING_DISCOUNT_SQL = _star_sql(f""",
 m AS (
     SELECT product_category, product_age_month,
            {q.mean('discount_pct', 2)} AS monthly_discount_pct,
-           CAST({_MONTHLY6} AS HUGEINT) AS m6
+           CAST({_MONTHLY6} AS HUGEINT) AS mean_units
     FROM star GROUP BY product_category, product_age_month
     HAVING count(discount_pct) > 0
 )
 SELECT a.product_category, a.product_age_month, a.monthly_discount_pct,
-       {q.scaled(q.round_div('sum(b.m6)', 'count(b.m6) * 10000'), 2)} AS rolling_discount_pct
+       {q.scaled(q.round_div('sum(b.mean_units)', 'count(b.mean_units) * 10000'), 2)} AS rolling_discount_pct
 FROM m a JOIN m b
   ON a.product_category = b.product_category
  AND b.product_age_month BETWEEN a.product_age_month - 2 AND a.product_age_month

@@ -31,11 +31,11 @@ def obs(date, category, model, platform, condition, event, stock, launch, curren
 # Seven observations with worked answers; products, platforms and events are
 # made up for the test.
 GOLDEN = [
-    obs("2024-01-31", "Phone", "P1", "Amazon", "New", "None", "In Stock", 1000, 950, 5),
-    obs("2024-02-01", "Phone", "P1", "Amazon", "New", "None", "In Stock", 1000, 900, 10),
-    obs("2024-02-01", "Phone", "P1", "Amazon", "New", "None", "In Stock", 1000, 880, 12),
-    obs("2024-02-20", "Phone", "P1", "Amazon", "New", "Sale A", "Out of Stock", 1000, 750, 25),
-    obs("2024-02-20", "Phone", "P1", "Flipkart", "New", "Sale A", "Low Stock", 1000, 850, 15),
-    obs("2024-08-01", "Phone", "P1", "Flipkart", "New", "None", "In Stock", 1000, 800, 20),
-    obs("2024-02-29", "Laptop", "N1", "Amazon", "Used", "None", "In Stock", 2000, 1900, 5),
+    obs("2024-01-31", "Phone", "P1", "Shopwell", "New", "None", "In Stock", 1000, 950, 5),
+    obs("2024-02-01", "Phone", "P1", "Shopwell", "New", "None", "In Stock", 1000, 900, 10),
+    obs("2024-02-01", "Phone", "P1", "Shopwell", "New", "None", "In Stock", 1000, 880, 12),
+    obs("2024-02-20", "Phone", "P1", "Shopwell", "New", "Sale A", "Out of Stock", 1000, 750, 25),
+    obs("2024-02-20", "Phone", "P1", "Cartly", "New", "Sale A", "Low Stock", 1000, 850, 15),
+    obs("2024-08-01", "Phone", "P1", "Cartly", "New", "None", "In Stock", 1000, 800, 20),
+    obs("2024-02-29", "Laptop", "N1", "Shopwell", "Used", "None", "In Stock", 2000, 1900, 5),
 ]

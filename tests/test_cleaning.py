@@ -34,6 +34,7 @@ def test_missing_events_become_the_no_event_label(spark):
 
 
 def test_parse_keeps_every_row_and_nulls_unusable_values(spark):
+    # Dirty captures made up for the test.
     rows = [
         obs(" 2024-01-05 ", "Phone", "P1", "A", "New", None, "In Stock", " 1299.00 ", "n/a", "21.2456",
             Rating="100", Reviews_Count="1.2k"),

@@ -24,10 +24,10 @@ def test_age_buckets(spark):
 
 
 def test_rounded_means_tie_in_rank(spark):
-    rows = [obs("2024-01-01", "C", "M1", "A", "New", "None", "In Stock", 1, 1, "10.001"),
-            obs("2024-01-01", "C", "M2", "A", "New", "None", "In Stock", 1, 1, "10.004")]
+    rows = [obs("2024-01-01", "C", "Model A", "A", "New", "None", "In Stock", 1, 1, "10.001"),
+            obs("2024-01-01", "C", "Model B", "A", "New", "None", "In Stock", 1, 1, "10.004")]
     ranks = {r.model_name: r.discount_rank for r in market.top_discounted_models(snap_of(spark, rows)).collect()}
-    assert ranks == {"M1": 1, "M2": 1}
+    assert ranks == {"Model A": 1, "Model B": 1}
 
 
 def test_zero_previous_price_gives_null_change(spark):
@@ -57,9 +57,9 @@ def test_one_baseline_serves_two_events_and_null_platform_never_matches(spark):
 
 
 def test_case_variants_are_distinct_members(spark):
-    rows = [obs("2024-01-01", "C", "M", p, "New", "None", "In Stock", 1, 1, 1) for p in ("Amazon", "amazon", " Amazon ")]
+    rows = [obs("2024-01-01", "C", "M", p, "New", "None", "In Stock", 1, 1, 1) for p in ("Shopwell", "shopwell", " Shopwell ")]
     dim = dimensions.dim_platform(snap_of(spark, rows), None, RUN)
-    assert sorted(r.platform_name for r in dim.collect()) == ["Amazon", "amazon"]
+    assert sorted(r.platform_name for r in dim.collect()) == ["Shopwell", "shopwell"]
 
 
 def test_mean_is_rounded_once(spark):
@@ -74,12 +74,12 @@ def test_late_earlier_date_widens_product_and_keeps_key(spark):
     first = snap_of(spark, [obs("2024-05-10", "C", "M", "A", "New", "None", "In Stock", 1, 1, 1)])
     dim1 = dimensions.dim_product(first, None, RUN)
     later = snap_of(spark, [obs("2024-03-01", "C", "M", "A", "New", "None", "In Stock", 1, 1, 1),
-                             obs("2024-03-01", "C", "M2", "A", "New", "None", "In Stock", 1, 1, 1)])
+                             obs("2024-03-01", "C", "Model B", "A", "New", "None", "In Stock", 1, 1, 1)])
     run2 = dt.datetime(2025, 2, 1)
     dim2 = {r.model_name: r for r in dimensions.dim_product(later, dim1, run2).collect()}
     assert dim2["M"].product_key == 1 and dim2["M"].first_seen_date == dt.date(2024, 3, 1)
     assert dim2["M"].last_seen_date == dt.date(2024, 5, 10) and dim2["M"].updated_at == run2
-    assert dim2["M2"].product_key == 2 and dim2["M2"].updated_at is None
+    assert dim2["Model B"].product_key == 2 and dim2["Model B"].updated_at is None
     # Rerunning on the same input changes nothing.
     again = {r.model_name: tuple(r) for r in dimensions.dim_product(later, dim1, run2).collect()}
     assert again == {k: tuple(v) for k, v in dim2.items()}

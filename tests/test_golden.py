@@ -78,7 +78,7 @@ def test_event_discount_stockout(snap):
 
 def test_platform_comparison(snap):
     rows = {(r.product_category, r.condition): tuple(r)[2:]
-            for r in market.platform_comparison(snap, ("Amazon", "Flipkart")).collect()}
+            for r in market.platform_comparison(snap, ("Shopwell", "Cartly")).collect()}
     assert rows[("Phone", "New")] == (D("870.00"), D("825.00"), D("13.00"), D("17.50"), 4, 2)
     assert rows[("Laptop", "Used")] == (D("1900.00"), None, D("5.00"), None, 1, 0)
 
