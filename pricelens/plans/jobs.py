@@ -62,7 +62,7 @@ def star(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.star_from_snapshots(s, dimensions.product_seen_dates(s).persist())
 
 
-def prior_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _prior_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The published dimensions stored as ``<source_dir>/dim_*_prior.parquet``."""
     return {
         name: read_table(spark, source_dir, f"{name}_prior")
@@ -298,7 +298,7 @@ def dropped_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.dimension_row_counts(prior_dimensions(spark, source_dir))
+    return checks.dimension_row_counts(_prior_dimensions(spark, source_dir))
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,7 +319,7 @@ def save_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def _refreshed(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datetime):
     wh = Warehouse(spark, workspace(spark, name))
     dims = refresh.refresh_dimensions(
-        snap(spark, source_dir), wh, run_ts, existing=prior_dimensions(spark, source_dir)
+        snap(spark, source_dir), wh, run_ts, existing=_prior_dimensions(spark, source_dir)
     )
     return wh, dims
 
@@ -372,7 +372,7 @@ def late_batch_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     ts = run_timestamp()
     wh = Warehouse(spark, workspace(spark, "refresh_restart_after_failure"))
-    drills.publish_state(wh, prior_dimensions(spark, source_dir), ts - dt.timedelta(seconds=1))
+    drills.publish_state(wh, _prior_dimensions(spark, source_dir), ts - dt.timedelta(seconds=1))
     return drills.refresh_restart(snap(spark, source_dir), wh, ts)
 
 

@@ -24,7 +24,13 @@ def read_snapshots(spark: SparkSession, source: str, format: str = "parquet") ->
         return spark.table(source).select(*[f.name for f in RAW_SCHEMA.fields])
     reader = spark.read.schema(RAW_SCHEMA)
     if format == "csv":
-        reader = reader.option("header", "true")
+        # Text stays exactly as captured: no trimming, and an empty field is
+        # empty text rather than NULL.
+        reader = (
+            reader.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     try:
         # Resolving the relation checks that the path exists, so a missing
         # source fails here, by name, before any job runs.

@@ -156,3 +156,25 @@ def test_staged_snapshots_equal_parsed_rows(spark):
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, cleaning.parse_snapshots(r).collect()))
     plan = load.staged_snapshots(wh).filter(F.col("platform") == "Northmart")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(platform), EqualTo(platform,Northmart)]" in plan
+
+
+def test_csv_source_reads_text_exactly(spark):
+    folder = fresh_root()
+    path = os.path.join(folder, "obs.csv")
+    with open(path, "w") as fh:
+        # Two made-up captures, one padded and one with blanks.
+        fh.write(",".join(snapshots.RAW_SCHEMA.fieldNames()) + "\n")
+        fh.write('" 2024-01-05 ",Phone,P1," Shopwell ",New,None,In Stock,1000,950,83000,78850,5,4.5,120\n')
+        fh.write('2024-01-06,,P1,,New,,,n/a,,,,,,\n')
+    df = snapshots.read_snapshots(spark, path, format="csv")
+    got = df.collect()
+    assert len(got) == 2 and got[0].Date == " 2024-01-05 " and got[0].Platform == " Shopwell "
+    snap = cleaning.parse_snapshots(df).collect()
+    assert snap[0].platform == "Shopwell" and snap[1].sale_event == "None" and snap[1].launch_price_usd is None
+
+
+def test_command_line_lists_jobs():
+    from pricelens.__main__ import available_jobs
+
+    names = available_jobs()
+    assert "controlled_event_lift" in names and "refresh_dimensions" in names and "snap" not in names
