@@ -30,20 +30,22 @@ class BatchLog:
     def _name(table: str, batch_id: int) -> str:
         return f"{table}@{batch_id:012d}"
 
-    def parts(self, table: str, before: int | None = None) -> dict[int, str]:
-        """Batch id -> folder of the newest committed attempt, for batches below ``before``."""
+    def parts(self, table: str, before: int | None = None, after: int | None = None) -> dict[int, str]:
+        """Batch id -> folder of the newest committed attempt, for batches below
+        ``before`` and above ``after``."""
         out = {}
         for name, path in self.warehouse.current_paths().items():
             base, _, batch = name.partition("@")
             if base == table and batch:
                 b = int(batch)
-                if before is None or b < before:
+                if (before is None or b < before) and (after is None or b > after):
                     out[b] = path
         return out
 
-    def read(self, table: str, before: int | None = None) -> DataFrame | None:
-        """All committed batches of ``table`` (below ``before``), or None when there are none."""
-        paths = list(self.parts(table, before).values())
+    def read(self, table: str, before: int | None = None, after: int | None = None) -> DataFrame | None:
+        """All committed batches of ``table`` between ``after`` and ``before``
+        (exclusive), or None when there are none."""
+        paths = list(self.parts(table, before, after).values())
         return self.spark.read.parquet(*paths) if paths else None
 
     def latest(self, table: str, before: int | None = None) -> DataFrame | None:
@@ -51,11 +53,19 @@ class BatchLog:
         parts = self.parts(table, before)
         return self.spark.read.parquet(parts[max(parts)]) if parts else None
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame], at: dt.datetime | None = None) -> None:
+    def commit(
+        self,
+        batch_id: int,
+        tables: dict[str, DataFrame],
+        at: dt.datetime | None = None,
+        partition_by: dict[str, tuple[str, ...]] | None = None,
+    ) -> None:
         """Write every table for ``batch_id`` (each row tagged with it), then commit them together."""
         written = {}
         for table, df in tables.items():
             name = self._name(table, batch_id)
-            written[name] = self.warehouse.write(df.withColumn(BATCH, F.lit(batch_id)), name, "b")
+            written[name] = self.warehouse.write(
+                df.withColumn(BATCH, F.lit(batch_id)), name, "b", (partition_by or {}).get(table, ())
+            )
         stamp = at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         self.warehouse.commit(written, stamp)

@@ -7,9 +7,9 @@ Per micro-batch ``n``:
 2. the batch's loadable snapshots are staged (labels and measures, tagged with
    their origin batch);
 3. the batch's fact rows are resolved against the refreshed dimensions;
-4. for every product whose first sighting moved earlier (or that is new),
-   all its staged rows of earlier batches are resolved again, so their ages
-   count from the new first sighting;
+4. for every product whose first sighting moved earlier, all its staged rows
+   of earlier batches (read from its hash bucket only) are resolved again, so
+   their ages count from the new first sighting;
 5. dimensions, staged rows, fact rows and the list of re-aged products are
    committed together under ``n``.
 
@@ -38,12 +38,21 @@ STAGED = "staged"
 FACT = "fact"
 REAGED = "reaged_products"
 ORIGIN = "origin_batch"
+# Staged rows carry a hash bucket of their product and are stored sorted by it,
+# so the Parquet row-group statistics let a re-ageing of a few products skip
+# the row groups of every other bucket.
+PRODUCT_BUCKET = "product_bucket"
+PRODUCT_BUCKETS = 64
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
+def _product_bucket(buckets: int = PRODUCT_BUCKETS):
+    return F.pmod(F.xxhash64("product_category", "model_name"), F.lit(buckets))
+
+
 def process_batch(log: BatchLog, snap: DataFrame, batch_id: int) -> None:
     """Load one micro-batch of cleaned snapshots (see the module documentation)."""
     snap = snap.persist()
@@ -52,30 +61,48 @@ def process_batch(log: BatchLog, snap: DataFrame, batch_id: int) -> None:
     dims = build_dimensions(snap, previous, _now(), require_dates=False)
     dims = {k: v.persist() for k, v in dims.items()}
 
+    # Products whose first sighting moved earlier. A product new in this batch
+    # has no staged history, so only products seen before can need re-ageing.
     products = dims["dim_product"].select("product_key", "product_category", "model_name", "first_seen_date")
     if previous["dim_product"] is not None:
         before = previous["dim_product"].select(
             "product_key", F.col("first_seen_date").alias("_was")
         )
-        moved = products.join(before, "product_key", "left").filter(
-            ~F.col("first_seen_date").eqNullSafe(F.col("_was"))
+        moved = products.join(before, "product_key").filter(
+            F.col("first_seen_date") < F.col("_was")
         )
     else:
-        moved = products
-    moved = moved.select("product_key", "product_category", "model_name").persist()
-
-    staged = fact.loadable(snap).withColumn(ORIGIN, F.lit(batch_id))
+        moved = products.limit(0)
+    moved = moved.select(
+        "product_key", "product_category", "model_name", _product_bucket().alias(PRODUCT_BUCKET)
+    ).persist()
+    # The moved products (a subset of the product dimension) name the staged
+    # buckets to read; everything else of the history is pruned.
+    moved_buckets = sorted({r[0] for r in moved.select(PRODUCT_BUCKET).distinct().collect()})
+
+    staged = (
+        fact.loadable(snap)
+        .withColumn(ORIGIN, F.lit(batch_id))
+        .withColumn(PRODUCT_BUCKET, _product_bucket())
+    )
     rows = fact.fact_price_snapshot(staged, dims, carry=(ORIGIN,))
-    history = log.read(STAGED, before=batch_id)
+    history = log.read(STAGED, before=batch_id) if moved_buckets else None
     if history is not None:
+        in_moved_buckets = history.filter(F.col(PRODUCT_BUCKET).isin(moved_buckets)).drop(BATCH)
         history_of_moved = lookup(
-            history.drop(BATCH), moved.select("product_category", "model_name"),
+            in_moved_buckets,
+            moved.select("product_category", "model_name"),
             ["product_category", "model_name"],
         )
         rows = rows.unionByName(fact.fact_price_snapshot(history_of_moved, dims, carry=(ORIGIN,)))
     log.commit(
         batch_id,
-        {**dims, STAGED: staged, FACT: rows, REAGED: moved.select("product_key")},
+        {
+            **dims,
+            STAGED: staged.sortWithinPartitions(PRODUCT_BUCKET),
+            FACT: rows,
+            REAGED: moved.select("product_key"),
+        },
     )
     for df in (snap, moved, *dims.values()):
         df.unpersist()

@@ -4,8 +4,10 @@ The lifecycle rollup and the like-for-like event cells are sums and counts
 per group, so Structured Streaming keeps them in its state store and emits,
 per micro-batch, the groups that changed with their new totals (update
 mode). Each batch's changed groups are committed to a :class:`BatchLog`; the
-current value of a group is its row from the newest batch. Means are taken
-only when the result is read, from the combined exact totals.
+current value of a group is its row from the newest batch, and every
+``COMPACT_EVERY`` batches a compacted snapshot of all groups is committed with
+the batch so that reads stay proportional to the groups, not to the history.
+Means are taken only when the result is read, from the combined exact totals.
 """
 
 from __future__ import annotations
@@ -18,16 +20,56 @@ from pricelens.operators import dimensions, events, lifecycle
 from pricelens.streaming.batch_log import BATCH, BatchLog
 
 GROUPS = "groups"
+COMPACTED = "groups_compacted"
+# Every this many micro-batches, the batch also commits all current groups as
+# one compacted table, so reads merge a single snapshot with the batches since.
+COMPACT_EVERY = 20
+
+
+def _merge_newest(parts: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in parts.columns if c not in keys and c != BATCH]
+    newest = parts.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _groups_as_of(log: BatchLog, keys: list[str], before: int | None = None) -> DataFrame | None:
+    """Each group's newest totals over the batches committed below ``before``:
+    the newest compacted snapshot, overlaid with the changes of later batches."""
+    compacted = log.parts(COMPACTED, before=before)
+    since = None
+    pieces = []
+    if compacted:
+        since = max(compacted)
+        pieces.append(log.spark.read.parquet(compacted[since]))
+    changes = log.read(GROUPS, before=before, after=since)
+    if changes is not None:
+        pieces.append(changes)
+    if not pieces:
+        return None
+    merged = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+    return _merge_newest(merged, keys)
 
 
 def _start_upserts(
-    changed_groups: DataFrame, root: str, checkpoint: str, available_now: bool
+    changed_groups: DataFrame,
+    keys: list[str],
+    root: str,
+    checkpoint: str,
+    available_now: bool,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     spark = changed_groups.sparkSession
     log = BatchLog(spark, root)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, {GROUPS: df})
+        tables = {GROUPS: df}
+        if batch_id > 0 and batch_id % compact_every == 0:
+            earlier = _groups_as_of(log, keys, before=batch_id)
+            current = df.withColumn(BATCH, F.lit(batch_id))
+            if earlier is not None:
+                current = earlier.withColumn(BATCH, F.lit(-1)).unionByName(current)
+            tables[COMPACTED] = _merge_newest(current, keys)
+        log.commit(batch_id, tables)
 
     writer = (
         changed_groups.writeStream.outputMode("update")
@@ -41,12 +83,7 @@ def _start_upserts(
 
 def current_groups(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
     """Each group's newest totals across all committed batches."""
-    parts = BatchLog(spark, root).read(GROUPS)
-    if parts is None:
-        return None
-    values = [c for c in parts.columns if c not in keys and c != BATCH]
-    newest = parts.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _groups_as_of(BatchLog(spark, root), keys)
 
 
 # Daily lifecycle rollup
@@ -70,7 +107,9 @@ def start_lifecycle_rollup(
     stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Maintain the daily lifecycle rollup from a snapshot stream."""
-    return _start_upserts(lifecycle_totals(stream), root, checkpoint, available_now)
+    return _start_upserts(
+        lifecycle_totals(stream), list(lifecycle.LIFECYCLE_KEYS), root, checkpoint, available_now
+    )
 
 
 def read_lifecycle_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +135,9 @@ def start_event_lift(
     stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Maintain like-for-like event cell totals from a snapshot stream."""
-    return _start_upserts(events.event_cells(stream), root, checkpoint, available_now)
+    return _start_upserts(
+        events.event_cells(stream), [*events.CELL_KEYS, "sale_event"], root, checkpoint, available_now
+    )
 
 
 def read_event_lift(spark: SparkSession, root: str) -> DataFrame:

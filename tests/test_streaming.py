@@ -112,3 +112,17 @@ def test_lift_stream_equals_batch_lift(spark, arrivals):
     tables = _run(spark, rollups.start_event_lift, parts[::-1])
     streamed = rollups.read_event_lift(spark, tables)
     assert _bag(streamed) == _bag(events.controlled_event_lift(_batch_snap(spark, table)))
+
+
+def test_compacted_rollup_equals_batch_lifecycle(spark, arrivals):
+    table, parts = arrivals
+    # Six files: each arrival split in two, so batches 2 and 4 also compact.
+    halves = [p.slice(0, p.num_rows // 2) for p in parts] + [p.slice(p.num_rows // 2) for p in parts]
+    tables = _run(spark, lambda *a, **k: rollups._start_upserts(
+        rollups.lifecycle_totals(a[0]), list(lifecycle.LIFECYCLE_KEYS), *a[1:], **k, compact_every=2),
+        halves, restart_after=3)
+    assert rollups.BatchLog(spark, tables).parts(rollups.COMPACTED)
+    streamed = rollups.read_lifecycle_rollup(spark, tables).drop("product_key")
+    snap = _batch_snap(spark, table)
+    batch = lifecycle.product_lifecycle(snap, refresh.build_dimensions(snap, {}, dt.datetime(2025, 1, 1))["dim_product"])
+    assert _bag(streamed) == _bag(batch.drop("product_key"))
