@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.joins import lookup
+from pricelens.operators import duckdb_sql as q
 from pricelens.schema import (
     DIMENSION_NAMES,
     DIMENSION_SCHEMAS,
@@ -137,3 +138,17 @@ def audit_constraints(dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     parts = [p for name in DIMENSION_NAMES for p in audit_dimension(name, dims[name])]
     parts += audit_fact(fact, dims)
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB).
+DIMENSION_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}_prior" for name in DIMENSION_NAMES
+)
+
+RECONCILE_ROW_COUNTS_SQL = f"""{q.SNAP_CTE}
+SELECT count(*) AS raw_row_count,
+       count_if(snapshot_date IS NOT NULL AND product_category IS NOT NULL
+                AND model_name IS NOT NULL AND platform IS NOT NULL
+                AND "condition" IS NOT NULL AND stock_status IS NOT NULL) AS fact_row_count
+FROM snap
+"""

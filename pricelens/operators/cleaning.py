@@ -60,3 +60,35 @@ def parse_snapshots(raw: DataFrame, no_event: str = NO_EVENT) -> DataFrame:
         parse_decimal("Rating", 4, 2).alias("rating"),
         parse_long("Reviews_Count").alias("reviews_count"),
     )
+
+
+# Reference SQL (DuckDB) for the cleaning steps over the raw table.
+READ_SNAPSHOTS_SQL = "SELECT * FROM price_observations"
+
+_LABELS = ("Product_Category", "Model_Name", "Platform", "Condition", "Sale_Event", "Stock_Status")
+
+
+def _clean_labels_sql(default_event: bool) -> str:
+    cols = []
+    for c in RAW_COLUMNS:
+        if c in _LABELS:
+            expr = f"nullif(trim(\"{c}\", ' '), '')"
+            if default_event and c == "Sale_Event":
+                expr = f"coalesce({expr}, 'None')"
+            cols.append(f'{expr} AS "{c}"')
+        else:
+            cols.append(f'"{c}"')
+    return "SELECT " + ", ".join(cols) + " FROM price_observations"
+
+
+CLEAN_LABELS_SQL = _clean_labels_sql(False)
+DEFAULT_SALE_EVENT_SQL = _clean_labels_sql(True)
+
+
+def _parse_sql() -> str:
+    from pricelens.operators.duckdb_sql import SNAP_SELECT_SQL
+
+    return SNAP_SELECT_SQL
+
+
+PARSE_SNAPSHOTS_SQL = _parse_sql()

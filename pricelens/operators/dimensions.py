@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import calendar_attributes
+from pricelens.operators import duckdb_sql as q
 from pricelens.schema import (
     DIM_DATE_SCHEMA,
     DIM_PRODUCT_SCHEMA,
@@ -325,3 +326,13 @@ def dim_stock_status(snap: DataFrame, existing: DataFrame | None, run_ts: dt.dat
 def _conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast to the declared column order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Reference SQL (DuckDB) for the seen dates over the raw table.
+PRODUCT_SEEN_DATES_SQL = f"""{q.SNAP_CTE}
+SELECT product_category, model_name, min(snapshot_date) AS first_seen_date,
+       max(snapshot_date) AS last_seen_date
+FROM snap
+WHERE product_category IS NOT NULL AND model_name IS NOT NULL AND snapshot_date IS NOT NULL
+GROUP BY product_category, model_name
+"""

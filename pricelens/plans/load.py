@@ -105,3 +105,21 @@ def stage_snapshots(raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime) -
 def staged_snapshots(warehouse: Warehouse) -> DataFrame:
     """The typed snapshots stored by :func:`stage_snapshots`."""
     return warehouse.table(SNAPSHOT_TABLE).drop("snapshot_month")
+
+
+def _reference_sql():
+    from pricelens.operators.checks import RECONCILE_ROW_COUNTS_SQL
+    from pricelens.operators.cleaning import PARSE_SNAPSHOTS_SQL
+    from pricelens.plans.refresh import FRESH_DIMENSION_COUNTS_SQL
+
+    etl = (
+        f"{FRESH_DIMENSION_COUNTS_SQL}\nUNION ALL\n"
+        f"SELECT 'fact_price_snapshot', (SELECT fact_row_count FROM ({RECONCILE_ROW_COUNTS_SQL}))"
+    )
+    return RECONCILE_ROW_COUNTS_SQL, etl, PARSE_SNAPSHOTS_SQL
+
+
+# Reference SQL (DuckDB): the reload reports the raw and loadable row counts;
+# the whole load from empty reports the fresh dimension and fact row counts;
+# staging stores exactly the parsed snapshots.
+RELOAD_PRICE_FACT_SQL, WAREHOUSE_ETL_RUN_SQL, STAGE_SNAPSHOTS_SQL = _reference_sql()

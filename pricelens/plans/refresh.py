@@ -96,3 +96,39 @@ def refresh_dimensions(
         existing = warehouse.tables(DIMENSION_NAMES) or {}
     dims = build_dimensions(snap, existing, run_ts)
     return warehouse.publish(dims, version_of(run_ts), run_ts, on_written=on_written)
+
+
+def _member_counts_sql(with_prior: bool) -> str:
+    """Reference SQL (DuckDB): row counts of the six dimensions a refresh publishes."""
+    from pricelens.operators.duckdb_sql import SNAP_CTE
+
+    def union(prior: str, column: str, fresh: str) -> str:
+        return f"(SELECT {column} FROM {prior}) UNION ({fresh})" if with_prior else fresh
+
+    dates = (
+        "SELECT CAST(unnest(generate_series(min(snapshot_date), "
+        "make_date(year(max(snapshot_date)), 12, 31), INTERVAL 1 DAY)) AS DATE) AS d FROM snap"
+    )
+    products = (
+        "SELECT DISTINCT product_category, model_name FROM snap WHERE product_category IS NOT NULL "
+        "AND model_name IS NOT NULL AND snapshot_date IS NOT NULL"
+    )
+    parts = [
+        ("dim_date", union("dim_date_prior", "date_key", dates)),
+        ("dim_product", union("dim_product_prior", "product_category, model_name", products)),
+    ]
+    for dim, column in (
+        ("dim_platform", "platform"),
+        ("dim_condition", '"condition"'),
+        ("dim_sale_event", "sale_event"),
+        ("dim_stock_status", "stock_status"),
+    ):
+        name = dim.removeprefix("dim_") + "_name"
+        fresh = f"SELECT DISTINCT {column} FROM snap WHERE {column} IS NOT NULL"
+        parts.append((dim, union(f"{dim}_prior", name, fresh)))
+    body = "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, (SELECT count(*) FROM ({s})) AS row_count" for n, s in parts)
+    return f"{SNAP_CTE}\n{body}"
+
+
+REFRESH_DIMENSIONS_SQL = _member_counts_sql(True)
+FRESH_DIMENSION_COUNTS_SQL = _member_counts_sql(False)
