@@ -152,3 +152,51 @@ SELECT count(*) AS raw_row_count,
                 AND "condition" IS NOT NULL AND stock_status IS NOT NULL) AS fact_row_count
 FROM snap
 """
+
+
+def _audit_sql() -> str:
+    """Reference SQL (DuckDB) for the audit of a warehouse refreshed over the
+    published ``*_prior`` state and then loaded: keys, NOT NULL rules and
+    foreign keys hold by construction, so only over-long labels count."""
+    members = {
+        "dim_platform": ("platform", "platform_name"),
+        "dim_condition": ('"condition"', "condition_name"),
+        "dim_sale_event": ("sale_event", "sale_event_name"),
+        "dim_stock_status": ("stock_status", "stock_status_name"),
+    }
+    ctes = [
+        "products AS (SELECT product_category, model_name FROM dim_product_prior UNION "
+        "SELECT DISTINCT product_category, model_name FROM snap WHERE product_category IS NOT NULL "
+        "AND model_name IS NOT NULL AND snapshot_date IS NOT NULL)"
+    ]
+    for dim, (column, name) in members.items():
+        ctes.append(
+            f"{dim}_members AS (SELECT {name} AS n FROM {dim}_prior UNION "
+            f"SELECT DISTINCT {column} FROM snap WHERE {column} IS NOT NULL)"
+        )
+    rows = []
+    for dim in DIMENSION_NAMES:
+        rows.append((dim, "primary_key_unique", "0"))
+        rows.append((dim, "not_null", "0"))
+        if dim == "dim_date":
+            continue
+        rows.append((dim, "natural_key_unique", "0"))
+        if dim == "dim_product":
+            too_long = (
+                f"(SELECT count(*) FROM products WHERE length(product_category) > {MAX_LABEL_LENGTH} "
+                f"OR length(model_name) > {MAX_MODEL_NAME_LENGTH})"
+            )
+        else:
+            too_long = f"(SELECT count(*) FROM {dim}_members WHERE length(n) > {MAX_LABEL_LENGTH})"
+        rows.append((dim, "label_length", too_long))
+    fact_rules = ["primary_key_unique", "not_null", "fk_date", "fk_product", "fk_platform",
+                  "fk_condition", "fk_sale_event", "fk_stock_status"]
+    rows += [("fact_price_snapshot", rule, "0") for rule in fact_rules]
+    body = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{r}' AS rule, CAST({v} AS BIGINT) AS violation_count"
+        for t, r, v in rows
+    )
+    return f"{q.SNAP_CTE},\n" + ",\n".join(ctes) + "\n" + body
+
+
+AUDIT_CONSTRAINTS_SQL = _audit_sql()

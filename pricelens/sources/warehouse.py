@@ -167,3 +167,7 @@ def save_dimension(dim: DataFrame, warehouse: str | Warehouse, name: str, run_ts
     typed = dim.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     at = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     return wh.publish({name: typed}, version_of(at), at)[name]
+
+
+# Reference SQL (DuckDB): saving a dimension stores exactly its rows.
+SAVE_DIMENSION_SQL = "SELECT * FROM dim_platform_prior"

@@ -4,6 +4,7 @@ import pytest
 
 from pricelens.operators import checks, cleaning, dimensions
 from pricelens.plans import jobs, load, refresh
+from pricelens.sources import warehouse
 from tests.reference_sql import assert_same_rows
 
 CASES = {
@@ -18,6 +19,8 @@ CASES = {
     "reload_price_fact": load.RELOAD_PRICE_FACT_SQL,
     "warehouse_etl_run": load.WAREHOUSE_ETL_RUN_SQL,
     "stage_snapshots": load.STAGE_SNAPSHOTS_SQL,
+    "audit_constraints": checks.AUDIT_CONSTRAINTS_SQL,
+    "save_dimension": warehouse.SAVE_DIMENSION_SQL,
 }
 
 
