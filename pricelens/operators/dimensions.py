@@ -87,11 +87,12 @@ def number_members(
     """
     nk = list(natural_key)
     part = [group] if group else []
-    # The members are read twice (numbered, and counted per bucket); caching
-    # them keeps the source they were derived from to a single scan.
+    # The members are read twice (numbered, and counted per bucket). A reliable
+    # checkpoint in the shared folder evaluates their source once, survives the
+    # loss of executors and, unlike a cache, holds no memory after the run.
     bucketed = new.withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in part + nk]), F.lit(buckets))
-    ).persist()
+    ).checkpoint(eager=True)
     numbered = bucketed.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*part, "_bucket").orderBy(*nk))
     )
@@ -286,7 +287,7 @@ def label_dimensions(
     offset = F.lit(0)
     for dimension, m in offsets.items():
         offset = F.when(F.col("_dim") == F.lit(dimension), F.lit(m)).otherwise(offset)
-    numbered = number_members(new, ["_name"], "_key", offset, group="_dim").persist()
+    numbered = number_members(new, ["_name"], "_key", offset, group="_dim").checkpoint(eager=True)
     dims = {}
     for dimension, (_, key, name) in LABEL_DIMENSIONS.items():
         schema = label_dimension_schema(key, name)

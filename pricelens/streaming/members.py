@@ -46,7 +46,7 @@ def batch_labels(snap: DataFrame) -> DataFrame:
 
 def add_members(labels: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Keys for the labels not yet members, above each dimension's maximum."""
-    labels = labels.persist()
+    labels = labels.checkpoint(eager=True)
     added = []
     for dim in LABEL_COLUMNS:
         new = labels.filter(F.col("dimension") == dim).select("member_name")
