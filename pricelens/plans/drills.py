@@ -29,6 +29,11 @@ class DrillFailed(AssertionError):
     """Readers saw a partly published state while a run was stopped."""
 
 
+def _published(warehouse: Warehouse) -> dict[str, str]:
+    """What a new reader of the warehouse sees now (read from storage)."""
+    return Warehouse(warehouse.spark, warehouse.root).current_paths()
+
+
 def _stopper(after: int):
     seen = []
 
@@ -49,12 +54,12 @@ def refresh_restart(
     """Stop a dimension refresh after ``stop_after`` of its six tables are written,
     check that the published dimensions did not change, then run it again with
     the same input and timestamp. Returns the refreshed dimensions' row counts."""
-    before = {n: p for n, p in warehouse.current_paths().items() if n in DIMENSION_NAMES}
+    before = {n: p for n, p in _published(warehouse).items() if n in DIMENSION_NAMES}
     try:
         refresh_dimensions(snap, warehouse, run_ts, on_written=_stopper(stop_after))
     except RunStopped:
         pass
-    after = {n: p for n, p in warehouse.current_paths().items() if n in DIMENSION_NAMES}
+    after = {n: p for n, p in _published(warehouse).items() if n in DIMENSION_NAMES}
     if after != before:
         raise DrillFailed("a stopped refresh changed the published dimensions")
     dims = refresh_dimensions(snap, warehouse, run_ts)
@@ -65,12 +70,12 @@ def fact_reload_restart(raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetim
     """Stop a fact reload after its files are written but before they are
     published, check that the current fact did not change, then reload again.
     Returns the raw and stored row counts of the restarted load."""
-    before = warehouse.current_paths().get(load.FACT_TABLE)
+    before = _published(warehouse).get(load.FACT_TABLE)
     try:
         load.reload_price_fact(raw, warehouse, run_ts, on_written=_stopper(1))
     except RunStopped:
         pass
-    if warehouse.current_paths().get(load.FACT_TABLE) != before:
+    if _published(warehouse).get(load.FACT_TABLE) != before:
         raise DrillFailed("a stopped reload changed the published fact")
     return load.reload_price_fact(raw, warehouse, run_ts)
 

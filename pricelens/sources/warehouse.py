@@ -70,20 +70,37 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     @property
     def _commit_path(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self) -> list:
-        """All commit records, oldest first (a small list read on the driver)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_path)
-            return sorted(log.collect(), key=lambda r: r["sequence"])
-        except AnalysisException as e:
-            if _missing(e):
-                return []
-            raise
+        """All commit records, oldest first (a small list read on the driver).
+
+        The list is read once per object and then kept current by this
+        object's own commits; :meth:`reload` reads it again, for a reader
+        that follows another writer.
+        """
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_path)
+                self._log = sorted(
+                    ((r["sequence"], r["committed_at"], [(t["name"], t["path"]) for t in r["tables"]])
+                     for r in log.collect()),
+                    key=lambda r: r[0],
+                )
+            except AnalysisException as e:
+                if not _missing(e):
+                    raise
+                self._log = []
+        return [{"sequence": q, "committed_at": at, "tables": [{"name": n, "path": p} for n, p in t]}
+                for q, at, t in self._log]
+
+    def reload(self) -> None:
+        """Forget the cached commit list, so the next read sees other writers' commits."""
+        self._log = None
 
     def current_paths(self) -> dict[str, str]:
         """Folder of every table's current version."""
@@ -128,6 +145,7 @@ class Warehouse:
             .write.mode("append")
             .json(self._commit_path)
         )
+        self._log.append(record)
 
     def publish(
         self,

@@ -74,10 +74,10 @@ def test_stopped_refresh_publishes_nothing_and_restart_equals_one_run(spark):
 
     wh = Warehouse(spark, fresh_root())
     drills.publish_state(wh, _prior(spark), RUN - dt.timedelta(seconds=1))
-    before = wh.current_paths()
+    before = Warehouse(spark, wh.root).current_paths()
     with pytest.raises(drills.RunStopped):
         refresh.refresh_dimensions(snap, wh, RUN, on_written=drills._stopper(4))
-    assert wh.current_paths() == before
+    assert Warehouse(spark, wh.root).current_paths() == before
     counts = rows(drills.refresh_restart(snap, wh, RUN, stop_after=2))
     assert {n: rows(wh.table(n)) for n in DIMENSION_NAMES} == expected
     assert counts == sorted((n, len(r)) for n, r in expected.items())
@@ -86,11 +86,11 @@ def test_stopped_refresh_publishes_nothing_and_restart_equals_one_run(spark):
 def test_failed_refresh_without_dates_keeps_previous_state(spark):
     wh = Warehouse(spark, fresh_root())
     drills.publish_state(wh, _prior(spark), RUN)
-    before = wh.current_paths()
+    before = Warehouse(spark, wh.root).current_paths()
     bad = cleaning.parse_snapshots(raw(spark)).withColumn("snapshot_date", F.lit(None).cast("date"))
     with pytest.raises(Exception):
         refresh.refresh_dimensions(bad, wh, RUN + dt.timedelta(seconds=1))
-    assert wh.current_paths() == before
+    assert Warehouse(spark, wh.root).current_paths() == before
 
 
 def test_reload_replaces_the_fact_and_reconciles(spark):
