@@ -29,6 +29,21 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(shaped, t.try_cast("date"))
 
 
+def parse_date(c: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
+    """Date text trimmed of spaces, read with the first of ``formats`` that fits
+    it exactly; NULL when none does. ``yyyy-MM-dd`` alone takes the fast path
+    of :func:`parse_iso_date`."""
+    if tuple(formats) == ("yyyy-MM-dd",):
+        return parse_iso_date(c)
+    t = F.trim(_col(c))
+    return F.coalesce(
+        *[
+            parse_iso_date(t) if fmt == "yyyy-MM-dd" else F.try_to_date(t, fmt)
+            for fmt in formats
+        ]
+    )
+
+
 def month_diff(start: Column | str, end: Column | str) -> Column:
     """Month boundaries crossed from ``start`` to ``end``:
     ``12 * (year(end) - year(start)) + month(end) - month(start)``.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.dates import parse_iso_date
+from pricelens.functions.dates import parse_date
 from pricelens.functions.text import clean_label, parse_decimal, parse_long
 from pricelens.schema import LABEL_COLUMNS, NO_EVENT, RAW_COLUMNS
 
@@ -34,18 +34,23 @@ def default_sale_event(df: DataFrame, no_event: str = NO_EVENT) -> DataFrame:
     return df.withColumn("Sale_Event", F.coalesce(F.col("Sale_Event"), F.lit(no_event)))
 
 
-def parse_snapshots(raw: DataFrame, no_event: str = NO_EVENT) -> DataFrame:
+def parse_snapshots(
+    raw: DataFrame,
+    no_event: str = NO_EVENT,
+    date_formats: tuple[str, ...] = ("yyyy-MM-dd",),
+) -> DataFrame:
     """Type raw snapshots into snake_case columns, one row per input row.
 
     The date must be a real calendar date written ``yyyy-MM-dd`` (spaces
-    around it are allowed). Measures must be plain numerals; values that do
+    around it are allowed), or in one of ``date_formats`` when a source
+    writes dates differently. Measures must be plain numerals; values that do
     not parse or do not fit their type become NULL. The discount keeps four
     places so that both the fact (two places) and the lifecycle rollup (four)
     can be derived from it.
     """
     labelled = default_sale_event(clean_labels(raw), no_event)
     return labelled.select(
-        parse_iso_date("Date").alias("snapshot_date"),
+        parse_date("Date", date_formats).alias("snapshot_date"),
         F.col("Product_Category").alias("product_category"),
         F.col("Model_Name").alias("model_name"),
         F.col("Platform").alias("platform"),

@@ -2,6 +2,7 @@ import pytest
 
 from pricelens.operators import fact, lifecycle, market
 from pricelens.plans import jobs
+from tests.conftest import data_dir
 from tests.reference_sql import assert_same_rows
 
 CASES = {
@@ -41,3 +42,23 @@ def test_product_lifecycle_matches_reference_sql(spark, sf_dir):
 def test_star_matches_reference_sql(spark, sf_dir):
     df = jobs.star_price_snapshot(spark, sf_dir)
     assert assert_same_rows(df, fact.STAR_PRICE_SNAPSHOT_SQL, sf_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["controlled_event_lift", "time_to_markdown", "monthly_price_trend", "top_discounted_models"]
+)
+def test_results_do_not_depend_on_partitioning(spark, name):
+    from collections import Counter
+
+    from pricelens.operators import events
+
+    operator = {
+        "controlled_event_lift": events.controlled_event_lift,
+        "time_to_markdown": lifecycle.time_to_markdown,
+        "monthly_price_trend": market.monthly_price_trend,
+        "top_discounted_models": market.top_discounted_models,
+    }[name]
+    s = jobs.snap(spark, data_dir("sf0.001"))
+    one = Counter(map(tuple, operator(s).collect()))
+    for parts in (1, 7, 23):
+        assert Counter(map(tuple, operator(s.repartition(parts)).collect())) == one

@@ -100,3 +100,11 @@ def test_date_parsing_accepts_only_real_iso_dates(spark, values):
             except ValueError:
                 want = None
         assert d == want, v
+
+
+def test_extra_date_formats(spark):
+    raw = raw_rows(spark, [{"Date": v} for v in ("2024-03-15", "15/03/2024", "31/02/2024", "2025")])
+    default = [r.snapshot_date for r in cleaning.parse_snapshots(raw).collect()]
+    assert default == [dt.date(2024, 3, 15), None, None, None]
+    both = [r.snapshot_date for r in cleaning.parse_snapshots(raw, date_formats=("yyyy-MM-dd", "dd/MM/yyyy")).collect()]
+    assert both == [dt.date(2024, 3, 15), dt.date(2024, 3, 15), None, None]
