@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import calendar_attributes
 from pricelens.operators import duckdb_sql as q
+from pricelens.sources.warehouse import shared_folder
 from pricelens.schema import (
     DIM_DATE_SCHEMA,
     DIM_PRODUCT_SCHEMA,
@@ -87,6 +88,7 @@ def number_members(
     """
     nk = list(natural_key)
     part = [group] if group else []
+    shared_folder(new.sparkSession)
     # The members are read twice (numbered, and counted per bucket). A reliable
     # checkpoint in the shared folder evaluates their source once, survives the
     # loss of executors and, unlike a cache, holds no memory after the run.

@@ -40,18 +40,21 @@ _COMMIT_SCHEMA = T.StructType(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``, made the
+    checkpoint folder of the session if it is not already.
 
     When the session names none (a local test session), a fresh temporary
-    folder is created and set as the checkpoint folder.
+    folder is created and used instead.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="pricelens-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if not configured:
+            import tempfile
+
+            configured = tempfile.mkdtemp(prefix="pricelens-")
+        sc.setCheckpointDir(configured)
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.operators.dimensions import number_members
+from pricelens.sources.warehouse import shared_folder
 from pricelens.streaming.batch_log import BatchLog
 
 MEMBERS = "members"
@@ -46,6 +47,7 @@ def batch_labels(snap: DataFrame) -> DataFrame:
 
 def add_members(labels: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Keys for the labels not yet members, above each dimension's maximum."""
+    shared_folder(labels.sparkSession)
     labels = labels.checkpoint(eager=True)
     added = []
     for dim in LABEL_COLUMNS:
