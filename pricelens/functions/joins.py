@@ -1,10 +1,12 @@
 """Dimension lookups that broadcast only a side of checked size.
 
-A dimension is broadcast when its counted row count is within a bound; a larger
-one is joined by a shuffle in which each fact row carries a salt derived from
-its own values, and the dimension is replicated once per salt, so a hot key
-(one product may hold a third of all rows) is spread over several tasks
-instead of landing in one.
+A dimension is broadcast when its counted row count is within a bound. A
+larger one is joined by a shuffle that handles skew explicitly: the keys that
+hold a large share of the fact rows (one product may hold a third of all
+rows) are found on a small sample, their fact rows are spread over many salts
+and only their dimension rows are replicated once per salt. Every other key
+joins as a plain shuffle join, and Spark's adaptive skew handling splits
+whatever imbalance remains.
 """
 
 from __future__ import annotations
@@ -16,10 +18,24 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
-# Number of salts a shuffled lookup spreads each key over.
-LOOKUP_SALTS = 16
+# Number of tasks a hot key's fact rows are spread over.
+LOOKUP_SALTS = 256
+# A key is hot when it holds at least this share of the sampled fact rows;
+# there can be at most 1 / HOT_SHARE such keys.
+HOT_SHARE = 0.01
+# Fraction of fact rows sampled to find the hot keys.
+SAMPLE_FRACTION = 0.001
 
 _SALT = "_lookup_salt"
+_HOT = "_lookup_hot"
+
+
+def hot_keys(facts: DataFrame, on: Sequence[str], share: float, fraction: float) -> DataFrame:
+    """Keys holding at least ``share`` of a sample of ``facts`` (at most 1/share rows)."""
+    sample = facts.select(*on).sample(fraction=fraction, seed=17)
+    total = sample.count()
+    counts = sample.dropna().groupBy(*on).count()
+    return counts.filter(F.col("count") >= F.lit(max(1.0, share * total))).select(*on)
 
 
 def lookup(
@@ -30,6 +46,8 @@ def lookup(
     salts: int = LOOKUP_SALTS,
     dim_rows: int | None = None,
     how: str = "inner",
+    hot_share: float = HOT_SHARE,
+    sample_fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
     """Equi-join (``inner`` or ``left``) of ``facts`` with ``dim`` on the columns ``on``.
 
@@ -40,8 +58,23 @@ def lookup(
     n = dim.count() if dim_rows is None else dim_rows
     if n <= max_broadcast_rows:
         return facts.join(F.broadcast(dim), on, how)
-    salted_facts = facts.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
-    )
-    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The hot keys are few by construction (at most 1 / hot_share), so they are
+    # broadcast to mark the rows of both sides.
+    hot = F.broadcast(hot_keys(facts, on, hot_share, sample_fraction).withColumn(_HOT, F.lit(True)))
+    marked_facts = facts.join(hot, on, "left")
+    salted_facts = marked_facts.withColumn(
+        _SALT,
+        F.when(
+            F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
+        ).otherwise(F.lit(0)),
+    ).drop(_HOT)
+    marked_dim = dim.join(hot, on, "left")
+    salted_dim = marked_dim.withColumn(
+        _SALT,
+        F.explode(
+            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    ).withColumn(_SALT, F.col(_SALT).cast("bigint")).drop(_HOT)
     return salted_facts.join(salted_dim, on + [_SALT], how).drop(_SALT)

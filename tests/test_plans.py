@@ -52,17 +52,22 @@ def test_fact_load_over_stored_dimensions_does_not_shuffle(spark):
     assert not re.search(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin|SinglePartition)", plan)
 
 
-def test_salted_lookup_equals_broadcast_lookup(spark):
-    # A hot key holding most rows, a cold one and a key without a match.
+def test_skew_aware_lookup_equals_broadcast_lookup(spark):
+    # A hot key holding most rows, a cold one, a key without a match and NULLs.
     facts = spark.range(3000).select(
-        F.when(F.col("id") < 2000, "hot").when(F.col("id") < 2900, "cold").otherwise("none").alias("k"),
+        F.when(F.col("id") < 2000, "hot")
+        .when(F.col("id") < 2900, "cold")
+        .when(F.col("id") < 2950, "none")
+        .alias("k"),
         F.col("id"),
     )
     dim = spark.createDataFrame([("hot", 1), ("cold", 2), ("spare", 3)], "k string, v int")
-    broadcast = joins.lookup(facts, dim, ["k"])
-    salted = joins.lookup(facts, dim, ["k"], max_broadcast_rows=0, salts=8)
-    assert "_lookup_salt" in plan_of(salted)
-    assert Counter(map(tuple, salted.select("k", "id", "v").collect())) == Counter(
-        map(tuple, broadcast.select("k", "id", "v").collect()))
-    left = joins.lookup(facts, dim, ["k"], max_broadcast_rows=0, salts=8, how="left")
-    assert left.count() == 3000 and left.filter(F.col("v").isNull()).count() == 100
+    hot = [r.k for r in joins.hot_keys(facts, ["k"], share=0.5, fraction=0.5).collect()]
+    assert hot == ["hot"]
+    for how in ("inner", "left"):
+        expected = Counter(map(tuple, joins.lookup(facts, dim, ["k"], how=how).select("k", "id", "v").collect()))
+        shuffled = joins.lookup(facts, dim, ["k"], max_broadcast_rows=0, salts=8, how=how,
+                                hot_share=0.3, sample_fraction=0.5)
+        assert "_lookup_salt" in plan_of(shuffled)
+        assert Counter(map(tuple, shuffled.select("k", "id", "v").collect())) == expected
+    assert sum(expected.values()) == 3000
