@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,3 +74,11 @@ def calendar_attributes(d: Column | str) -> list[Column]:
         F.weekofyear(x).alias("week_number"),
         (F.weekday(x) >= 5).alias("is_weekend"),
     ]
+
+
+def timestamp_literal(ts: dt.datetime) -> Column:
+    """A timestamp literal for a run stamp. A naive ``ts`` is taken as UTC, so the
+    stamp does not depend on the time zone of the Python process."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    return F.lit(ts).cast("timestamp")

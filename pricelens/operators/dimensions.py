@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.dates import calendar_attributes
+from pricelens.functions.dates import calendar_attributes, timestamp_literal
 from pricelens.operators import duckdb_sql as q
 from pricelens.sources.warehouse import shared_folder
 from pricelens.schema import (
@@ -32,7 +32,7 @@ class NoValidDateError(ValueError):
 
 
 def _ts(run_ts: dt.datetime) -> Column:
-    return F.lit(run_ts).cast("timestamp")
+    return timestamp_literal(run_ts)
 
 
 def empty_dimension(spark: SparkSession, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.dates import timestamp_literal
 from pricelens.operators import checks, cleaning, fact
 from pricelens.plans.refresh import refresh_dimensions
 from pricelens.schema import DIMENSION_NAMES, FACT_COLUMNS
@@ -36,7 +37,7 @@ def stamped_fact(snap: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetim
     return rows.select(
         F.monotonically_increasing_id().alias("price_snapshot_key"),
         *FACT_COLUMNS,
-        F.lit(run_ts).cast("timestamp").alias("loaded_at"),
+        timestamp_literal(run_ts).alias("loaded_at"),
         F.year("date_key").alias("snapshot_year"),
     )
 

@@ -141,6 +141,8 @@ class Warehouse:
     def commit(self, written: dict[str, str], at: dt.datetime) -> None:
         """Make the written folders current together by appending one commit record."""
         sequence = len(self.commits()) + 1
+        if at.tzinfo is None:
+            at = at.replace(tzinfo=dt.timezone.utc)
         record = (sequence, at, [(n, p) for n, p in written.items()])
         (
             self.spark.createDataFrame([record], _COMMIT_SCHEMA)
