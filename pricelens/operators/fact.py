@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import month_diff
 from pricelens.functions.joins import lookup
 from pricelens.operators import duckdb_sql as q
-from pricelens.schema import FACT_COLUMNS, FACT_DISCOUNT, LABEL_DIMENSIONS
+from pricelens.schema import FACT_DISCOUNT, LABEL_DIMENSIONS
 
 # Reasons a snapshot is not loaded, in the order they are tested.
 DROP_REASONS = (
@@ -166,11 +166,6 @@ def dropped_rows_by_reason(snap: DataFrame) -> DataFrame:
     )
 
 
-def fact_columns(df: DataFrame) -> DataFrame:
-    """The fact's declared columns, in order (storage-only columns dropped)."""
-    return df.select(*FACT_COLUMNS)
-
-
 # Reference SQL (DuckDB) for the fact rows of a build from the snapshots alone.
 _SEEN_SQL = """
 seen AS (
