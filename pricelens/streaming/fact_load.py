@@ -18,6 +18,10 @@ by batch ``max(o, r)``, ``r`` being the last batch that re-aged ``p``; reads
 keep exactly those rows. Ages are thus rewritten only for products whose
 first sighting changed, and a replayed batch recomputes the same parts from
 the same committed state.
+
+Every ``COMPACT_EVERY`` batches, the batch also commits the fact as it stands
+(superseded copies dropped) as one compacted table. Reads then take that
+snapshot, minus the rows of products re-aged after it, plus the later parts.
 """
 
 from __future__ import annotations
@@ -43,6 +47,8 @@ ORIGIN = "origin_batch"
 # the row groups of every other bucket.
 PRODUCT_BUCKET = "product_bucket"
 PRODUCT_BUCKETS = 64
+COMPACTED = "fact_compacted"
+COMPACT_EVERY = 20
 
 
 def _now() -> dt.datetime:
@@ -53,7 +59,39 @@ def _product_bucket(buckets: int = PRODUCT_BUCKETS):
     return F.pmod(F.xxhash64("product_category", "model_name"), F.lit(buckets))
 
 
-def process_batch(log: BatchLog, snap: DataFrame, batch_id: int) -> None:
+def _current(
+    compacted: DataFrame | None, since: int | None, parts: DataFrame | None, reaged: DataFrame
+) -> DataFrame:
+    """The current fact rows (fact columns and origin) from a compacted snapshot
+    as of batch ``since`` (or none), the parts of later batches and the re-aged
+    products of every batch."""
+    last_reaged = reaged.groupBy("product_key").agg(F.max(BATCH).alias("_reaged"))
+    pieces = []
+    if compacted is not None:
+        pieces.append(compacted.withColumn(BATCH, F.lit(since)).withColumn("_snapshot", F.lit(True)))
+    if parts is not None:
+        pieces.append(parts.withColumn("_snapshot", F.lit(False)))
+    rows = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+    marked = lookup(rows, last_reaged, ["product_key"], how="left")
+    resolved_in = F.greatest(F.col(ORIGIN), F.coalesce(F.col("_reaged"), F.lit(-1)))
+    keep = F.when(F.col("_snapshot"), resolved_in <= F.col(BATCH)).otherwise(
+        F.col(BATCH) == resolved_in
+    )
+    return marked.filter(keep).select(*FACT_COLUMNS, ORIGIN)
+
+
+def _state(log: BatchLog, before: int | None = None):
+    """Newest compacted snapshot below ``before`` with its batch id, and the fact
+    parts committed after it."""
+    snapshots = log.parts(COMPACTED, before=before)
+    since = max(snapshots) if snapshots else None
+    compacted = log.spark.read.parquet(snapshots[since]).drop(BATCH) if snapshots else None
+    return compacted, since, log.read(FACT, before=before, after=since)
+
+
+def process_batch(
+    log: BatchLog, snap: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY
+) -> None:
     """Load one micro-batch of cleaned snapshots (see the module documentation)."""
     snap = snap.persist()
     previous = {name: log.latest(name, before=batch_id) for name in DIMENSION_NAMES}
@@ -95,26 +133,36 @@ def process_batch(log: BatchLog, snap: DataFrame, batch_id: int) -> None:
             ["product_category", "model_name"],
         )
         rows = rows.unionByName(fact.fact_price_snapshot(history_of_moved, dims, carry=(ORIGIN,)))
-    log.commit(
-        batch_id,
-        {
-            **dims,
-            STAGED: staged.sortWithinPartitions(PRODUCT_BUCKET),
-            FACT: rows,
-            REAGED: moved.select("product_key"),
-        },
-    )
+    tables = {
+        **dims,
+        STAGED: staged.sortWithinPartitions(PRODUCT_BUCKET),
+        FACT: rows,
+        REAGED: moved.select("product_key"),
+    }
+    if batch_id > 0 and batch_id % compact_every == 0:
+        compacted, since, parts = _state(log, before=batch_id)
+        this_part = rows.withColumn(BATCH, F.lit(batch_id))
+        parts = this_part if parts is None else parts.unionByName(this_part)
+        this_reaged = moved.select("product_key").withColumn(BATCH, F.lit(batch_id))
+        earlier_reaged = log.read(REAGED, before=batch_id)
+        reaged = this_reaged if earlier_reaged is None else earlier_reaged.unionByName(this_reaged)
+        tables[COMPACTED] = _current(compacted, since, parts, reaged)
+    log.commit(batch_id, tables)
     for df in (snap, moved, *dims.values()):
         df.unpersist()
 
 
 def start_fact_load(
-    stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Load the fact continuously from a snapshot stream into ``root``."""
     log = BatchLog(stream.sparkSession, root)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: process_batch(log, df, batch_id)
+        lambda df, batch_id: process_batch(log, df, batch_id, compact_every)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,15 +170,13 @@ def start_fact_load(
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The current fact: each row from the part that last resolved it."""
+    """The current fact: each row from the part that last resolved it (or from
+    the newest compacted snapshot, when no later batch re-aged its product)."""
     log = BatchLog(spark, root)
-    parts = log.read(FACT)
-    if parts is None:
+    compacted, since, parts = _state(log)
+    if compacted is None and parts is None:
         raise ValueError("no batch has been processed yet")
-    reaged = log.read(REAGED).groupBy("product_key").agg(F.max(BATCH).alias("_reaged"))
-    marked = lookup(parts, reaged, ["product_key"], how="left")
-    current = F.col(BATCH) == F.greatest(F.col(ORIGIN), F.coalesce(F.col("_reaged"), F.lit(-1)))
-    return marked.filter(current).select(*FACT_COLUMNS)
+    return _current(compacted, since, parts, log.read(REAGED)).select(*FACT_COLUMNS)
 
 
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -126,3 +126,21 @@ def test_compacted_rollup_equals_batch_lifecycle(spark, arrivals):
     snap = _batch_snap(spark, table)
     batch = lifecycle.product_lifecycle(snap, refresh.build_dimensions(snap, {}, dt.datetime(2025, 1, 1))["dim_product"])
     assert _bag(streamed) == _bag(batch.drop("product_key"))
+
+
+def test_compacted_fact_stream_equals_batch_fact(spark, arrivals):
+    table, parts = arrivals
+    # Six files, newest dates first, compacting every second batch; the
+    # restart falls between two compactions.
+    halves = [p.slice(0, p.num_rows // 2) for p in parts] + [p.slice(p.num_rows // 2) for p in parts]
+    halves = [halves[i] for i in (0, 3, 1, 4, 2, 5)]
+    tables = _run(spark, lambda *a, **k: fact_load.start_fact_load(*a, **k, compact_every=2), halves, restart_after=3)
+    assert fact_load.BatchLog(spark, tables).parts(fact_load.COMPACTED)
+    streamed = fact_load.read_fact(spark, tables)
+    products = fact_load.read_dimension(spark, tables, "dim_product").select("product_key", "model_name", "first_seen_date")
+    snap = _batch_snap(spark, table)
+    batch_dims = refresh.build_dimensions(snap, {}, dt.datetime(2025, 1, 1))
+    batch = fact.fact_price_snapshot(snap, batch_dims).join(
+        batch_dims["dim_product"].select("product_key", "model_name"), "product_key")
+    cols = ["date_key", "product_age_month", "current_price_usd", "discount_pct", "reviews_count", "model_name"]
+    assert _bag(streamed.join(products, "product_key").select(*cols)) == _bag(batch.select(*cols))
