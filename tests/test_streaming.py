@@ -144,3 +144,21 @@ def test_compacted_fact_stream_equals_batch_fact(spark, arrivals):
         batch_dims["dim_product"].select("product_key", "model_name"), "product_key")
     cols = ["date_key", "product_age_month", "current_price_usd", "discount_pct", "reviews_count", "model_name"]
     assert _bag(streamed.join(products, "product_key").select(*cols)) == _bag(batch.select(*cols))
+
+
+def test_empty_and_undated_batches_are_absorbed(spark):
+    from pricelens.streaming.batch_log import BatchLog
+    from tests.helpers import GOLDEN, obs, raw_rows
+
+    root = tempfile.mkdtemp(prefix="stream-empty-")
+    log = BatchLog(spark, root)
+    empty = cleaning.parse_snapshots(raw_rows(spark, GOLDEN).limit(0))
+    # A made-up capture whose date is unusable: labels count, the calendar does not.
+    undated = cleaning.parse_snapshots(raw_rows(spark, [obs("2025", "Phone", "P9", "Shopwell", "New", None, "In Stock", 1, 1, 1)]))
+    fact_load.process_batch(log, empty, 0)
+    fact_load.process_batch(log, undated, 1)
+    fact_load.process_batch(log, cleaning.parse_snapshots(raw_rows(spark, GOLDEN)), 2)
+    assert fact_load.read_fact(spark, root).count() == len(GOLDEN)
+    platforms = {r.platform_name for r in fact_load.read_dimension(spark, root, "dim_platform").collect()}
+    assert platforms == {"Shopwell", "Cartly"}
+    assert fact_load.read_dimension(spark, root, "dim_date").count() == 336
