@@ -248,24 +248,35 @@ def event_totals(snap: DataFrame) -> DataFrame:
 def _lift_by_event_from_totals(
     totals: DataFrame, no_event: str, keep_no_event: bool = False
 ) -> DataFrame:
+    """Per event: its mean, the no-event mean, the lift and the gap to the best
+    lift, from :func:`event_totals`. With ``keep_no_event`` the no-event row
+    stays too (with NULL lift and gap)."""
     # The per-event totals hold one row per distinct event label, so the
     # unpartitioned windows below run over a handful of rows.
     all_events = Window.partitionBy()
+    event = _is_event(no_event)
     mean = F.try_divide(F.col("discount_sum"), F.col("discount_count")).cast("decimal(10,2)")
-    with_base = totals.withColumn("event_avg_discount_pct", mean).withColumn(
-        "baseline_avg_discount_pct",
-        F.max(F.when(~_is_event(no_event), F.col("event_avg_discount_pct"))).over(all_events),
-    )
-    lifts = with_base.withColumn(
-        "lift_pp",
-        round_half_away(F.col("event_avg_discount_pct") - F.col("baseline_avg_discount_pct")),
-    )
-    lifts = lifts.withColumn(
-        "lift_pp", F.when(_is_event(no_event), F.col("lift_pp"))
-    ).withColumn(
-        "gap_to_best_pp", round_half_away(F.max("lift_pp").over(all_events) - F.col("lift_pp"))
+    lifts = (
+        totals.withColumn("event_avg_discount_pct", mean)
+        .withColumn(
+            "baseline_avg_discount_pct",
+            F.max(F.when(~event, F.col("event_avg_discount_pct"))).over(all_events),
+        )
+        .withColumn(
+            "lift_pp",
+            F.when(
+                event,
+                round_half_away(
+                    F.col("event_avg_discount_pct") - F.col("baseline_avg_discount_pct")
+                ),
+            ),
+        )
+        .withColumn(
+            "gap_to_best_pp",
+            round_half_away(F.max("lift_pp").over(all_events) - F.col("lift_pp")),
+        )
     )
-    return lifts if keep_no_event else lifts.filter(_is_event(no_event))
+    return lifts if keep_no_event else lifts.filter(event)
 
 
 def lift_by_event(snap: DataFrame, no_event: str = NO_EVENT) -> DataFrame:
