@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import parse_date
 from pricelens.functions.text import clean_label, parse_decimal, parse_long
+from pricelens.operators.duckdb_sql import SNAP_SELECT_SQL
 from pricelens.schema import LABEL_COLUMNS, NO_EVENT, RAW_COLUMNS
 
 
@@ -90,10 +91,4 @@ CLEAN_LABELS_SQL = _clean_labels_sql(False)
 DEFAULT_SALE_EVENT_SQL = _clean_labels_sql(True)
 
 
-def _parse_sql() -> str:
-    from pricelens.operators.duckdb_sql import SNAP_SELECT_SQL
-
-    return SNAP_SELECT_SQL
-
-
-PARSE_SNAPSHOTS_SQL = _parse_sql()
+PARSE_SNAPSHOTS_SQL = SNAP_SELECT_SQL

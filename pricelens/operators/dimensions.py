@@ -17,6 +17,7 @@ from pricelens.functions.dates import calendar_attributes, timestamp_literal
 from pricelens.operators import duckdb_sql as q
 from pricelens.sources.warehouse import shared_folder
 from pricelens.schema import (
+    DIMENSION_SCHEMAS,
     DIM_DATE_SCHEMA,
     DIM_PRODUCT_SCHEMA,
     LABEL_DIMENSIONS,
@@ -37,8 +38,6 @@ def _ts(run_ts: dt.datetime) -> Column:
 
 def empty_dimension(spark: SparkSession, name: str) -> DataFrame:
     """An empty dimension table with the declared schema."""
-    from pricelens.schema import DIMENSION_SCHEMAS
-
     return spark.createDataFrame([], DIMENSION_SCHEMAS[name])
 
 

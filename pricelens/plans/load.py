@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import timestamp_literal
 from pricelens.operators import checks, cleaning, fact
-from pricelens.plans.refresh import refresh_dimensions
+from pricelens.plans.refresh import FRESH_DIMENSION_COUNTS_SQL, refresh_dimensions
 from pricelens.schema import DIMENSION_NAMES, FACT_COLUMNS
 from pricelens.sources.warehouse import Warehouse, version_of
 
@@ -108,19 +108,12 @@ def staged_snapshots(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SNAPSHOT_TABLE).drop("snapshot_month")
 
 
-def _reference_sql():
-    from pricelens.operators.checks import RECONCILE_ROW_COUNTS_SQL
-    from pricelens.operators.cleaning import PARSE_SNAPSHOTS_SQL
-    from pricelens.plans.refresh import FRESH_DIMENSION_COUNTS_SQL
-
-    etl = (
-        f"{FRESH_DIMENSION_COUNTS_SQL}\nUNION ALL\n"
-        f"SELECT 'fact_price_snapshot', (SELECT fact_row_count FROM ({RECONCILE_ROW_COUNTS_SQL}))"
-    )
-    return RECONCILE_ROW_COUNTS_SQL, etl, PARSE_SNAPSHOTS_SQL
-
-
 # Reference SQL (DuckDB): the reload reports the raw and loadable row counts;
 # the whole load from empty reports the fresh dimension and fact row counts;
 # staging stores exactly the parsed snapshots.
-RELOAD_PRICE_FACT_SQL, WAREHOUSE_ETL_RUN_SQL, STAGE_SNAPSHOTS_SQL = _reference_sql()
+RELOAD_PRICE_FACT_SQL = checks.RECONCILE_ROW_COUNTS_SQL
+WAREHOUSE_ETL_RUN_SQL = (
+    f"{FRESH_DIMENSION_COUNTS_SQL}\nUNION ALL\n"
+    f"SELECT 'fact_price_snapshot', (SELECT fact_row_count FROM ({checks.RECONCILE_ROW_COUNTS_SQL}))"
+)
+STAGE_SNAPSHOTS_SQL = cleaning.PARSE_SNAPSHOTS_SQL

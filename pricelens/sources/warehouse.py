@@ -16,6 +16,7 @@ restart simply writes new attempt folders. One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.schema import DIMENSION_SCHEMAS
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("sequence", T.LongType()),
@@ -50,8 +53,6 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
         if not configured:
-            import tempfile
-
             configured = tempfile.mkdtemp(prefix="pricelens-")
         sc.setCheckpointDir(configured)
     return (configured or sc.getCheckpointDir()).rstrip("/")
@@ -183,8 +184,6 @@ def save_dimension(dim: DataFrame, warehouse: str | Warehouse, name: str, run_ts
     """Store a dimension as a typed table (created on first save) and return the
     rows read back from storage. Readers see the old or the new version,
     never a partial one."""
-    from pricelens.schema import DIMENSION_SCHEMAS
-
     wh = warehouse if isinstance(warehouse, Warehouse) else Warehouse(dim.sparkSession, warehouse)
     schema = DIMENSION_SCHEMAS[name]
     typed = dim.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
