@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(available_jobs()))
+        for name in available_jobs():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:42s} {doc[0] if doc else ''}")
         return
     if args.job not in available_jobs():
         parser.error(f"unknown job {args.job!r}; see --list")

@@ -74,18 +74,22 @@ def _prior_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 
 
 def read_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw snapshots exactly as stored, with the declared 14-column text schema."""
     return raw(spark, source_dir)
 
 
 def clean_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw snapshots with the six labels trimmed of spaces and blank labels as NULL."""
     return cleaning.clean_labels(raw(spark, source_dir))
 
 
 def default_sale_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned snapshots with every missing sale event set to the no-event label."""
     return cleaning.default_sale_event(cleaning.clean_labels(raw(spark, source_dir)))
 
 
 def parse_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned, typed snapshots: the shared input of the analyses; nothing dropped."""
     return snap(spark, source_dir)
 
 
@@ -93,42 +97,52 @@ def parse_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, date range and exact distinct categories, models and platforms."""
     return market.dataset_profile(snap(spark, source_dir))
 
 
 def approx_dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The data profile with HyperLogLog distinct counts for very large inputs."""
     return market.approx_dataset_profile(snap(spark, source_dir))
 
 
 def top_discounted_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products dense-ranked by rounded mean discount; top ten ranks with ties."""
     return market.top_discounted_models(snap(spark, source_dir))
 
 
 def top_discounted_models_min_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top discounted products among those with at least 100 discounted snapshots."""
     return market.top_discounted_models(snap(spark, source_dir), min_observations=100)
 
 
 def platform_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Northmart and Kartzone side by side per category and condition."""
     return market.platform_comparison(snap(spark, source_dir))
 
 
 def monthly_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean price and discount per category with month-over-month changes."""
     return market.monthly_price_trend(snap(spark, source_dir))
 
 
 def market_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures: snapshots, products, mean price, discount and rating."""
     return market.market_overview(snap(spark, source_dir))
 
 
 def stock_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots per stock status and each status's share."""
     return market.stock_availability(snap(spark, source_dir))
 
 
 def top_priced_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest mean observed price."""
     return market.top_priced_models(snap(spark, source_dir))
 
 
 def quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price and discount of the loaded snapshots per year and quarter."""
     return market.quarterly_seasonality(star(spark, source_dir))
 
 
@@ -136,47 +150,58 @@ def quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily lifecycle rollup per product, platform, condition, event and stock status."""
     s = snap(spark, source_dir)
     return lifecycle.product_lifecycle(s, fresh_products(s))
 
 
 def time_to_markdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, the first day its daily mean discount reached 20%, and the time to it."""
     return lifecycle.time_to_markdown(snap(spark, source_dir))
 
 
 def median_time_to_markdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median months to the first 20% discount among products that reached it."""
     return lifecycle.median_time_to_markdown(time_to_markdown(spark, source_dir))
 
 
 def approx_median_time_to_markdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median months to the first 20% discount by a percentile sketch."""
     return lifecycle.approx_median_time_to_markdown(time_to_markdown(spark, source_dir))
 
 
 def markdown_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of the 20% markdown milestone."""
     return lifecycle.markdown_summary(time_to_markdown(spark, source_dir))
 
 
 def discount_by_age_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daily discount per age bucket and its rise over the youngest bucket."""
     return lifecycle.discount_by_age_bucket(product_lifecycle(spark, source_dir))
 
 
 def price_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean observed price per age band and its change from the youngest band."""
     return lifecycle.price_by_age_band(star(spark, source_dir))
 
 
 def lifecycle_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed price as a percent of launch price per category and age month."""
     return lifecycle.lifecycle_price_index(star(spark, source_dir))
 
 
 def rolling_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month rolling mean discount per category and age month."""
     return lifecycle.rolling_discount(star(spark, source_dir))
 
 
 def price_erosion_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """At age 36 months, each category's price-index gap to the best category."""
     return lifecycle.price_erosion_gap(lifecycle_price_index(spark, source_dir))
 
 
 def category_retention_at_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """At age 36 months: price index, rolling discount and gap per category."""
     return lifecycle.category_retention_at_age(star(spark, source_dir))
 
 
@@ -184,46 +209,57 @@ def category_retention_at_age(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def event_discount_stockout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean discount and out-of-stock share per category and sale event."""
     return events.event_discount_stockout(snap(spark, source_dir))
 
 
 def controlled_event_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Like-for-like sale-event lift per category and event."""
     return events.controlled_event_lift(snap(spark, source_dir))
 
 
 def mean_controlled_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unweighted mean of the like-for-like lifts."""
     return events.mean_controlled_lift(controlled_event_lift(spark, source_dir))
 
 
 def matched_lift_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Like-for-like lift averaged per category over its events."""
     return events.matched_lift_by_category(controlled_event_lift(spark, source_dir))
 
 
 def matched_lift_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Like-for-like lift averaged per event over categories."""
     return events.matched_lift_by_event(controlled_event_lift(spark, source_dir))
 
 
 def event_discount_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-weighted mean discount in and out of sale events, and the difference."""
     return events.event_discount_lift(snap(spark, source_dir))
 
 
 def lift_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event's mean discount against the no-event mean, and its gap to the best."""
     return events.lift_by_event(snap(spark, source_dir))
 
 
 def event_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of snapshots that fall in a sale event."""
     return events.event_coverage(snap(spark, source_dir))
 
 
 def lift_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, mean discount in and out of sale events (unmatched)."""
     return events.lift_by_category(snap(spark, source_dir))
 
 
 def lift_by_event_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event and platform, the lift over that platform's no-event mean."""
     return events.lift_by_event_platform(snap(spark, source_dir))
 
 
 def event_effectiveness_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary: overall lift, coverage, strongest event and its lead."""
     return events.event_effectiveness_summary(snap(spark, source_dir))
 
 
@@ -231,15 +267,18 @@ def event_effectiveness_summary(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def product_seen_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last valid date of every product."""
     return dimensions.product_seen_dates(snap(spark, source_dir))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension refreshed over its published state."""
     prior = read_table(spark, source_dir, "dim_date_prior")
     return dimensions.dim_date(snap(spark, source_dir), prior, run_timestamp())
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension upserted over its published state."""
     prior = read_table(spark, source_dir, "dim_product_prior")
     return dimensions.dim_product(snap(spark, source_dir), prior, run_timestamp())
 
@@ -250,22 +289,27 @@ def _label_dim(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def dim_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The platform dimension refreshed over its published state."""
     return _label_dim(spark, source_dir, "dim_platform")
 
 
 def dim_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The condition dimension refreshed over its published state."""
     return _label_dim(spark, source_dir, "dim_condition")
 
 
 def dim_sale_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sale-event dimension refreshed over its published state."""
     return _label_dim(spark, source_dir, "dim_sale_event")
 
 
 def dim_stock_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stock-status dimension refreshed over its published state."""
     return _label_dim(spark, source_dir, "dim_stock_status")
 
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Condition members with keys: published ones kept, new ones above the maximum."""
     prior = read_table(spark, source_dir, "dim_condition_prior")
     keyed = dimensions.assign_surrogate_keys(
         snap(spark, source_dir).select(F.col("condition").alias("condition_name")),
@@ -280,17 +324,20 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows of a build from the snapshots alone (no earlier state)."""
     s = snap(spark, source_dir)
     return fact.fact_price_snapshot(s, fresh_dimensions(s))
 
 
 def star_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows of a fresh build joined back to their dimensions."""
     s = snap(spark, source_dir)
     dims = fresh_dimensions(s)
     return fact.star_price_snapshot(fact.fact_price_snapshot(s, dims), dims)
 
 
 def dropped_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots the fact load drops, by first failing reason."""
     return fact.dropped_rows_by_reason(snap(spark, source_dir))
 
 
@@ -298,10 +345,12 @@ def dropped_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the six published dimensions."""
     return checks.dimension_row_counts(_prior_dimensions(spark, source_dir))
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw snapshot rows against the rows a fresh fact load keeps."""
     r = raw(spark, source_dir)
     s = cleaning.parse_snapshots(r)
     return checks.reconcile_row_counts(r, fact.fact_price_snapshot(s, fresh_dimensions(s)))
@@ -312,6 +361,7 @@ def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def save_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the published platform dimension and return it as stored."""
     wh = Warehouse(spark, workspace(spark, "save_dimension"))
     return warehouse.save_dimension(read_table(spark, source_dir, "dim_platform_prior"), wh, "dim_platform")
 
@@ -325,22 +375,26 @@ def _refreshed(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datet
 
 
 def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all six dimensions over the published state; their new row counts."""
     _, dims = _refreshed(spark, source_dir, "refresh_dimensions", run_timestamp())
     return checks.dimension_row_counts(dims)
 
 
 def reload_price_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the dimensions, rebuild the whole fact; raw and stored row counts."""
     ts = run_timestamp()
     wh, _ = _refreshed(spark, source_dir, "reload_price_fact", ts)
     return load.reload_price_fact(raw(spark, source_dir), wh, ts)
 
 
 def warehouse_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load an empty warehouse (six dimensions, then the fact); table row counts."""
     wh = Warehouse(spark, workspace(spark, "warehouse_etl_run"))
     return load.warehouse_etl_run(raw(spark, source_dir), wh, run_timestamp())
 
 
 def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh and load, then count constraint violations per table and rule."""
     ts = run_timestamp()
     wh, dims = _refreshed(spark, source_dir, "audit_constraints", ts)
     load.reload_price_fact(raw(spark, source_dir), wh, ts)
@@ -360,16 +414,19 @@ def _late_batch_warehouse(spark: SparkSession, source_dir: str, name: str) -> Wa
 
 
 def incremental_late_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after refreshing with both batches in turn."""
     wh = _late_batch_warehouse(spark, source_dir, "incremental_late_batch_refresh")
     return wh.table("dim_product")
 
 
 def late_batch_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact rebuilt over both batches after the late-batch refresh."""
     wh = _late_batch_warehouse(spark, source_dir, "late_batch_fact_rebuild")
     return load.stored_fact(wh)
 
 
 def refresh_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drill: stop a refresh midway, check readers, restart; row counts."""
     ts = run_timestamp()
     wh = Warehouse(spark, workspace(spark, "refresh_restart_after_failure"))
     drills.publish_state(wh, _prior_dimensions(spark, source_dir), ts - dt.timedelta(seconds=1))
@@ -377,6 +434,7 @@ def refresh_restart_after_failure(spark: SparkSession, source_dir: str) -> DataF
 
 
 def fact_reload_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drill: stop a fact reload before publishing, check readers, restart."""
     ts = run_timestamp()
     wh, _ = _refreshed(spark, source_dir, "fact_reload_restart_after_failure", ts)
     return drills.fact_reload_restart(raw(spark, source_dir), wh, ts)
@@ -395,6 +453,7 @@ def _stream_run(spark: SparkSession, source_dir: str, name: str, pattern: str, s
 
 
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact loaded by the streaming job, once every file is processed."""
     tables = _stream_run(
         spark, source_dir, "stream_fact_load", "price_observations.parquet", fact_load.start_fact_load
     )
@@ -402,6 +461,7 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_label_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label members and keys kept by the streaming job over both batches."""
     tables = _stream_run(
         spark, source_dir, "stream_label_members", "price_observations*.parquet",
         members.start_label_members,
@@ -410,6 +470,7 @@ def stream_label_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_discount_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lifecycle rollup maintained by the streaming job."""
     tables = _stream_run(
         spark, source_dir, "stream_daily_discount_rollup", "price_observations.parquet",
         rollups.start_lifecycle_rollup,
@@ -418,6 +479,7 @@ def stream_daily_discount_rollup(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_controlled_event_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The like-for-like lift maintained by the streaming job."""
     tables = _stream_run(
         spark, source_dir, "stream_controlled_event_lift", "price_observations.parquet",
         rollups.start_event_lift,
@@ -426,5 +488,6 @@ def stream_controlled_event_lift(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stage_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the typed snapshots by month and return them as stored."""
     wh = Warehouse(spark, workspace(spark, "stage_snapshots"))
     return load.stage_snapshots(raw(spark, source_dir), wh, run_timestamp())
