@@ -63,14 +63,20 @@ def lifecycle_groups(snap: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle_from_groups(groups: DataFrame, products: DataFrame) -> DataFrame:
+def lifecycle_from_groups(
+    groups: DataFrame, products: DataFrame, ordered: bool = True
+) -> DataFrame:
     """Lifecycle rows from :func:`lifecycle_groups`: product key and first-seen
     date attached, age in months (rows before first sighting drop), bucket and
-    the exact mean discount rounded to six places."""
+    the exact mean discount rounded to six places.
+
+    The rollup has about one row per snapshot-day and label combination, so
+    sorting it is a full shuffle of a large result; pass ``ordered=False`` when
+    writing it to a table rather than reading it in order."""
     p = products.select("product_key", "product_category", "model_name", "first_seen_date")
     joined = lookup(groups, p, ["product_category", "model_name"])
     aged = joined.withColumn("product_age_month", month_diff("first_seen_date", "snapshot_date"))
-    return (
+    rows = (
         aged.filter(F.col("product_age_month") >= 0)
         .select(
             "snapshot_date",
@@ -89,11 +95,11 @@ def lifecycle_from_groups(groups: DataFrame, products: DataFrame) -> DataFrame:
             .alias("daily_discount_pct"),
             "source_row_count",
         )
-        .orderBy("product_category", "model_name", "product_age_month")
     )
+    return rows.orderBy("product_category", "model_name", "product_age_month") if ordered else rows
 
 
-def product_lifecycle(snap: DataFrame, products: DataFrame) -> DataFrame:
+def product_lifecycle(snap: DataFrame, products: DataFrame, ordered: bool = True) -> DataFrame:
     """Daily lifecycle rollup: one row per (day, product, platform, condition,
     event, stock status) with age, age bucket, mean discount (six places) and
     the number of snapshots behind it. A NULL platform, condition or status
@@ -102,7 +108,7 @@ def product_lifecycle(snap: DataFrame, products: DataFrame) -> DataFrame:
     Snapshots are aggregated before the product lookup, so the lookup joins
     one row per group rather than one per snapshot.
     """
-    return lifecycle_from_groups(lifecycle_groups(snap), products)
+    return lifecycle_from_groups(lifecycle_groups(snap), products, ordered)
 
 
 PRODUCT_LIFECYCLE_SQL = f"""{q.SNAP_CTE},
