@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricelens.operators import checks, cleaning, dimensions, events, fact, lifecycle, market
@@ -142,3 +144,29 @@ def test_dropped_reasons_sum_to_the_gap(spark):
                    "missing_condition": 0, "missing_stock_status": 0}
     dims = refresh.build_dimensions(s, {}, RUN)
     assert fact.fact_price_snapshot(s, dims).count() == 1
+
+
+def test_row_before_a_stale_first_sighting(spark):
+    rows = [obs("2024-01-20", "C", "M", "A", "New", "None", "In Stock", 1, 1, 5),
+            obs("2024-03-05", "C", "M", "A", "New", "None", "In Stock", 1, 1, 7)]
+    s = snap_of(spark, rows)
+    dims = refresh.build_dimensions(s, {}, RUN)
+    # The published product says first seen in March: the January row is older.
+    stale = dims["dim_product"].withColumn("first_seen_date", F.lit(dt.date(2024, 3, 1)))
+    dims = {**dims, "dim_product": stale}
+    ages = sorted(r.product_age_month for r in fact.fact_price_snapshot(s, dims).collect())
+    assert ages == [-2, 0]
+    lifecycle_rows = lifecycle.product_lifecycle(s, stale).collect()
+    assert [r.snapshot_date for r in lifecycle_rows] == [dt.date(2024, 3, 5)]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.decimals(min_value=-1000, max_value=1000, places=4, allow_nan=False), min_size=1, max_size=30))
+def test_rounded_mean_matches_exact_decimal_arithmetic(spark, values):
+    from decimal import ROUND_HALF_UP
+
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(12,4)")
+    got = df.agg(mean_rounded("x", 2).alias("m2"), mean_rounded("x", 6, 18).alias("m6")).first()
+    exact = sum(values) / len(values)
+    assert got.m2 == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert got.m6 == exact.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
