@@ -9,14 +9,11 @@ preceded it, so it reproduces the same keys and no label gets two.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.operators.dimensions import number_members
-from pricelens.sources.warehouse import shared_folder
 from pricelens.streaming.batch_log import BatchLog
 
 MEMBERS = "members"
@@ -46,20 +43,17 @@ def batch_labels(snap: DataFrame) -> DataFrame:
 
 
 def add_members(labels: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Keys for the labels not yet members, above each dimension's maximum."""
-    shared_folder(labels.sparkSession)
-    labels = labels.checkpoint(eager=True)
-    added = []
-    for dim in LABEL_COLUMNS:
-        new = labels.filter(F.col("dimension") == dim).select("member_name")
-        offset = 0
-        if existing is not None:
-            known = existing.filter(F.col("dimension") == dim)
-            new = new.join(known.select("member_name"), "member_name", "left_anti")
-            offset = int(known.agg(F.max("member_key")).first()[0] or 0)
-        keyed = number_members(new, ["member_name"], "member_key", offset)
-        added.append(keyed.select(F.lit(dim).alias("dimension"), "member_name", "member_key"))
-    return reduce(DataFrame.unionByName, added)
+    """Keys for the labels not yet members, above each dimension's maximum,
+    numbered for all four dimensions in one pass."""
+    new = labels
+    offset = F.lit(0)
+    if existing is not None:
+        new = labels.join(existing.select("dimension", "member_name"), ["dimension", "member_name"], "left_anti")
+        # One row per dimension.
+        for r in existing.groupBy("dimension").agg(F.max("member_key").alias("m")).collect():
+            offset = F.when(F.col("dimension") == F.lit(r["dimension"]), F.lit(int(r["m"]))).otherwise(offset)
+    keyed = number_members(new, ["member_name"], "member_key", offset, group="dimension")
+    return keyed.select("dimension", "member_name", "member_key")
 
 
 def start_label_members(
