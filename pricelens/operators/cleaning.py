@@ -7,8 +7,9 @@ NULL and the row stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.functions.dates import parse_date
 from pricelens.functions.text import clean_label, parse_decimal, parse_long
@@ -35,6 +36,36 @@ def default_sale_event(df: DataFrame, no_event: str = NO_EVENT) -> DataFrame:
     return df.withColumn("Sale_Event", F.coalesce(F.col("Sale_Event"), F.lit(no_event)))
 
 
+def _measure(df: DataFrame, name: str, precision: int, scale: int) -> Column:
+    """A decimal measure from text (strict numeral parsing) or from a numeric column."""
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, T.NumericType):
+        return F.col(name).try_cast(T.DecimalType(precision, scale))
+    return parse_decimal(F.col(name).cast("string"), precision, scale)
+
+
+def _count(df: DataFrame, name: str) -> Column:
+    """A whole count from text (sign and digits only) or from a numeric column
+    (a fractional value is NULL, as ``12.5`` would be)."""
+    data_type = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(data_type, T.IntegralType):
+        return c.cast("bigint")
+    if isinstance(data_type, T.NumericType):
+        return F.when(c == F.floor(c), c.try_cast("bigint"))
+    return parse_long(c.cast("string"))
+
+
+def _date(df: DataFrame, name: str, formats: tuple[str, ...]) -> Column:
+    """The snapshot date from text (strict formats) or from a date or timestamp column."""
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, T.DateType):
+        return F.col(name)
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(F.col(name))
+    return parse_date(F.col(name).cast("string"), formats)
+
+
 def parse_snapshots(
     raw: DataFrame,
     no_event: str = NO_EVENT,
@@ -47,24 +78,25 @@ def parse_snapshots(
     writes dates differently. Measures must be plain numerals; values that do
     not parse or do not fit their type become NULL. The discount keeps four
     places so that both the fact (two places) and the lifecycle rollup (four)
-    can be derived from it.
+    can be derived from it. A source that already stores dates or numbers
+    typed is read by type instead of as text.
     """
     labelled = default_sale_event(clean_labels(raw), no_event)
     return labelled.select(
-        parse_date("Date", date_formats).alias("snapshot_date"),
+        _date(labelled, "Date", date_formats).alias("snapshot_date"),
         F.col("Product_Category").alias("product_category"),
         F.col("Model_Name").alias("model_name"),
         F.col("Platform").alias("platform"),
         F.col("Condition").alias("condition"),
         F.col("Sale_Event").alias("sale_event"),
         F.col("Stock_Status").alias("stock_status"),
-        parse_decimal("Launch_Price_USD", 18, 2).alias("launch_price_usd"),
-        parse_decimal("Launch_Price_INR", 18, 2).alias("launch_price_inr"),
-        parse_decimal("Current_Price_USD", 18, 2).alias("current_price_usd"),
-        parse_decimal("Current_Price_INR", 18, 2).alias("current_price_inr"),
-        parse_decimal("Discount_Pct", 12, 4).alias("discount_pct"),
-        parse_decimal("Rating", 4, 2).alias("rating"),
-        parse_long("Reviews_Count").alias("reviews_count"),
+        _measure(labelled, "Launch_Price_USD", 18, 2).alias("launch_price_usd"),
+        _measure(labelled, "Launch_Price_INR", 18, 2).alias("launch_price_inr"),
+        _measure(labelled, "Current_Price_USD", 18, 2).alias("current_price_usd"),
+        _measure(labelled, "Current_Price_INR", 18, 2).alias("current_price_inr"),
+        _measure(labelled, "Discount_Pct", 12, 4).alias("discount_pct"),
+        _measure(labelled, "Rating", 4, 2).alias("rating"),
+        _count(labelled, "Reviews_Count").alias("reviews_count"),
     )
 
 

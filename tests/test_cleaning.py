@@ -108,3 +108,26 @@ def test_extra_date_formats(spark):
     assert default == [dt.date(2024, 3, 15), None, None, None]
     both = [r.snapshot_date for r in cleaning.parse_snapshots(raw, date_formats=("yyyy-MM-dd", "dd/MM/yyyy")).collect()]
     assert both == [dt.date(2024, 3, 15), dt.date(2024, 3, 15), None, None]
+
+
+def test_typed_sources_are_read_by_type(spark):
+    text = raw_rows(spark, [
+        obs("2024-01-05", "Phone", "P1", "A", "New", "None", "In Stock", "12345678.50", "950.00", "21.2456",
+            Rating="4.55", Reviews_Count="120"),
+        obs("2024-01-06", "Phone", "P1", "A", "New", "None", "In Stock", "1000", "950.125", "20",
+            Rating="100", Reviews_Count="7"),
+    ])
+    typed = text.select(
+        F.to_date("Date").alias("Date"),
+        *[c for c in text.columns[1:7]],
+        F.col("Launch_Price_USD").cast("double").alias("Launch_Price_USD"),
+        F.col("Launch_Price_INR"),
+        F.col("Current_Price_USD").cast("decimal(20,3)").alias("Current_Price_USD"),
+        F.col("Current_Price_INR"),
+        F.col("Discount_Pct").cast("decimal(12,4)").alias("Discount_Pct"),
+        F.col("Rating").cast("double").alias("Rating"),
+        F.col("Reviews_Count").cast("int").alias("Reviews_Count"),
+    )
+    assert [tuple(r) for r in cleaning.parse_snapshots(typed).collect()] == [
+        tuple(r) for r in cleaning.parse_snapshots(text).collect()
+    ]
