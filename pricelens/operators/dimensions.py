@@ -273,21 +273,22 @@ def label_dimensions(
     stamp = _ts(run_ts)
     candidates = None
     known = None
-    offsets = {}
     for dimension, (column, key, name) in LABEL_DIMENSIONS.items():
         c = labels.select(F.lit(dimension).alias("_dim"), F.col(column).alias("_name"))
         candidates = c if candidates is None else candidates.unionByName(c)
         prior = existing.get(dimension)
         if prior is not None:
-            k = prior.select(F.lit(dimension).alias("_dim"), F.col(name).alias("_name"))
+            k = prior.select(
+                F.lit(dimension).alias("_dim"), F.col(name).alias("_name"), F.col(key).alias("_key")
+            )
             known = k if known is None else known.unionByName(k)
-        offsets[dimension] = max_key(prior, key)
     new = candidates.dropna().distinct()
-    if known is not None:
-        new = new.join(known, ["_dim", "_name"], "left_anti")
     offset = F.lit(0)
-    for dimension, m in offsets.items():
-        offset = F.when(F.col("_dim") == F.lit(dimension), F.lit(m)).otherwise(offset)
+    if known is not None:
+        new = new.join(known.select("_dim", "_name"), ["_dim", "_name"], "left_anti")
+        # The current maximum key of every dimension, in one small job.
+        for r in known.groupBy("_dim").agg(F.max("_key").alias("_max")).collect():
+            offset = F.when(F.col("_dim") == F.lit(r["_dim"]), F.lit(int(r["_max"] or 0))).otherwise(offset)
     numbered = number_members(new, ["_name"], "_key", offset, group="_dim").checkpoint(eager=True)
     dims = {}
     for dimension, (_, key, name) in LABEL_DIMENSIONS.items():
