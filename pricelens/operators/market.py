@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from pricelens.functions.rounding import mean_rounded, ratio_rounded, round_half_away, share_rounded
 from pricelens.operators import duckdb_sql as q
@@ -136,6 +137,87 @@ GROUP BY product_category, "condition"
 """
 
 
+def platform_comparison_all(snap: DataFrame) -> DataFrame:
+    """Every marketplace side by side: one row per (category, condition, platform)
+    with the platform's mean price, mean discount and snapshot count, the group's
+    mean price over all platforms, the platform's percent difference from it (from
+    the rounded means) and its price rank in the group (1 = lowest mean price, ties
+    share a rank; NULL when the platform has no price). NULL labels form groups of
+    their own.
+
+    The map-side combine folds a hot key before the shuffle; the group-wide figures
+    come from a window over the aggregated rows, one per platform, not from a
+    second pass over the snapshots.
+    """
+    price = F.col("current_price_usd")
+    per_platform = snap.groupBy("product_category", "condition", "platform").agg(
+        mean_rounded(price).alias("avg_price"),
+        mean_rounded("discount_pct").alias("avg_discount_pct"),
+        F.count(F.lit(1)).alias("snapshot_count"),
+        F.sum(price).alias("_price_sum"),
+        F.count(price).alias("_price_count"),
+    )
+    group = Window.partitionBy("product_category", "condition")
+    # Same exact sum and count as a mean over the whole group, rounded once.
+    group_sum = F.sum("_price_sum").over(group).cast(DecimalType(20, 2))
+    group_avg = F.try_divide(group_sum, F.sum("_price_count").over(group)).cast(DecimalType(10, 2))
+    cheapest_first = group.orderBy(F.col("avg_price").asc_nulls_last())
+    return (
+        per_platform.withColumn("group_avg_price", group_avg)
+        .withColumn(
+            "price_rank",
+            F.when(F.col("avg_price").isNotNull(), F.dense_rank().over(cheapest_first)),
+        )
+        .select(
+            "product_category",
+            "condition",
+            "platform",
+            "avg_price",
+            "avg_discount_pct",
+            "snapshot_count",
+            "group_avg_price",
+            ratio_rounded(
+                F.col("avg_price") - F.col("group_avg_price"), F.col("group_avg_price"), factor=100
+            ).alias("price_vs_group_pct"),
+            "price_rank",
+        )
+        .orderBy(
+            F.col("product_category").asc_nulls_first(),
+            F.col("condition").asc_nulls_first(),
+            F.col("price_rank").asc_nulls_last(),
+            F.col("platform").asc_nulls_first(),
+        )
+    )
+
+
+PLATFORM_COMPARISON_ALL_SQL = f"""{q.SNAP_CTE},
+per_platform AS (
+    SELECT product_category, "condition", platform,
+           {q.mean('current_price_usd', 2)} AS avg_price,
+           {q.mean('discount_pct', 4)} AS avg_discount_pct,
+           count(*) AS snapshot_count
+    FROM snap
+    GROUP BY product_category, "condition", platform
+),
+per_group AS (
+    SELECT product_category, "condition", {q.mean('current_price_usd', 2)} AS group_avg_price
+    FROM snap
+    GROUP BY product_category, "condition"
+)
+SELECT p.product_category, p."condition", p.platform, p.avg_price, p.avg_discount_pct,
+       p.snapshot_count, g.group_avg_price,
+       {q.ratio('p.avg_price - g.group_avg_price', 'g.group_avg_price', 2, 2, factor=100)}
+           AS price_vs_group_pct,
+       CAST(CASE WHEN p.avg_price IS NOT NULL THEN
+           dense_rank() OVER (PARTITION BY p.product_category, p."condition"
+                              ORDER BY p.avg_price ASC NULLS LAST) END AS INTEGER) AS price_rank
+FROM per_platform p
+JOIN per_group g
+  ON p.product_category IS NOT DISTINCT FROM g.product_category
+ AND p."condition" IS NOT DISTINCT FROM g."condition"
+"""
+
+
 def monthly_price_trend(snap: DataFrame) -> DataFrame:
     """Per (category, month): mean price and discount, the percent price change and
     the discount change in points from the category's previous month with data.

@@ -121,6 +121,11 @@ def platform_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.platform_comparison(snap(spark, source_dir))
 
 
+def platform_comparison_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every marketplace per category and condition, ranked by mean price."""
+    return market.platform_comparison_all(snap(spark, source_dir))
+
+
 def monthly_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mean price and discount per category with month-over-month changes."""
     return market.monthly_price_trend(snap(spark, source_dir))

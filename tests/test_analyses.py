@@ -10,6 +10,7 @@ CASES = {
     "top_discounted_models": market.TOP_DISCOUNTED_MODELS_SQL,
     "top_discounted_models_min_observations": market.TOP_DISCOUNTED_MODELS_MIN_OBSERVATIONS_SQL,
     "platform_comparison": market.PLATFORM_COMPARISON_SQL,
+    "platform_comparison_all": market.PLATFORM_COMPARISON_ALL_SQL,
     "monthly_price_trend": market.MONTHLY_PRICE_TREND_SQL,
     "market_overview": market.MARKET_OVERVIEW_SQL,
     "stock_availability": market.STOCK_AVAILABILITY_SQL,

@@ -7,7 +7,7 @@ import pytest
 
 from pricelens.operators import cleaning, dimensions, events, fact, lifecycle, market
 from pricelens.plans import refresh
-from tests.helpers import GOLDEN, raw_rows
+from tests.helpers import GOLDEN, obs, raw_rows
 
 D = Decimal
 RUN = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -83,6 +83,36 @@ def test_platform_comparison(snap):
     assert rows[("Laptop", "Used")] == (D("1900.00"), None, D("5.00"), None, 1, 0)
 
 
+def test_platform_comparison_all(snap):
+    rows = [tuple(r) for r in market.platform_comparison_all(snap).collect()]
+    assert rows == [
+        ("Laptop", "Used", "Shopwell", D("1900.00"), D("5.00"), 1, D("1900.00"), D("0.00"), 1),
+        ("Phone", "New", "Cartly", D("825.00"), D("17.50"), 2, D("855.00"), D("-3.51"), 1),
+        ("Phone", "New", "Shopwell", D("870.00"), D("13.00"), 4, D("855.00"), D("1.75"), 2),
+    ]
+
+
+def test_platform_comparison_all_ties_and_missing_prices(spark):
+    # Made-up marketplaces: two tie on price, one has no valid price, one has
+    # no platform label.
+    raw = raw_rows(spark, [
+        obs("2024-03-01", "Tablet", "T1", "Alpha", "New", "None", "In Stock", 500, 400, 20),
+        obs("2024-03-01", "Tablet", "T1", "Beta", "New", "None", "In Stock", 500, 400, 20),
+        obs("2024-03-02", "Tablet", "T1", "Gamma", "New", "None", "In Stock", 500, 460, 8),
+        obs("2024-03-02", "Tablet", "T1", "Delta", "New", "None", "In Stock", 500, None, 8),
+        obs("2024-03-03", "Tablet", "T1", None, "New", "None", "In Stock", 500, 380, 24),
+    ])
+    rows = [tuple(r) for r in market.platform_comparison_all(cleaning.parse_snapshots(raw)).collect()]
+    # Group mean over the four priced rows: (400 + 400 + 460 + 380) / 4 = 410.
+    assert rows == [
+        ("Tablet", "New", None, D("380.00"), D("24.00"), 1, D("410.00"), D("-7.32"), 1),
+        ("Tablet", "New", "Alpha", D("400.00"), D("20.00"), 1, D("410.00"), D("-2.44"), 2),
+        ("Tablet", "New", "Beta", D("400.00"), D("20.00"), 1, D("410.00"), D("-2.44"), 2),
+        ("Tablet", "New", "Gamma", D("460.00"), D("8.00"), 1, D("410.00"), D("12.20"), 3),
+        ("Tablet", "New", "Delta", None, D("8.00"), 1, D("410.00"), None, None),
+    ]
+
+
 def test_monthly_trend(snap):
     rows = [tuple(r)[1:] for r in market.monthly_price_trend(snap).collect() if r.product_category == "Phone"]
     assert rows == [
