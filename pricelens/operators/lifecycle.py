@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from pricelens.functions.dates import month_diff
 from pricelens.functions.joins import lookup
@@ -390,6 +391,47 @@ def lifecycle_price_index(star: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_price_index_age0(star: DataFrame) -> DataFrame:
+    """Per (category, age month): 100 × Σ current price ÷ Σ base price, where a
+    snapshot's base is its product's mean price at age 0 (rounded to cents).
+
+    The launch-price index measures erosion from the list price; this one
+    measures it from what the product actually sold for in its first month, so
+    launch discounts do not count as erosion. Snapshots with a price count when
+    their product was priced at age 0; ``products`` is how many products
+    contribute at that age.
+
+    Sums and counts are first folded per (product, age) with a map-side
+    combine, so a hot product costs no more than any other; the base is read
+    by a window over each product's few aggregated rows, with no join.
+    """
+    product = ["product_category", "model_name"]
+    per_product_age = (
+        star.filter(F.col("current_price_usd").isNotNull())
+        .groupBy(*product, "product_age_month")
+        .agg(F.sum("current_price_usd").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    )
+    age0_mean = F.when(
+        F.col("product_age_month") == 0, F.try_divide(F.col("_sum"), F.col("_n")).cast(DecimalType(10, 2))
+    )
+    based = per_product_age.withColumn(
+        "_base", F.max(age0_mean).over(Window.partitionBy(*product))
+    ).filter(F.col("_base").isNotNull())
+    return (
+        based.groupBy("product_category", "product_age_month")
+        .agg(
+            F.sum("_n").alias("row_count"),
+            F.count(F.lit(1)).alias("products"),
+            ratio_rounded(
+                F.sum("_sum").cast(DecimalType(20, 2)),
+                F.sum(F.col("_base") * F.col("_n")).cast(DecimalType(20, 2)),
+                factor=100,
+            ).alias("price_index"),
+        )
+        .orderBy("product_category", "product_age_month")
+    )
+
+
 def _monthly_discount(star: DataFrame) -> DataFrame:
     return star.groupBy("product_category", "product_age_month").agg(
         F.sum("discount_pct").alias("_dsum"), F.count("discount_pct").alias("_dcount")
@@ -495,6 +537,25 @@ WHERE current_price_usd IS NOT NULL AND launch_price_usd IS NOT NULL
 GROUP BY product_category, product_age_month
 """)
 
+LIFECYCLE_PRICE_INDEX_AGE0_SQL = _star_sql(f""",
+per_product_age AS (
+    SELECT product_category, model_name, product_age_month,
+           sum(current_price_usd) AS s, count(*) AS n
+    FROM star WHERE current_price_usd IS NOT NULL
+    GROUP BY product_category, model_name, product_age_month
+),
+base AS (
+    SELECT product_category, model_name, {q.mean('current_price_usd', 2)} AS base_price
+    FROM star WHERE current_price_usd IS NOT NULL AND product_age_month = 0
+    GROUP BY product_category, model_name
+)
+SELECT p.product_category, p.product_age_month, sum(p.n) AS row_count, count(*) AS products,
+       {q.ratio('sum(p.s)', 'sum(b.base_price * p.n)', 2, 2, factor=100)} AS price_index
+FROM per_product_age p
+JOIN base b ON p.product_category = b.product_category AND p.model_name = b.model_name
+GROUP BY p.product_category, p.product_age_month
+""")
+
 _MONTHLY6 = q.round_div(f"sum({q.as_units('discount_pct', 2)}) * 10000", "count(discount_pct)")
 
 ROLLING_DISCOUNT_SQL = _star_sql(f""",

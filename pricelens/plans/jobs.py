@@ -195,6 +195,11 @@ def lifecycle_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.lifecycle_price_index(star(spark, source_dir))
 
 
+def lifecycle_price_index_age0(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed price as a percent of each product's age-0 mean price, per category and age month."""
+    return lifecycle.lifecycle_price_index_age0(star(spark, source_dir))
+
+
 def rolling_discount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three-month rolling mean discount per category and age month."""
     return lifecycle.rolling_discount(star(spark, source_dir))

@@ -22,6 +22,7 @@ CASES = {
     "discount_by_age_bucket": lifecycle.DISCOUNT_BY_AGE_BUCKET_SQL,
     "price_by_age_band": lifecycle.PRICE_BY_AGE_BAND_SQL,
     "lifecycle_price_index": lifecycle.LIFECYCLE_PRICE_INDEX_SQL,
+    "lifecycle_price_index_age0": lifecycle.LIFECYCLE_PRICE_INDEX_AGE0_SQL,
     "rolling_discount": lifecycle.ROLLING_DISCOUNT_SQL,
     "price_erosion_gap": lifecycle.PRICE_EROSION_GAP_SQL,
     "category_retention_at_age": lifecycle.CATEGORY_RETENTION_AT_AGE_SQL,

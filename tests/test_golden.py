@@ -113,6 +113,35 @@ def test_platform_comparison_all_ties_and_missing_prices(spark):
     ]
 
 
+def _star(snap):
+    return fact.star_from_snapshots(snap, dimensions.product_seen_dates(snap))
+
+
+def test_lifecycle_price_index_age0(snap):
+    rows = [tuple(r) for r in lifecycle.lifecycle_price_index_age0(_star(snap)).collect()]
+    # P1's base is its one age-0 price, 950; age 1 is 3380 / (4 x 950).
+    assert rows == [
+        ("Laptop", 0, 1, 1, D("100.00")),
+        ("Phone", 0, 1, 1, D("100.00")),
+        ("Phone", 1, 4, 1, D("88.95")),
+        ("Phone", 7, 1, 1, D("84.21")),
+    ]
+
+
+def test_lifecycle_price_index_age0_needs_a_priced_first_month(spark):
+    # Made-up products: T1 is first seen without a price, so it has no base and
+    # is left out at every age; T2 has a base of 500.
+    raw = raw_rows(spark, [
+        obs("2024-03-01", "Tablet", "T1", "Alpha", "New", "None", "In Stock", 500, None, 8),
+        obs("2024-04-01", "Tablet", "T1", "Alpha", "New", "None", "In Stock", 500, 400, 20),
+        obs("2024-03-10", "Tablet", "T2", "Alpha", "New", "None", "In Stock", 600, 500, 17),
+        obs("2024-04-10", "Tablet", "T2", "Alpha", "New", "None", "In Stock", 600, 450, 25),
+        obs("2024-04-11", "Tablet", "T2", "Beta", "New", "None", "In Stock", 600, 440, 27),
+    ])
+    rows = [tuple(r) for r in lifecycle.lifecycle_price_index_age0(_star(cleaning.parse_snapshots(raw))).collect()]
+    assert rows == [("Tablet", 0, 1, 1, D("100.00")), ("Tablet", 1, 2, 1, D("89.00"))]
+
+
 def test_monthly_trend(snap):
     rows = [tuple(r)[1:] for r in market.monthly_price_trend(snap).collect() if r.product_category == "Phone"]
     assert rows == [
