@@ -47,7 +47,14 @@ def test_star_matches_reference_sql(spark, sf_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["controlled_event_lift", "time_to_markdown", "monthly_price_trend", "top_discounted_models"]
+    "name",
+    [
+        "controlled_event_lift",
+        "time_to_markdown",
+        "monthly_price_trend",
+        "top_discounted_models",
+        "platform_comparison_all",
+    ],
 )
 def test_results_do_not_depend_on_partitioning(spark, name):
     from collections import Counter
@@ -59,6 +66,7 @@ def test_results_do_not_depend_on_partitioning(spark, name):
         "time_to_markdown": lifecycle.time_to_markdown,
         "monthly_price_trend": market.monthly_price_trend,
         "top_discounted_models": market.top_discounted_models,
+        "platform_comparison_all": market.platform_comparison_all,
     }[name]
     s = jobs.snap(spark, data_dir("sf0.001"))
     one = Counter(map(tuple, operator(s).collect()))
