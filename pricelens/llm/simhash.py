@@ -106,8 +106,9 @@ def near_pairs(prints: np.ndarray, sizes: np.ndarray, radius: int) -> tuple[np.n
     groups, n = prints.shape
     ones = np.uint64(2**64 - 1)
     bits = np.unpackbits(prints.astype(">i8").view(np.uint8).reshape(groups, n, 8), axis=2)
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)
-    own = bits.transpose(2, 0, 1)[..., None]
+    bits = np.ascontiguousarray(bits.transpose(2, 0, 1))
+    planes = np.packbits(bits, axis=2, bitorder="little").view(np.uint64)
+    own = bits[..., None]
     # Padding and each member's pair with itself are beyond the radius from the start.
     absent = np.arange(n) >= sizes[:, None]
     beyond = np.packbits(

@@ -85,6 +85,13 @@ def test_groups_match_a_direct_computation(spark, monkeypatch, block):
     assert got == {i: (f"{prints[i]:016x}", own[i]) for i in prints}
 
 
+def test_many_small_buckets_are_compared_together():
+    rng = np.random.default_rng(3)
+    prints = np.tile(rng.integers(0, 1 << 60, (300, 1)), 64) ^ (1 << rng.integers(0, 60, (300, 64)))
+    alive, near = near_pairs(prints, np.full(300, 20), 4)
+    assert len(alive) == 300 and np.bitwise_count(near).sum(axis=(1, 2)).tolist() == [20 * 19] * 300
+
+
 def test_no_documents(spark):
     assert simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
