@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.llm.bitsliced import top_inner_products
 from pricelens.llm.simhash import simhash_groups
 
 
@@ -14,3 +15,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: fingerprints of 4-word shingles at most 4 bits apart."""
     return simhash_groups(_table(spark, folder, "documents"), words=4, radius=4)
+
+
+def inner_product_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding against all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5, scale=256)
