@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.llm.bitsliced import top_inner_products
+from pricelens.llm.packing import pack_documents
 from pricelens.llm.simhash import simhash_groups
 
 
@@ -12,6 +15,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_vocabulary(tokenizers: str | None = None) -> str:
+    """The JSON text of the word-level tokenizer, read on the driver and sent with the tasks."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: fingerprints of 4-word shingles at most 4 bits apart."""
     return simhash_groups(_table(spark, folder, "documents"), words=4, radius=4)
@@ -21,3 +31,9 @@ def inner_product_top5(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth embedding against all others."""
     vectors = _table(spark, folder, "embeddings")
     return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens. ``tokenizers`` is the folder of
+    the vocabulary files, by default that of the environment variable TOKENIZER_DIR."""
+    return pack_documents(_table(spark, folder, "documents"), word_vocabulary(tokenizers))
