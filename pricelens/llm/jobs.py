@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.llm.bitsliced import top_inner_products
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.simhash import simhash_groups
+from pricelens.llm.url_templates import Rule, judge_urls
+
+# Standing decisions on hosts and parts of them.
+URL_RULES = (
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +47,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """All documents packed into sequences of 4096 tokens. ``tokenizers`` is the folder of
     the vocabulary files, by default that of the environment variable TOKENIZER_DIR."""
     return pack_documents(_table(spark, folder, "documents"), word_vocabulary(tokenizers))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every page's URL: by a written rule, else by its path template."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
