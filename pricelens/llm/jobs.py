@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.llm.bitsliced import top_inner_products
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.simhash import simhash_groups
+from pricelens.llm.suffixes import remove_repeats
 from pricelens.llm.url_templates import Rule, judge_urls
 
 # Standing decisions on hosts and parts of them.
@@ -52,3 +54,15 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every page's URL: by a written rule, else by its path template."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier too."""
+    kept = remove_repeats(_table(spark, folder, "documents"), length=100)
+    return kept.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
