@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.bitsliced import top_inner_products
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.simhash import simhash_groups
+from pricelens.llm.site_style import main_text
 from pricelens.llm.suffixes import remove_repeats
 from pricelens.llm.url_templates import Rule, judge_urls
 
@@ -66,3 +67,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
