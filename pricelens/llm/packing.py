@@ -23,7 +23,11 @@ from pricelens.llm.storage import Scratch
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+# Marks that often follow a word.
+MARKS = frozenset(".,;:!?|")
+# New words that are tokenised as one text.
+LEARNED = 2_000
 # Characters of text that are tokenised together.
 TOGETHER = 1 << 21
 # Pieces that are ranked together within one length.
@@ -34,39 +38,73 @@ class WordIds(dict):
     """Codes of words, and the token ids behind each code.
 
     The tokenizer drops white space and never joins text across it, so the ids of
-    a text are those of its words in turn.
+    a text are those of its words in turn. Nor does it join letters and marks: a word
+    with a mark after it has the ids of both.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self.tokenizer = tokenizer
         self.new: list[str] = []
+        self.marked: list[tuple[int, int, int]] = []
         self.flat = np.array([end_id], np.uint32)
         self.begin, self.size = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.next = 1
 
     def __missing__(self, word: str) -> int:
-        self[word] = code = len(self) + 1
-        self.new.append(word)
+        if word[-1:] in MARKS and word[:-1].isalpha():
+            parts = self[word[:-1]], self[word[-1]]
+            self[word] = code = self.next
+            self.marked.append((code, *parts))
+        else:
+            self[word] = code = self.next
+            self.new.append((code, word))
+        self.next += 1
         return code
 
+    def _add(self, codes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.begin[codes] = len(self.flat) + np.cumsum(sizes) - sizes
+        self.size[codes] = sizes
+        self.flat = np.append(self.flat, ids)
+
+    def _gather(self, codes: np.ndarray) -> np.ndarray:
+        sizes = self.size[codes]
+        until = np.cumsum(sizes)
+        return self.flat[np.arange(sizes.sum()) + np.repeat(self.begin[codes] - until + sizes, sizes)]
+
+    def _learn(self) -> None:
+        """Tokenise the new words, many in one text; each id tells where it comes from."""
+        more = np.zeros(self.next - len(self.size), np.int64)
+        self.begin, self.size = np.append(self.begin, more), np.append(self.size, more)
+        codes, ids, sizes = [], [], []
+        for at in range(0, len(self.new), LEARNED):
+            some, words = zip(*self.new[at : at + LEARNED])
+            begins = np.cumsum([0] + [len(w) + 1 for w in words])
+            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            codes += some
+            ids += found.ids
+            sizes.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(words)))
+        if codes:
+            self._add(np.array(codes), np.array(ids, np.uint32), np.concatenate(sizes))
+        if self.marked:
+            code, word, mark = np.array(self.marked).T
+            pairs = np.column_stack([word, mark])
+            self._add(code, self._gather(pairs.ravel()), self.size[pairs].sum(axis=1))
+        self.new, self.marked = [], []
+
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, followed by the end id."""
         codes, ends = [], []
         for text in texts:
+            if "<|" not in text:  # no special token, whose case counts
+                text = text.encode("utf-8", "replace").lower().decode()
             codes += map(self.__getitem__, text.replace("\n", " ").split(" "))
             codes.append(0)
             ends.append(len(codes))
-        if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch(self.new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.begin = np.append(self.begin, len(self.flat) + np.cumsum(sizes) - sizes)
-            self.size = np.append(self.size, sizes)
-            self.flat = np.append(self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum()))
-            self.new = []
+        if self.next > len(self.size):
+            self._learn()
         codes = np.array(codes, np.int64)
-        sizes = self.size[codes]
-        until = np.cumsum(sizes)
-        flat = self.flat[np.arange(until[-1]) + np.repeat(self.begin[codes] - until + sizes, sizes)]
-        return np.split(flat, until[np.array(ends) - 1])[:-1]
+        return np.split(self._gather(codes), np.cumsum(self.size[codes])[np.array(ends) - 1])[:-1]
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: int = 1) -> DataFrame:
