@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.storage import Scratch
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 WILDCARD = "*"
@@ -63,11 +65,12 @@ def _blocked_share(blocked: Column, labelled: Column, towards: Column, prior: fl
     return (blocked + towards * prior) / (labelled + prior)
 
 
-def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """``urls`` with their ``template``; each level is one count and one lookup."""
+def _templates(urls: DataFrame, settings: TemplateSettings, scratch: Scratch) -> DataFrame:
+    """``urls`` with their ``template``; each level is one count and one lookup of the
+    level before it, which is written out so that no level is computed again."""
     urls = urls.withColumn("_parts", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     for level in range(1, settings.levels + 1):
-        urls = urls.withColumn("_part", F.get("_parts", F.lit(level - 1)))
+        urls = scratch.keep(urls.withColumn("_part", F.get("_parts", F.lit(level - 1))))
         here = urls.filter(F.col("_part").isNotNull())
         counts = here.groupBy("host", "template", "_part").agg(
             F.count("*").alias("n"), F.sum("blocked").alias("b"), F.count("blocked").alias("m")
@@ -94,7 +97,7 @@ def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
             .withColumn("template", F.concat("template", step))
             .drop("_literal", "_part")
         )
-    return urls.drop("_parts")
+    return scratch.keep(urls.drop("_parts"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: TemplateSettings = TemplateSettings()) -> DataFrame:
@@ -112,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: TemplateSettin
         cases = [F.when(r.fits(F.col("host"), F.col("path")), getattr(r, value)) for r in ordered]
         urls = urls.withColumn(column, F.coalesce(*cases, F.lit(None).cast("string")))
     urls = urls.withColumn("blocked", (F.col("ruled") == "block").cast("int"))
-    urls = _templates(urls, settings)
+    urls = _templates(urls, settings, Scratch(pages.sparkSession, "urls"))
     sums = urls.groupBy("host", "template").agg(F.sum("blocked").alias("b"), F.count("blocked").alias("m"))
     hosts = sums.groupBy("host").agg(F.sum("b").alias("host_b"), F.sum("m").alias("host_m"))
     overall = hosts.agg(F.coalesce(F.sum("host_b") / F.sum("host_m"), F.lit(0.0)).alias("overall"))
