@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.bitsliced import top_inner_products
 from pricelens.llm.packing import pack_documents
+from pricelens.llm.quality import fit_quality, quality
 from pricelens.llm.simhash import simhash_groups
 from pricelens.llm.site_style import main_text
 from pricelens.llm.suffixes import remove_repeats
+from pricelens.llm.toxicity import fit_toxicity, toxicity
 from pricelens.llm.url_templates import Rule, judge_urls
 
+# Scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 # Standing decisions on hosts and parts of them.
 URL_RULES = (
     Rule("org", "/", "allow"),
@@ -72,3 +76,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. Labels are learned from two thirds of the ids; the other
+    third is held out, to measure the scores on."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text and its metadata, and the score of either view."""
+    docs = _table(spark, folder, "documents")
+    model = fit_quality(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", quality(model).alias("scores")).select("doc_id", "scores.*")
+    return scored.withColumn("predicted", (F.col("quality") >= GOOD_FROM).cast("int"))

@@ -11,6 +11,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _loss(x: np.ndarray, labels: np.ndarray, penalty: np.ndarray, weights: np.ndarray) -> float:
+    margin = x @ weights
+    return float((np.logaddexp(0, margin) - labels * margin).sum() + (penalty * weights**2).sum() / 2)
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Weights on standardised features, and a constant."""
@@ -34,11 +39,14 @@ class Logistic:
             x = np.column_stack([(features - mean) / scale, np.ones(len(features))])
             penalty = np.full(width + 1, ridge)
             penalty[-1] = 1e-6
+            loss = _loss(x, labels, penalty, out)
             for _ in range(steps):
                 p = sigmoid(x @ out)
                 slope = x.T @ (p - labels) + penalty * out
                 step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty), slope)
-                out = out - step
+                while (after := _loss(x, labels, penalty, out - step)) > loss and np.abs(step).max() > 1e-4:
+                    step = step / 2  # Newton's step can overshoot where classes part cleanly
+                out, loss = out - step, after
                 if np.abs(step).max() < 1e-4:
                     break
         return cls(mean, scale, out[:-1], float(out[-1]))
