@@ -273,7 +273,7 @@ def _compare(length: int):
     return run
 
 
-def _strip(length: int):
+def _strip(length: int, whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
@@ -287,6 +287,8 @@ def _strip(length: int):
                     removed.append(int(gone.sum()))
                     spans.append(int((gone & ~np.append(False, gone[:-1])).sum()))
                     text = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                    if whole_characters:
+                        text = text.decode("utf-8", "ignore").encode()
                 else:
                     removed.append(0)
                     spans.append(0)
@@ -299,13 +301,14 @@ def _strip(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """``(doc_id, kept, n_removed, n_spans)``: the bytes of every document without those
     covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier start;
     strings are judged on the input and never cross documents. ``kept`` is binary, as
-    a removed string may begin inside a character. ``docs`` needs ``doc_id`` (unique,
+    a removed string may begin inside a character; with ``whole_characters`` what is left of
+    such characters goes too. ``docs`` needs ``doc_id`` (unique,
     not null) and ``text``; a null text is empty; further columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).filter("doc_id is not null")
@@ -341,5 +344,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
     )
     return texts.join(runs, "doc_id", "left").mapInArrow(
-        _strip(length), "doc_id bigint, kept binary, n_removed bigint, n_spans bigint"
+        _strip(length, whole_characters), "doc_id bigint, kept binary, n_removed bigint, n_spans bigint"
     )
