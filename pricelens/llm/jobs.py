@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.bitsliced import top_inner_products
+from pricelens.llm.neighbours import nearest_vectors
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.pieces import Pieces, decode, encode
 from pricelens.llm.quality import fit_quality, quality
@@ -104,3 +105,9 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     docs = _table(spark, folder, "documents").withColumn("ids", encode(pieces, F.col("text")))
     same = decode(pieces, F.col("ids")) == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by greedy search of a neighbour graph."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
