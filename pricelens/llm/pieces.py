@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 # How much worse than the worst piece a character in bytes scores.
 BYTES_PENALTY = 10.0
 # Words whose pieces a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # Words with the spaces before them, and line ends.
 UNITS = re.compile(r" *[^ \n]+| +|\n")
 
@@ -89,15 +90,16 @@ class Encoder(dict):
             at -= size
         return ids[::-1]
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text with a space put before it; a null or empty text has none."""
         if not text:
-            return []
+            return np.zeros(0, np.int32)
         if len(self) > REMEMBERED:
             self.clear()
         if not self.parted:
-            return self.best(f" {text}")
-        return list(chain.from_iterable(map(self.__getitem__, UNITS.findall(f" {text}"))))
+            return np.array(self.best(f" {text}"), np.int32)
+        units = (m.group() for m in UNITS.finditer(f" {text}"))
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, units)), np.int32)
 
 
 def encode(pieces: Pieces, text: Column) -> Column:

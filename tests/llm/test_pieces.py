@@ -32,7 +32,7 @@ def test_segmentation_has_the_best_score(joined):
     scores = {i: s for _, s, i in pieces.ordinary}
     for _ in range(300):
         text = "".join(rng.choices("aaabbb c\n", k=rng.choice([1, 3, 12])))
-        ids = encoder.encode(text)
+        ids = encoder.encode(text).tolist()
         total = sum(scores.get(i, encoder.worst) for i in ids)
         assert total == pytest.approx(best_score(f" {text}", pieces, encoder.worst)), text
 
