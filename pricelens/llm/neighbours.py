@@ -23,13 +23,13 @@ from pricelens.llm.storage import Scratch
 from pricelens.llm.vectors import matrix, usable
 
 # Neighbours of each node, and rows of the blocks that the first ones come from.
-DEGREE, BLOCK_ROWS, DEALS = 32, 1024, 3
+DEGREE, BLOCK_ROWS, DEALS = 40, 1024, 3
 # Members of a neighbourhood that are introduced to each other at a time.
 TOGETHER = 96
 # Iterations end once distances shrink by less than this share, or after so many.
 SETTLED, ITERATIONS = 0.001, 12
 # Nearest nodes whose neighbours a query looks at, as a multiple of what it asks for.
-WIDTH = 6
+WIDTH = 12
 
 LINK = "node bigint, other bigint, distance double"
 
