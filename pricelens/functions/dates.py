@@ -17,9 +17,9 @@ def parse_iso_date(c: Column | str) -> Column:
     """Date text trimmed of spaces, if it is a real calendar date written
     ``yyyy-MM-dd``; anything else (``2024-02-30``, ``2025``, ``15/03/2024``) is NULL.
 
-    Ten characters with dashes in the ISO places and a leading digit leave only
-    ``yyyy-MM-dd`` for the date cast to accept, which then rejects impossible
-    days; this is several times cheaper than a pattern match plus a formatter.
+    The date cast also takes shorter and longer forms (``2024-5-1``, ``2024-05-1T``),
+    so the date must read back as the text it came from. Length and dashes are
+    checked first: that is several times cheaper than a pattern match.
     """
     t = F.trim(_col(c))
     shaped = (
@@ -28,7 +28,8 @@ def parse_iso_date(c: Column | str) -> Column:
         & (F.substring(t, 8, 1) == F.lit("-"))
         & F.substring(t, 1, 1).between("0", "9")
     )
-    return F.when(shaped, t.try_cast("date"))
+    day = t.try_cast("date")
+    return F.when(shaped & (day.cast("string") == t), day)
 
 
 def parse_date(c: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:

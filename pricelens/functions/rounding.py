@@ -8,6 +8,8 @@ half away from zero (Java's HALF_UP) exactly once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -22,10 +24,22 @@ def _col(c: Column | str) -> Column:
 def mean_rounded(c: Column | str, scale: int = 2, precision: int = 10) -> Column:
     """Aggregate: mean of the non-NULL values, rounded once to ``scale`` places.
 
-    NULL when the group has no non-NULL value.
+    NULL when the group has no non-NULL value, or when the mean does not fit.
     """
     x = _col(c)
-    return F.try_divide(F.sum(x), F.count(x)).cast(DecimalType(precision, scale))
+    return F.try_divide(F.sum(x), F.count(x)).try_cast(DecimalType(precision, scale))
+
+
+def _quotient_rounded(numerator: Column, denominator: Column, scale: int) -> Column:
+    """``numerator / denominator`` of two decimals to ``scale`` places, from the exact
+    remainder: a division with a fixed number of places would round a first time.
+    NULL on a zero or NULL denominator."""
+    n = F.abs(numerator) * F.lit(10**scale).cast(DecimalType(scale + 1, 0))
+    d = F.nullif(F.abs(denominator), F.lit(0))
+    rest = n % d
+    whole = ((n - rest) / d).cast(DecimalType(36 - scale, 0)) + (rest + rest >= d).cast("int").cast(DecimalType(1, 0))
+    sign = (F.signum(numerator) * F.signum(denominator)).cast(DecimalType(1, 0))
+    return whole * sign * F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale + 1, scale))
 
 
 def ratio_rounded(
@@ -35,15 +49,15 @@ def ratio_rounded(
     factor: int = 1,
     precision: int = 10,
 ) -> Column:
-    """``factor * numerator / denominator`` rounded once, NULL on a zero or NULL
-    denominator.
+    """``factor * numerator / denominator`` rounded once, half away from zero; NULL on a
+    zero or NULL denominator, and when the result does not fit.
 
     Both sides must be decimals; use :func:`share_rounded` for counts.
     """
     num = _col(numerator)
     if factor != 1:
-        num = num * F.lit(factor).cast(_WIDE_INT)
-    return F.try_divide(num, _col(denominator)).cast(DecimalType(precision, scale))
+        num = num * F.lit(factor).cast(DecimalType(len(str(factor)), 0))
+    return _quotient_rounded(num, _col(denominator), scale).try_cast(DecimalType(precision, scale))
 
 
 def share_rounded(
@@ -56,5 +70,6 @@ def share_rounded(
 
 
 def round_half_away(c: Column | str, scale: int = 2, precision: int = 10) -> Column:
-    """Round a decimal value half away from zero to ``scale`` places."""
-    return _col(c).cast(DecimalType(precision, scale))
+    """Round a decimal value half away from zero to ``scale`` places; NULL when it does
+    not fit."""
+    return _col(c).try_cast(DecimalType(precision, scale))

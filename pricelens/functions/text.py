@@ -29,17 +29,17 @@ def is_plain_numeral(t: Column) -> Column:
     numeral (``DECIMAL_NUMERAL``).
 
     Spark's decimal cast also accepts exponents (``1e3``), a bare point
-    (``.5``, ``5.``) and non-ASCII digits; excluding those with substring tests
-    is several times cheaper than matching a regular expression per value.
+    (``.5``, ``5.``), non-ASCII digits and white space around them; excluding those
+    with substring tests is several times cheaper than matching a regular
+    expression per value.
     """
-    return ~(
-        t.contains("e")
-        | t.contains("E")
-        | t.startswith(".")
-        | t.endswith(".")
-        | t.contains("-.")
-        | t.contains("+.")
-    ) & (F.length(t) == F.octet_length(t))
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    return (
+        (first.between("0", "9") | first.isin("+", "-"))
+        & last.between("0", "9")
+        & ~(t.contains("e") | t.contains("E") | t.contains("-.") | t.contains("+."))
+        & (F.length(t) == F.octet_length(t))
+    )
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
@@ -53,4 +53,5 @@ def parse_long(c: Column | str) -> Column:
     """Trimmed text of sign and digits within 64 bits; anything else is NULL
     (``'12.0'`` and ``'1.2k'`` included)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(INTEGER_NUMERAL), t.try_cast("bigint"))
+    # A pattern's end also matches before a final line break.
+    return F.when(t.rlike(INTEGER_NUMERAL) & ~t.endswith("\n"), t.try_cast("bigint"))

@@ -70,7 +70,7 @@ def fact_price_snapshot(
         "launch_price_inr",
         "current_price_usd",
         "current_price_inr",
-        F.col("discount_pct").cast(FACT_DISCOUNT).alias("discount_pct"),
+        F.col("discount_pct").try_cast(FACT_DISCOUNT).alias("discount_pct"),
         "rating",
         "reviews_count",
         *carry,
@@ -111,7 +111,7 @@ def _star_select(df: DataFrame, date_col: str) -> DataFrame:
         "product_age_month",
         "launch_price_usd",
         "current_price_usd",
-        F.col("discount_pct").cast(FACT_DISCOUNT).alias("discount_pct"),
+        F.col("discount_pct").try_cast(FACT_DISCOUNT).alias("discount_pct"),
     )
 
 

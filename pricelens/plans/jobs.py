@@ -3,8 +3,8 @@
 Each job takes a SparkSession and the folder that holds
 ``price_observations.parquet`` (and, for warehouse jobs, the published
 ``dim_*_prior.parquet`` tables) and returns a DataFrame. Analyses are lazy;
-small intermediate results (the product dimension) are computed once and
-cached because they are both counted, to size the lookup, and broadcast.
+small intermediate results (the product dimension) are computed once, into the
+shared folder, because they are both measured, to size the lookup, and broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import checks, cleaning, dimensions, events, fact, lifecycle, market
 from pricelens.plans import drills, load, refresh
 from pricelens.sources import warehouse
-from pricelens.sources.warehouse import Warehouse, workspace
+from pricelens.sources.warehouse import Warehouse, shared_folder, workspace
 from pricelens.streaming import fact_load, members, rollups
 from pricelens.streaming import source as source_stream
 from pricelens.sources import snapshots as source
@@ -39,27 +39,31 @@ def snap(spark: SparkSession, source_dir: str, table: str = "price_observations"
     return cleaning.parse_snapshots(raw(spark, source_dir, table))
 
 
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared folder afterwards. Unlike a cached
+    table, it holds no memory and is cleaned up when no longer used."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_products(s: DataFrame) -> DataFrame:
-    """The product dimension a build from ``s`` alone would publish (cached: it is
-    small, and both counted and broadcast)."""
-    return dimensions.dim_product(s, None, run_timestamp()).persist()
+    """The product dimension a build from ``s`` alone would publish."""
+    return _computed(dimensions.dim_product(s, None, run_timestamp()))
 
 
 def fresh_dimensions(s: DataFrame, run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """All six dimensions built from ``s`` with no earlier state, from one scan
-    (cached: they are small, and both counted and broadcast)."""
+    """All six dimensions built from ``s`` with no earlier state, from one scan."""
     dims = refresh.build_dimensions(s, {}, run_ts or run_timestamp())
-    return {k: v.persist() for k, v in dims.items()}
+    return {k: _computed(v) for k, v in dims.items()}
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star rows of a fresh build: loadable snapshots with labels and product age.
 
     The star-based analyses need each product's first sighting but not its
-    key, so the seen dates are looked up directly (cached: small, and both
-    counted and broadcast)."""
+    key, so the seen dates are looked up directly."""
     s = snap(spark, source_dir)
-    return fact.star_from_snapshots(s, dimensions.product_seen_dates(s).persist())
+    return fact.star_from_snapshots(s, _computed(dimensions.product_seen_dates(s)))
 
 
 def _prior_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

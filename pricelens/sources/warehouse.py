@@ -16,6 +16,7 @@ restart simply writes new attempt folders. One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -42,17 +43,23 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+class SharedFolderRequiredError(RuntimeError):
+    """A cluster session names no folder that all its machines share."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``, made the
     checkpoint folder of the session if it is not already.
 
-    When the session names none (a local test session), a fresh temporary
-    folder is created and used instead.
+    A local session that names none gets a fresh temporary folder. On a cluster
+    that would be a folder of one machine only, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
         if not configured:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise SharedFolderRequiredError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             configured = tempfile.mkdtemp(prefix="pricelens-")
         sc.setCheckpointDir(configured)
     return (configured or sc.getCheckpointDir()).rstrip("/")
@@ -133,6 +140,10 @@ class Warehouse:
     def write(self, df: DataFrame, name: str, version: str, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` to a fresh attempt folder (not yet visible) and return it."""
         path = self.new_path(name, version)
+        if partition_by:
+            # Rows of a partition meet before the write and adaptive execution sizes the
+            # tasks, so the number of files follows the data and not the input tasks.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

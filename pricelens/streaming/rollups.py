@@ -1,17 +1,18 @@
 """Continuously maintained aggregates whose final state equals a batch analysis.
 
 The lifecycle rollup and the like-for-like event cells are sums and counts
-per group, so Structured Streaming keeps them in its state store and emits,
-per micro-batch, the groups that changed with their new totals (update
-mode). Each batch's changed groups are committed to a :class:`BatchLog`; the
-current value of a group is its row from the newest batch, and every
-``COMPACT_EVERY`` batches a compacted snapshot of all groups is committed with
-the batch so that reads stay proportional to the groups, not to the history.
+per group. Each micro-batch commits the totals of its own rows to a
+:class:`BatchLog`, and nothing is kept in Spark's state store, so the work of a
+batch does not grow with the groups seen before. Reads add the totals up; every
+``COMPACT_EVERY`` batches the sums so far are committed with the batch, so that
+reads stay proportional to the groups, not to the history.
 Means are taken only when the result is read, from the combined exact totals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,15 +27,15 @@ COMPACTED = "groups_compacted"
 COMPACT_EVERY = 20
 
 
-def _merge_newest(parts: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in parts.columns if c not in keys and c != BATCH]
-    newest = parts.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _added_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals of each group over all ``parts``, in the types of the parts."""
+    totals = [F.sum(c).cast(kind).alias(c) for c, kind in parts.dtypes if c not in keys and c != BATCH]
+    return parts.groupBy(*keys).agg(*totals)
 
 
 def _groups_as_of(log: BatchLog, keys: list[str], before: int | None = None) -> DataFrame | None:
-    """Each group's newest totals over the batches committed below ``before``:
-    the newest compacted snapshot, overlaid with the changes of later batches."""
+    """Each group's totals over the batches committed below ``before``: the newest
+    compacted sums, and those of later batches."""
     compacted = log.parts(COMPACTED, before=before)
     since = None
     pieces = []
@@ -47,42 +48,36 @@ def _groups_as_of(log: BatchLog, keys: list[str], before: int | None = None) ->
     if not pieces:
         return None
     merged = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
-    return _merge_newest(merged, keys)
+    return _added_up(merged, keys)
 
 
-def _start_upserts(
-    changed_groups: DataFrame,
+def _start_totals(
+    stream: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
     keys: list[str],
     root: str,
     checkpoint: str,
     available_now: bool,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    spark = changed_groups.sparkSession
-    log = BatchLog(spark, root)
+    log = BatchLog(stream.sparkSession, root)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        tables = {GROUPS: df}
+        own = totals(df)
+        tables = {GROUPS: own}
         if batch_id > 0 and batch_id % compact_every == 0:
             earlier = _groups_as_of(log, keys, before=batch_id)
-            current = df.withColumn(BATCH, F.lit(batch_id))
-            if earlier is not None:
-                current = earlier.withColumn(BATCH, F.lit(-1)).unionByName(current)
-            tables[COMPACTED] = _merge_newest(current, keys)
+            tables[COMPACTED] = own if earlier is None else _added_up(earlier.unionByName(own), keys)
         log.commit(batch_id, tables)
 
-    writer = (
-        changed_groups.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def current_groups(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """Each group's newest totals across all committed batches."""
+    """Each group's totals across all committed batches."""
     return _groups_as_of(BatchLog(spark, root), keys)
 
 
@@ -107,8 +102,8 @@ def start_lifecycle_rollup(
     stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Maintain the daily lifecycle rollup from a snapshot stream."""
-    return _start_upserts(
-        lifecycle_totals(stream), list(lifecycle.LIFECYCLE_KEYS), root, checkpoint, available_now
+    return _start_totals(
+        stream, lifecycle_totals, list(lifecycle.LIFECYCLE_KEYS), root, checkpoint, available_now
     )
 
 
@@ -124,7 +119,7 @@ def read_lifecycle_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
     products = dimensions.number_members(seen, ["product_category", "model_name"], "product_key", 0)
     return lifecycle.lifecycle_from_groups(
-        groups.filter(F.col("source_row_count") > 0), products.persist()
+        groups.filter(F.col("source_row_count") > 0), products
     )
 
 
@@ -135,8 +130,8 @@ def start_event_lift(
     stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Maintain like-for-like event cell totals from a snapshot stream."""
-    return _start_upserts(
-        events.event_cells(stream), [*events.CELL_KEYS, "sale_event"], root, checkpoint, available_now
+    return _start_totals(
+        stream, events.event_cells, [*events.CELL_KEYS, "sale_event"], root, checkpoint, available_now
     )
 
 

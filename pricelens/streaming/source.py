@@ -15,13 +15,13 @@ def snapshot_stream(
     pattern: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Cleaned, typed snapshots of the Parquet files in ``folder`` whose names match
-    ``pattern``, read as a stream with the declared raw schema. Files are picked
-    up as they appear, in any order."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
+    """Cleaned, typed snapshots of the Parquet tables in ``folder`` whose names match
+    ``pattern``, read as a stream with the declared raw schema. A table is a single
+    file or a folder of part files. Files are picked up as they appear, in any order."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_snapshots(reader.parquet(folder))
+    return parse_snapshots(reader.parquet(f"{folder.rstrip('/')}/{pattern}"))
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -55,7 +55,7 @@ def test_parse_keeps_every_row_and_nulls_unusable_values(spark):
     assert [r.sale_event for r in snap][:3] == ["None", "None", "None"]
 
 
-_numeral_chars = st.text(alphabet="0123456789+-.eE ,١", min_size=0, max_size=8)
+_numeral_chars = st.text(alphabet="0123456789+-.eE ,١\t\n", min_size=0, max_size=8)
 
 
 @settings(max_examples=60, deadline=None)
@@ -83,11 +83,14 @@ def test_numeral_parsing_matches_the_plain_numeral_pattern(spark, values):
             assert n is None, v
 
 
-_date_chars = st.text(alphabet="0123456789-/ +T:", min_size=0, max_size=12)
+_date_chars = st.text(alphabet="0123456789-/ +T:\t\n", min_size=0, max_size=12)
+_near_dates = st.tuples(
+    st.dates().map(lambda d: d.isoformat()), st.integers(7, 10), st.sampled_from(["", "T", "\t", "\n", " ", "T0"])
+).map(lambda x: x[0][: x[1]] + x[2])
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.one_of(_date_chars, st.dates().map(lambda d: d.isoformat())), min_size=1, max_size=40))
+@given(st.lists(st.one_of(_date_chars, _near_dates, st.dates().map(lambda d: d.isoformat())), min_size=1, max_size=40))
 def test_date_parsing_accepts_only_real_iso_dates(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.d for r in df.select(parse_iso_date("v").alias("d")).collect()]
@@ -102,6 +105,13 @@ def test_date_parsing_accepts_only_real_iso_dates(spark, values):
         assert d == want, v
 
 
+def test_near_misses_of_dates_and_numerals_are_null(spark):
+    dates = spark.createDataFrame([("2024-05-1T",), ("2024-05-1\t",), ("2024-05-01",)], "v string")
+    assert [r.d for r in dates.select(parse_iso_date("v").alias("d")).collect()] == [None, None, dt.date(2024, 5, 1)]
+    numbers = spark.createDataFrame([("\t12.5",), ("12.5\n",), (" 12.5 ",)], "v string")
+    assert [r.d for r in numbers.select(parse_decimal("v", 10, 2).alias("d")).collect()] == [None, None, Decimal("12.50")]
+
+
 def test_extra_date_formats(spark):
     raw = raw_rows(spark, [{"Date": v} for v in ("2024-03-15", "15/03/2024", "31/02/2024", "2025")])
     default = [r.snapshot_date for r in cleaning.parse_snapshots(raw).collect()]

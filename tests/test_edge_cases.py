@@ -82,8 +82,9 @@ def test_late_earlier_date_widens_product_and_keeps_key(spark):
     assert dim2["M"].product_key == 1 and dim2["M"].first_seen_date == dt.date(2024, 3, 1)
     assert dim2["M"].last_seen_date == dt.date(2024, 5, 10) and dim2["M"].updated_at == run2
     assert dim2["Model B"].product_key == 2 and dim2["Model B"].updated_at is None
-    # Rerunning on the same input changes nothing.
-    again = {r.model_name: tuple(r) for r in dimensions.dim_product(later, dim1, run2).collect()}
+    # Rerunning later on the refreshed dimension changes nothing.
+    refreshed = dimensions.dim_product(later, dim1, run2)
+    again = {r.model_name: tuple(r) for r in dimensions.dim_product(later, refreshed, dt.datetime(2025, 3, 1)).collect()}
     assert again == {k: tuple(v) for k, v in dim2.items()}
 
 

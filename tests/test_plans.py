@@ -62,8 +62,7 @@ def test_skew_aware_lookup_equals_broadcast_lookup(spark):
         F.col("id"),
     )
     dim = spark.createDataFrame([("hot", 1), ("cold", 2), ("spare", 3)], "k string, v int")
-    hot = [r.k for r in joins.hot_keys(facts, ["k"], share=0.5, fraction=0.5).collect()]
-    assert hot == ["hot"]
+    assert joins.hot_keys(facts, ["k"], share=0.5, fraction=0.5) == [("hot",)]
     for how in ("inner", "left"):
         expected = Counter(map(tuple, joins.lookup(facts, dim, ["k"], how=how).select("k", "id", "v").collect()))
         shuffled = joins.lookup(facts, dim, ["k"], max_broadcast_rows=0, salts=8, how=how,
@@ -71,3 +70,24 @@ def test_skew_aware_lookup_equals_broadcast_lookup(spark):
         assert "_lookup_salt" in plan_of(shuffled)
         assert Counter(map(tuple, shuffled.select("k", "id", "v").collect())) == expected
     assert sum(expected.values()) == 3000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_large_lookup_keeps_every_row_when_inputs_are_evaluated_again(spark, how):
+    """The order of the facts changes between evaluations, as after a shuffle on a cluster,
+    and no exchange is shared between the two sides."""
+    facts = spark.range(40_000, numPartitions=8).select((F.col("id") % 7).alias("k"), "id").orderBy(F.rand())
+    dim = spark.range(7).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for limit in ({"max_broadcast_rows": 0}, {"max_broadcast_bytes": 10}):
+            joined = joins.lookup(facts, dim, ["k"], how=how, salts=16, hot_share=0.14, sample_fraction=0.01, **limit)
+            assert joined.filter("v = 2 * k").select("id").distinct().count() == 40_000 == joined.count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_jobs_leave_no_cached_tables(spark):
+    jobs.star_price_snapshot(spark, data_dir("sf0.001")).count()
+    jobs.product_lifecycle(spark, data_dir("sf0.001")).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricelens.operators import cleaning, events, fact, lifecycle
-from pricelens.plans import refresh
+from pricelens.plans import jobs, refresh
 from pricelens.sources import snapshots
 from pricelens.streaming import fact_load, members, rollups
 from pricelens.streaming.source import run_available, snapshot_stream
@@ -59,6 +59,16 @@ def _batch_snap(spark, table):
     return cleaning.parse_snapshots(spark.createDataFrame(table.to_pandas()))
 
 
+def _labelled(rows, dimension):
+    """Fact rows with all labels instead of keys, which are open."""
+    for name in ("dim_product", "dim_platform", "dim_condition", "dim_sale_event", "dim_stock_status"):
+        dim = dimension(name)
+        key = dim.columns[0]
+        labels = [c for c in dim.columns if c in ("product_category", "model_name") or c == f"{name[4:]}_name"]
+        rows = rows.join(dim.select(key, *labels), key).drop(key)
+    return rows.select(*sorted(rows.columns))
+
+
 def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
@@ -70,12 +80,7 @@ def test_fact_stream_equals_batch_fact(spark, arrivals):
     snap = cleaning.parse_snapshots(snapshots.read_snapshots(spark, snapshots.snapshots_path(data_dir("sf0.001"))))
     batch_dims = refresh.build_dimensions(snap, {}, dt.datetime(2025, 1, 1))
     batch = fact.fact_price_snapshot(snap, batch_dims)
-    # Keys are open, so compare through the labels they stand for.
-    dims = {n: fact_load.read_dimension(spark, tables, n) for n in ("dim_product",)}
-    cols = ["date_key", "product_age_month", "current_price_usd", "discount_pct", "reviews_count"]
-    s = streamed.join(dims["dim_product"].select("product_key", "model_name"), "product_key")
-    labelled = batch.join(batch_dims["dim_product"].select("product_key", "model_name"), "product_key")
-    assert _bag(s.select(*cols, "model_name")) == _bag(labelled.select(*cols, "model_name"))
+    assert _bag(_labelled(streamed, lambda n: fact_load.read_dimension(spark, tables, n))) == _bag(_labelled(batch, batch_dims.get))
 
 
 def test_label_members_get_one_key_each(spark, arrivals):
@@ -118,8 +123,8 @@ def test_compacted_rollup_equals_batch_lifecycle(spark, arrivals):
     table, parts = arrivals
     # Six files: each arrival split in two, so batches 2 and 4 also compact.
     halves = [p.slice(0, p.num_rows // 2) for p in parts] + [p.slice(p.num_rows // 2) for p in parts]
-    tables = _run(spark, lambda *a, **k: rollups._start_upserts(
-        rollups.lifecycle_totals(a[0]), list(lifecycle.LIFECYCLE_KEYS), *a[1:], **k, compact_every=2),
+    tables = _run(spark, lambda *a, **k: rollups._start_totals(
+        a[0], rollups.lifecycle_totals, list(lifecycle.LIFECYCLE_KEYS), *a[1:], **k, compact_every=2),
         halves, restart_after=3)
     assert rollups.BatchLog(spark, tables).parts(rollups.COMPACTED)
     streamed = rollups.read_lifecycle_rollup(spark, tables).drop("product_key")
@@ -137,13 +142,10 @@ def test_compacted_fact_stream_equals_batch_fact(spark, arrivals):
     tables = _run(spark, lambda *a, **k: fact_load.start_fact_load(*a, **k, compact_every=2), halves, restart_after=3)
     assert fact_load.BatchLog(spark, tables).parts(fact_load.COMPACTED)
     streamed = fact_load.read_fact(spark, tables)
-    products = fact_load.read_dimension(spark, tables, "dim_product").select("product_key", "model_name", "first_seen_date")
     snap = _batch_snap(spark, table)
     batch_dims = refresh.build_dimensions(snap, {}, dt.datetime(2025, 1, 1))
-    batch = fact.fact_price_snapshot(snap, batch_dims).join(
-        batch_dims["dim_product"].select("product_key", "model_name"), "product_key")
-    cols = ["date_key", "product_age_month", "current_price_usd", "discount_pct", "reviews_count", "model_name"]
-    assert _bag(streamed.join(products, "product_key").select(*cols)) == _bag(batch.select(*cols))
+    batch = fact.fact_price_snapshot(snap, batch_dims)
+    assert _bag(_labelled(streamed, lambda n: fact_load.read_dimension(spark, tables, n))) == _bag(_labelled(batch, batch_dims.get))
 
 
 def test_empty_and_undated_batches_are_absorbed(spark):
@@ -162,3 +164,16 @@ def test_empty_and_undated_batches_are_absorbed(spark):
     platforms = {r.platform_name for r in fact_load.read_dimension(spark, root, "dim_platform").collect()}
     assert platforms == {"Shopwell", "Cartly"}
     assert fact_load.read_dimension(spark, root, "dim_date").count() == 336
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, arrivals):
+    table, parts = arrivals
+    folder = tempfile.mkdtemp(prefix="folder-")
+    os.mkdir(f"{folder}/price_observations.parquet")
+    _write_parts(f"{folder}/price_observations.parquet", parts)
+    snap = _batch_snap(spark, table)
+    streamed = jobs.stream_controlled_event_lift(spark, folder)
+    assert _bag(streamed) == _bag(events.controlled_event_lift(snap))
+    assert jobs.stream_fact_load(spark, folder).count() == fact.loadable(snap).count()
+    labels = {r.member_name for r in jobs.stream_label_members(spark, folder).collect() if r.dimension == "platform"}
+    assert labels == {r[0] for r in snap.select("platform").distinct().collect()} - {None}

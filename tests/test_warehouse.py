@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import checks, cleaning
+from pricelens.operators.dimensions import NoValidDateError
 from pricelens.plans import drills, load, refresh
 from pricelens.schema import DIMENSION_NAMES
 from pricelens.sources import snapshots, warehouse
@@ -38,6 +39,28 @@ def test_raw_schema_is_declared_text(spark):
     assert df.count() == 4400
 
 
+def test_cluster_sessions_need_a_shared_folder():
+    class Cluster:  # made up: what the check reads of a session
+        class sparkContext:
+            master = "spark://host:7077"
+            getCheckpointDir = staticmethod(lambda: None)
+
+        class conf:
+            get = staticmethod(lambda name, default: default)
+
+    with pytest.raises(warehouse.SharedFolderRequiredError):
+        warehouse.shared_folder(Cluster)
+
+
+def test_files_follow_the_data_and_not_the_tasks(spark):
+    wh = Warehouse(spark, fresh_root())
+    load.stage_snapshots(raw(spark).repartition(8), wh, RUN)
+    folder = wh.current_paths()[load.SNAPSHOT_TABLE]
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    months = [d for d in os.listdir(folder) if d.startswith("snapshot_month=")]
+    assert len(files) == len(months)
+
+
 def test_save_dimension_round_trip(spark):
     prior = spark.read.parquet(os.path.join(data_dir("sf0.001"), "dim_platform_prior.parquet"))
     root = fresh_root()
@@ -57,7 +80,8 @@ def test_refresh_is_idempotent_and_keeps_keys(spark):
     prior = _prior(spark)
     first = refresh.refresh_dimensions(snap, wh, RUN, existing=prior)
     first_rows = {n: rows(df) for n, df in first.items()}
-    second = refresh.refresh_dimensions(snap, wh, RUN)
+    # A later run: a stamp renewed without a change would show.
+    second = refresh.refresh_dimensions(snap, wh, RUN + dt.timedelta(days=1))
     assert {n: rows(df) for n, df in second.items()} == first_rows
     # Every prior member survives with its key.
     for name, df in prior.items():
@@ -88,7 +112,7 @@ def test_failed_refresh_without_dates_keeps_previous_state(spark):
     drills.publish_state(wh, _prior(spark), RUN)
     before = Warehouse(spark, wh.root).current_paths()
     bad = cleaning.parse_snapshots(raw(spark)).withColumn("snapshot_date", F.lit(None).cast("date"))
-    with pytest.raises(Exception):
+    with pytest.raises(NoValidDateError):
         refresh.refresh_dimensions(bad, wh, RUN + dt.timedelta(seconds=1))
     assert Warehouse(spark, wh.root).current_paths() == before
 
