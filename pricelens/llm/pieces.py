@@ -23,9 +23,18 @@ from sentencepiece import SentencePieceProcessor
 # How much worse than the worst piece a character in bytes scores.
 BYTES_PENALTY = 10.0
 # Words whose pieces a task remembers before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 # Words with the spaces before them, and line ends.
 UNITS = re.compile(r" *[^ \n]+| +|\n")
+CUT = "\x01"
+
+
+def units(text: str) -> list[str]:
+    """The parts of ``text`` that ``UNITS`` matches; replacing and splitting finds them much
+    faster where no two spaces meet."""
+    if "  " in text or CUT in text:
+        return UNITS.findall(text)
+    return text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n{CUT}").split(CUT)
 
 
 @dataclass(frozen=True)
@@ -56,6 +65,7 @@ class Encoder(dict):
         for text, score, piece in pieces.ordinary:
             self.automaton.add_word(text, (len(text), score, piece))
         self.automaton.make_automaton()
+        self.sizes = {piece: len(text) for text, _, piece in pieces.ordinary}
         self.worst = min(score for _, score, _ in pieces.ordinary) - BYTES_PENALTY
         self.parted = not any(" " in p.lstrip(" ") or "\n" in p for p, _, _ in pieces.ordinary)
 
@@ -66,28 +76,24 @@ class Encoder(dict):
     def best(self, text: str) -> list[int]:
         """Ids of the pieces with the highest total score; of equal ones, those with the
         longest last piece."""
-        score, last = [0.0] * (len(text) + 1), [(1, -1)] * (len(text) + 1)
-        reached = 0  # positions up to here are settled
-
-        def in_bytes(until: int) -> None:
-            for at in range(reached + 1, until + 1):
-                score[at] = score[at - 1] + self.worst
-
+        score, last, worst = [0.0], [-1], self.worst
         for end, (size, own, piece) in self.automaton.iter(text):
-            if end + 1 > reached:
-                in_bytes(end + 1)
-                reached = end + 1
+            while len(score) < end + 2:  # until a piece fits, a character is in bytes
+                score.append(score[-1] + worst)
+                last.append(-1)
             total = score[end + 1 - size] + own
-            if total > score[end + 1]:
-                score[end + 1], last[end + 1] = total, (size, piece)
+            if total > score[-1]:
+                score[-1], last[-1] = total, piece
+        last += [-1] * (len(text) + 1 - len(last))
         ids, at = [], len(text)
         while at:
-            size, piece = last[at]
+            piece = last[at]
             if piece < 0:
                 ids += [self.pieces.bytes[b] for b in reversed(text[at - 1].encode("utf-8", "replace"))]
+                at -= 1
             else:
                 ids.append(piece)
-            at -= size
+                at -= self.sizes[piece]
         return ids[::-1]
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -98,8 +104,7 @@ class Encoder(dict):
             self.clear()
         if not self.parted:
             return np.array(self.best(f" {text}"), np.int32)
-        units = (m.group() for m in UNITS.finditer(f" {text}"))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, units)), np.int32)
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, units(f" {text}"))), np.int32)
 
 
 def encode(pieces: Pieces, text: Column) -> Column:
@@ -121,8 +126,19 @@ def decode(pieces: Pieces, ids: Column) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         content = {piece: text.encode() for text, _, piece in pieces.ordinary}
         content |= {piece: bytes([b]) for b, piece in enumerate(pieces.bytes)}
+        parts = [content.get(i, b"") for i in range(max(content) + 1)]
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        size = np.array([len(p) for p in parts])
+        begin = np.cumsum(size) - size
+
+        def text(row: np.ndarray) -> str:
+            row = np.asarray(row, np.int64)
+            row = row[(row >= 0) & (row < len(parts))]
+            until = np.cumsum(size[row])
+            at = np.repeat(begin[row] - until + size[row], size[row])
+            return data[at + np.arange(len(at))].tobytes()[1:].decode("utf-8", "replace")
+
         for rows in batches:
-            texts = (None if r is None else b"".join([content.get(i, b"") for i in r.tolist()]) for r in rows)
-            yield pd.Series([t if t is None else t[1:].decode("utf-8", "replace") for t in texts], dtype=object)
+            yield pd.Series([None if r is None else text(r) for r in rows], dtype=object)
 
     return run(ids)
