@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import checks, cleaning, dimensions, events, fact, lifecycle, market
+from pricelens.operators import bargains, checks, cleaning, dimensions, events, fact, lifecycle, market
 from pricelens.plans import drills, load, refresh
 from pricelens.sources import warehouse
 from pricelens.sources.warehouse import Warehouse, shared_folder, workspace
@@ -262,6 +262,16 @@ def event_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.event_coverage(snap(spark, source_dir))
 
 
+def event_price_vs_recent_low(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event prices against the lowest ordinary price of the same offer in the month before."""
+    return bargains.event_price_vs_recent_low(snap(spark, source_dir))
+
+
+def markdown_phase_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product age at which each category's discounts begin to rise faster."""
+    return bargains.markdown_phase_start(star(spark, source_dir))
+
+
 def lift_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category, mean discount in and out of sale events (unmatched)."""
     return events.lift_by_category(snap(spark, source_dir))
