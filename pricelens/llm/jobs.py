@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.bitsliced import top_inner_products
 from pricelens.llm.neighbours import nearest_vectors
 from pricelens.llm.packing import pack_documents
-from pricelens.llm.pieces import Pieces, decode, encode
+from pricelens.llm.pieces import Pieces, encode_documents
 from pricelens.llm.quality import fit_quality, quality
 from pricelens.llm.simhash import simhash_groups
 from pricelens.llm.site_style import main_text
@@ -102,9 +102,8 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     """Every document as SentencePiece ids, and whether decoding them gives back its text.
     ``tokenizers`` is the folder of the vocabulary files, by default TOKENIZER_DIR."""
     pieces = Pieces.load(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = _table(spark, folder, "documents").withColumn("ids", encode(pieces, F.col("text")))
-    same = decode(pieces, F.col("ids")) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+    encoded = encode_documents(_table(spark, folder, "documents"), pieces)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "round_trip")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,14 +16,17 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 # How much worse than the worst piece a character in bytes scores.
 BYTES_PENALTY = 10.0
 # Words whose pieces a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+# Documents that are encoded together.
+TOGETHER = 500
 # Words with the spaces before them, and line ends.
 UNITS = re.compile(r" *[^ \n]+| +|\n")
 CUT = "\x01"
@@ -119,26 +122,53 @@ def encode(pieces: Pieces, text: Column) -> Column:
     return run(text.cast("string"))
 
 
-def decode(pieces: Pieces, ids: Column) -> Column:
-    """The text of a column of piece ids. Ids of special pieces are skipped; null has no text."""
+class Decoder:
+    """Texts behind piece ids. Ids of special pieces have none."""
 
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def __init__(self, pieces: Pieces):
         content = {piece: text.encode() for text, _, piece in pieces.ordinary}
         content |= {piece: bytes([b]) for b, piece in enumerate(pieces.bytes)}
         parts = [content.get(i, b"") for i in range(max(content) + 1)]
-        data = np.frombuffer(b"".join(parts), np.uint8)
-        size = np.array([len(p) for p in parts])
-        begin = np.cumsum(size) - size
+        self.data = np.frombuffer(b"".join(parts), np.uint8)
+        self.size = np.array([len(p) for p in parts])
+        self.begin = np.cumsum(self.size) - self.size
+
+    def text(self, ids: np.ndarray) -> str:
+        ids = np.asarray(ids, np.int64)
+        ids = ids[(ids >= 0) & (ids < len(self.size))]
+        size = self.size[ids]
+        at = np.repeat(self.begin[ids] - np.cumsum(size) + size, size)
+        return self.data[at + np.arange(len(at))].tobytes()[1:].decode("utf-8", "replace")
 
-        def text(row: np.ndarray) -> str:
-            row = np.asarray(row, np.int64)
-            row = row[(row >= 0) & (row < len(parts))]
-            until = np.cumsum(size[row])
-            at = np.repeat(begin[row] - until + size[row], size[row])
-            return data[at + np.arange(len(at))].tobytes()[1:].decode("utf-8", "replace")
 
+def decode(pieces: Pieces, ids: Column) -> Column:
+    """The text of a column of piece ids; null has no text."""
+
+    @F.pandas_udf("string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = Decoder(pieces)
         for rows in batches:
-            yield pd.Series([None if r is None else text(r) for r in rows], dtype=object)
+            yield pd.Series([None if r is None else decoder.text(r) for r in rows], dtype=object)
 
     return run(ids)
+
+
+def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``(doc_id, ids, round_trip)``: the ids of every document, and whether decoding them
+    gives back its text (a null text counts as empty). One worker does both, a few
+    documents at a time, which keeps whole texts in little memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(pieces), Decoder(pieces)
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                texts = [t or "" for t in some.column(1).to_pylist()]
+                ids = [encoder.encode(t) for t in texts]
+                ends = pa.array(np.cumsum([0] + [len(i) for i in ids]), pa.int32())
+                same = pa.array([decoder.text(i) == t for i, t in zip(ids, texts)], pa.bool_())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([some.column(0), lists, same], names=["doc_id", "ids", "round_trip"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return texts.mapInArrow(run, "doc_id bigint, ids array<int>, round_trip boolean")

@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm.pieces import Encoder, Pieces, decode, encode
+from pricelens.llm.pieces import Encoder, Pieces, decode, encode, encode_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -44,3 +44,7 @@ def test_decoding_gives_back_the_text(spark):
     rows = table.select("doc_id", encode(pieces, F.col("text")).alias("p")).withColumn("back", decode(pieces, F.col("p"))).collect()
     assert [r.back for r in sorted(rows, key=lambda r: r.doc_id)] == [t or "" for t in texts]
     assert len(rows[0].p) < len(texts[0]) and table.limit(0).select(encode(pieces, F.col("text"))).count() == 0
+    whole = {r.doc_id: r for r in encode_documents(table, pieces).collect()}
+    assert {i: r.ids for i, r in whole.items()} == {r.doc_id: r.p for r in rows}
+    assert all(r.round_trip for r in whole.values())
+    assert encode_documents(table.limit(0), pieces).count() == 0
