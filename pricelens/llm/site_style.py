@@ -25,6 +25,8 @@ from pricelens.llm.url_templates import split_url
 # of the highest entropy that so many pages could have.
 LEAST_PAGES = 20
 LEAST_IMPORTANCE = 0.2
+# Tasks that the pages of one host are spread over.
+PARTS = 256
 
 SILENT = "script|style|title|noscript|template|svg|iframe|object|select|button|textarea|canvas|audio|video|math"
 TOKEN = re.compile(
@@ -193,6 +195,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     own = pages.select("page_id", "url", split_url(F.col("url"))[0].alias("host"), "html")
     layout = site_layout(own.select("host", "html"))
-    return own.join(layout, "host", "left").select("page_id", "url", "html", "layout").mapInArrow(
+    # One host may have a large share of all pages: they spread over many tasks, and the
+    # short list of its layout goes to each.
+    layout = layout.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    own = own.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
+    return own.join(layout, ["host", "part"], "left").select("page_id", "url", "html", "layout").mapInArrow(
         _texts, f"page_id {dict(own.dtypes)['page_id']}, url string, text string"
     )
