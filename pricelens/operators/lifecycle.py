@@ -255,7 +255,7 @@ def approx_median_time_to_markdown(markdown: DataFrame, accuracy: int = 10_000)
     reached = markdown.filter(F.col("months_to_markdown").isNotNull())
     return reached.agg(
         F.count(F.lit(1)).alias("reached_products"),
-        F.percentile_approx("months_to_markdown", 0.5, accuracy).cast("int").alias("median_months"),
+        F.percentile_approx("months_to_markdown", 0.5, accuracy).cast("double").alias("median_months"),
     )
 
 
