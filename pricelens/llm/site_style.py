@@ -128,7 +128,7 @@ class Page:
                 node = ">".join(path[:depth])
                 looks.setdefault(node, []).append(">".join(path[depth:]))
                 texts.setdefault(node, []).append(text)
-        digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) >> 1
+        digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) >> 1
         return {node: (digest(dict.fromkeys(looks[node])), digest(texts[node])) for node in looks}
 
     def text(self, layout: set[str]) -> str:

@@ -325,7 +325,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     )
     # The texts are shuffled once: both joins below read the same exchange.
     spans = marked.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "run")).alias("spans"))
-    content = lambda s: F.struct(
+    content = lambda s: F.struct(
         s["anchor"].alias("anchor"),
         s["start"].alias("start"),
         s["run"].alias("run"),

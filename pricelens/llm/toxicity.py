@@ -198,7 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             return ToxicityModel(language, {}, Logistic.fit(np.zeros((all_clean, 3)), np.zeros(all_clean)))
         share = all_toxic / (all_toxic + all_clean)
         t, c = F.col("toxic"), F.col("clean")
-        spread = lambda x, p: F.when(x > 0, x * F.log(x / (t + c) / p)).otherwise(0.0)
+        spread = lambda x, p: F.when(x > 0, x * F.log(x / (t + c) / p)).otherwise(0.0)
         counts = seen.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
             F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
         )

@@ -27,7 +27,7 @@ def plain(texts, length):
 
 def made_up_texts(seed):
     rng = random.Random(seed)
-    fresh = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
+    fresh = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
     passage, line = fresh(300), fresh(110)
     texts = [fresh(rng.choice([5, 99, 100, 101, 400])) for _ in range(20)]
     texts += [fresh(60) + passage + fresh(70) for _ in range(40)]
