@@ -4,14 +4,14 @@ Pages of one host share their layout. Their element trees are merged into one tr
 whose nodes count, over all pages of the host, the presentations (child elements)
 and contents (text) seen there. A node that looks and reads nearly the same on
 every page has a low entropy and belongs to the layout; its branch is removed from
-each page. What an element says about itself (navigation, adverts, comments, ...)
-removes it in any case.
+each page. Copies of a page count once: they say nothing about the layout. What an
+element says about itself (navigation, adverts, comments, ...) removes it in any case.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -66,6 +66,10 @@ ASIDE_WORDS = frozenset(
 HEADER_WORDS = frozenset("header masthead".split())
 
 
+def _digest(parts: Iterable[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) >> 1
+
+
 class Page:
     """The text blocks of a page, each with the path of elements that holds it."""
 
@@ -128,8 +132,11 @@ class Page:
                 node = ">".join(path[:depth])
                 looks.setdefault(node, []).append(">".join(path[depth:]))
                 texts.setdefault(node, []).append(text)
-        digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) >> 1
-        return {node: (digest(dict.fromkeys(looks[node])), digest(texts[node])) for node in looks}
+        return {node: (_digest(dict.fromkeys(looks[node])), _digest(texts[node])) for node in looks}
+
+    def content(self) -> int:
+        """A hash that copies of the page share: of all blocks and their places."""
+        return _digest(part for path, text in self.blocks for part in (">".join(path), text))
 
     def text(self, layout: set[str]) -> str:
         """The blocks outside the branches of ``layout``, a line each."""
@@ -144,14 +151,17 @@ class Page:
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (host, node, kind, value)
+            (host, content, node, kind, value)
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())
-            for node, values in Page(html or "").nodes().items()
+            for page in [Page(html or "")]
+            for content in [page.content()]
+            for node, values in page.nodes().items()
             for kind, value in enumerate(values)
         ]
-        kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "node", "kind", "value"])
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
+        columns = list(zip(*rows)) or [[]] * 5
+        names = ["host", "content", "node", "kind", "value"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +177,10 @@ def site_layout(pages: DataFrame) -> DataFrame:
     """``(host, layout)``: the element paths of each host that hold its layout.
 
     ``pages`` has ``host`` and ``html``. Importance is the larger of the entropies of
-    presentation and content, relative to that of pages that all differ.
+    presentation and content, relative to that of pages that all differ. Pages with the
+    same content count as one.
     """
-    values = pages.mapInArrow(_nodes, "host string, node string, kind int, value bigint")
+    values = pages.mapInArrow(_nodes, "host string, content bigint, node string, kind int, value bigint").distinct()
     counts = values.groupBy("host", "node", "kind", "value").count()
     sums = counts.groupBy("host", "node", "kind").agg(
         F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("weighted")

@@ -41,5 +41,15 @@ def test_layout_is_learned_from_the_pages_of_a_host(spark):
     }
 
 
+def test_copies_of_a_page_are_no_layout(spark):
+    body = "<html><body><div class='top'><p>Welcome</p></div><div class='story'><p>Story {}</p></div></body></html>"
+    stories = [0] * 900 + list(range(1, 41))
+    rows = [(i, f"http://h.net/{i}", body.format(n)) for i, n in enumerate(stories)]
+    rows += [(2000 + i, f"http://one.net/{i}", body.format(7)) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text(pages.repartition(4)).collect()}
+    assert got == {i: f"Story {n}" for i, n in enumerate(stories)} | {2000 + i: "Welcome\nStory 7" for i in range(30)}
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
