@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -40,8 +40,9 @@ NOISE = "!|+(<*#"
 # Marks that only surround words; others may be a letter's disguise, unless there are many.
 EDGES = ".,;:!?\"'()[]{}<>|*#%&-_/\\~^`=+"
 MANY = re.compile(r"[$@]{3,}$")
-# A word with a look-alike before a letter, or a letter three times in a row.
-DISGUISED = re.compile(rf"[{re.escape(SIGNS)}](?=.*[^\W\d_])|([^\W\d_])\1\1")
+# A look-alike sign, which disguises a word that has letters too, and a letter three times in a row.
+SIGN = re.compile(rf"[{re.escape(SIGNS)}]")
+DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 # Three or more single signs, parted by spaces or marks.
 SPACED = re.compile(r"(?<!\S)[^\s\w]?\w(?:[ .\-_*]{1,2}[\w@$!|+]){2,}(?!\w)")
 # Costs (log probabilities) of a letter that is written as another sign, or dropped or doubled.
@@ -111,33 +112,39 @@ def restore(word: str, model: np.ndarray) -> str:
 
 
 class Restorer(dict):
-    """Restored spelling of each word as it is written; "" for what holds no letter."""
+    """The words that each written word can mean; none for what holds no letter.
+
+    A sign may be a disguise (idi07) or meant as it is (mp3). The letters around it do not
+    tell which, so such a word has both readings.
+    """
 
     def __init__(self, model: np.ndarray):
         self.model = model
 
-    def __missing__(self, written: str) -> str:
+    def __missing__(self, written: str) -> tuple[str, ...]:
         word = MANY.sub("", written.strip(EDGES)).strip(EDGES)
-        if DISGUISED.search(word) or word.endswith(("$", "@")):
-            word = restore(word, self.model)
-        self[written] = word = word if any(map(str.isalpha, word)) else ""
-        return word
+        readings = [word]
+        if SIGN.search(word) and (any(map(str.isalpha, word)) or word.endswith(("$", "@"))):
+            readings.append(restore(word, self.model))
+        elif DRAWN_OUT.search(word):
+            readings = [restore(word, self.model)]
+        self[written] = found = tuple(r for r in readings if any(map(str.isalpha, r)))
+        return found
 
     def words(self, text: str | None) -> set[str]:
         """The distinct restored words of a text."""
         if len(self) > REMEMBERED:
             self.clear()
         text = (text or "").lower()
-        found = set(map(self.__getitem__, text.split()))
+        found = set(chain.from_iterable(map(self.__getitem__, text.split())))
         for spaced in SPACED.findall(text):
             found |= self._joined("".join(re.findall(r"[\w@$!|+]", spaced)))
-        found.discard("")
         return found
 
     def _joined(self, letters: str) -> set[str]:
         """The word that single signs spell, also without a first or last one that is a word of
         its own."""
-        return {self[letters], self[letters[1:]], self[letters[:-1]]}
+        return {*self[letters], *self[letters[1:]], *self[letters[:-1]]}
 
 
 @dataclass(frozen=True)

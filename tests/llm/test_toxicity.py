@@ -48,6 +48,15 @@ def test_disguised_words_are_restored(fitted):
     assert model.scores(["ta ri no 1d10t and m0r0n"])[0] > 0.7
 
 
+def test_signs_at_the_end_of_a_word(fitted):
+    _, _, model = fitted
+    restorer = Restorer(model.language)
+    spelled = {"idi07": "idiot", "idio7": "idiot", "worthl355": "worthless", "mp3": "mp3", "m0r0n": "moron"}  # made up for the test
+    assert {s: w for s, w in spelled.items() if w not in restorer.words(s)} == {}
+    assert restorer.words("2024 $5 07:45") == set()
+    assert model.scores(["ta ri no idi07 and worthl355"])[0] > 0.7
+
+
 def test_odd_texts(spark, fitted):
     docs, labels, model = fitted
     odd = [None, "", " \n", "\U0001f600 ￿", "1234 5678", "a " * 50_000, "x" * 100_000]
