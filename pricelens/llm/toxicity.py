@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,11 @@ SIGN = re.compile(rf"[{re.escape(SIGNS)}]")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 # Three or more single signs, parted by spaces or marks.
 SPACED = re.compile(r"(?<!\S)[^\s\w]?\w(?:[ .\-_*]{1,2}[\w@$!|+]){2,}(?!\w)")
+# A gap between words that are spaced out themselves.
+WIDE = re.compile(r" {2}")
+# Most letters of a word in a text without spaces, and how much less likely (log probability)
+# than the best path one may be whose words count.
+LONGEST, NEARLY = 40, 5.0
 # Costs (log probabilities) of a letter that is written as another sign, or dropped or doubled.
 DISGUISE, REPEAT = -1.0, -0.5
 
@@ -83,20 +89,30 @@ def language_model(docs: DataFrame) -> np.ndarray:
     return np.log((table + 2 * backed) / (table.sum(axis=2, keepdims=True) + 2)).astype(np.float32)
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: np.ndarray, parted: bool = False) -> str:
     """The likeliest letters behind a disguised spelling of one word, by Viterbi search.
 
     A sign stands for itself or for its look-alike letters; a letter written three times
-    or more stands for one or two. The states are the last two letters.
+    or more stands for one or two. The states are the last two letters. With ``parted``,
+    ``word`` may be several words written as one: the search may place word edges, which
+    the result does not show.
     """
-    paths = {(0, 0): (0.0, "")}
-    for sign, run in groupby(word):
-        n = len(list(run))
+    runs = [(sign, len(list(run))) for sign, run in groupby(word)]
+    if parted:  # two equal letters may belong to two words
+        runs = [r for sign, n in runs for r in ([(sign, 1)] * n if n < 3 else [(sign, n)])]
+    # Texts are linked lists of pieces, last one first.
+    paths = {(0, 0): (0.0, None)}
+    for i, (sign, n) in enumerate(runs):
         readings = [(letter, DISGUISE) for letter in LOOKALIKES.get(sign, "")] or [(sign, 0.0)]
         if sign in NOISE:
             readings.append(("", 2 * DISGUISE * n))
         sizes = [(n, 0.0)] if n < 3 else [(1, 0.0), (2, REPEAT)]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        if parted and i:
+            for (a, b), (score, text) in list(paths.items()):
+                total = score + float(model[a, b, 0])
+                if b and ((b, 0) not in paths or total > paths[b, 0][0]):
+                    paths[b, 0] = (total, text)
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in readings:
                 for size, more in sizes if letter else [(1, 0.0)]:
@@ -106,9 +122,49 @@ def restore(word: str, model: np.ndarray) -> str:
                         total += float(model[x, y, z])
                         x, y = y, z
                     if (x, y) not in after or total > after[x, y][0]:
-                        after[x, y] = (total, text + letter * size)
+                        after[x, y] = (total, (text, letter * size))
         paths = after
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    text = max(((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items()), key=itemgetter(0))[1]
+    pieces = []
+    while text:
+        text, piece = text
+        pieces.append(piece)
+    return "".join(reversed(pieces))
+
+
+def parted_words(letters: str, model: np.ndarray) -> set[str]:
+    """The words of a text written without spaces.
+
+    A Viterbi search places the word edges. Letters alone do not tell them for certain
+    (mor on), so every word counts that is on a path nearly as likely as the best one.
+    """
+    n = len(letters)
+    own = np.array([0, *map(code, letters), 0])  # an edge around the text
+    a, b, c = own[:-2], own[1:-1], own[2:]
+    inside = np.append(0, np.cumsum(model[a, b, c], dtype=float))  # of the letter after each one
+    first = model[a, 0, b].astype(float)  # a word begins with this letter
+    second, last = model[0, b, c].astype(float), model[a, b, 0].astype(float)
+    single = model[0, b, 0].astype(float)
+
+    # scores[k - 1, i]: the word of k letters from i on.
+    scores = np.full((min(n, LONGEST), n), -np.inf)
+    scores[0] = first + single
+    for k in range(2, len(scores) + 1):
+        i = np.arange(n - k + 1)
+        scores[k - 1, i] = first[i] + second[i] + inside[i + k - 1] - inside[i + 1] + last[i + k - 1]
+    before, after = np.zeros(n + 1), np.zeros(n + 1)
+    for j in range(1, n + 1):
+        k = np.arange(1, min(j, len(scores)) + 1)
+        before[j] = (before[j - k] + scores[k - 1, j - k]).max()
+    for i in range(n - 1, -1, -1):
+        k = np.arange(1, min(n - i, len(scores)) + 1)
+        after[i] = (scores[k - 1, i] + after[i + k]).max()
+    found = set()
+    for k in range(1, len(scores) + 1):
+        i = np.arange(n - k + 1)
+        near = before[i] + scores[k - 1, i] + after[i + k] >= after[0] - NEARLY
+        found.update(letters[at : at + k] for at in np.flatnonzero(near).tolist())
+    return found
 
 
 class Restorer(dict):
@@ -138,13 +194,16 @@ class Restorer(dict):
         text = (text or "").lower()
         found = set(chain.from_iterable(map(self.__getitem__, text.split())))
         for spaced in SPACED.findall(text):
-            found |= self._joined("".join(re.findall(r"[\w@$!|+]", spaced)))
+            parts = WIDE.split(spaced)
+            for part in [spaced, *parts] if len(parts) > 1 else parts:
+                found |= self._joined("".join(re.findall(r"[\w@$!|+]", part)))
         return found
 
     def _joined(self, letters: str) -> set[str]:
         """The word that single signs spell, also without a first or last one that is a word of
-        its own."""
-        return {*self[letters], *self[letters[1:]], *self[letters[:-1]]}
+        its own, and the words that they spell if there are several."""
+        found = {*self[letters], *self[letters[1:]], *self[letters[:-1]]}
+        return found | parted_words(restore(letters, self.model, parted=True), self.model) if found else found
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,18 @@ def test_signs_at_the_end_of_a_word(fitted):
     assert model.scores(["ta ri no idi07 and worthl355"])[0] > 0.7
 
 
+def test_several_words_spaced_out(spark):
+    # Made up for the test.
+    lines = ["you are late and an hour is long", "they said you are an idiot", "this moron is on the moon", "more on that later"]
+    restorer = Restorer(language_model(spark.createDataFrame([(line,) for line in lines * 50], "text string")))
+    spelled = {
+        "y o u a r e a n i d i o t": "idiot", "y o u  a r e  a n  i d i o t": "idiot", "so y.o.u.a.r.e.a.n.1.d.1.0.t": "idiot",
+        "t h i s m o r o n i s l a t e": "moron", "i d i o t": "idiot",
+    }
+    assert {s: w for s, w in spelled.items() if w not in restorer.words(s)} == {}
+    assert not {"idiot", "moron"} & restorer.words("y o u a r e o n t h e m o o n")
+
+
 def test_odd_texts(spark, fitted):
     docs, labels, model = fitted
     odd = [None, "", " \n", "\U0001f600 ￿", "1234 5678", "a " * 50_000, "x" * 100_000]
