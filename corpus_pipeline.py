@@ -44,11 +44,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that also start earlier. One that loses everything
     stays, with an empty text."""
-    kept = remove_repeats(docs, length=100, whole_characters=True)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = remove_repeats(docs, length=100, whole_characters=True, carried=others)
     text = F.decode("kept", "UTF-8")
-    rest = docs.drop("text", "n_chars")
-    joined = kept.select("doc_id", text.alias("text"), F.length(text).cast("bigint").alias("n_chars")).join(rest, "doc_id")
-    return joined.select(docs.columns)
+    return kept.withColumns({"text": text, "n_chars": F.length(text).cast("bigint")}).select(docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

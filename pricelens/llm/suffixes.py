@@ -16,12 +16,13 @@ earlier in the corpus. Only strings that can repeat are looked at:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelens.llm.storage import Scratch
 
@@ -294,29 +295,43 @@ def _strip(length: int, whole_characters: bool):
                     spans.append(0)
                 kept.append(text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                names=["doc_id", "kept", "n_removed", "n_spans"],
+                [batch.column("own"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                names=["own", "kept", "n_removed", "n_spans"],
             )
 
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
-    """``(doc_id, kept, n_removed, n_spans)``: the bytes of every document without those
-    covered by a string of ``length`` bytes that also starts earlier.
+def remove_repeats(
+    docs: DataFrame, length: int = 100, whole_characters: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
+    """``(doc_id, kept, n_removed, n_spans)`` and the columns ``carried``: the bytes of every
+    row without those covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier start;
-    strings are judged on the input and never cross documents. ``kept`` is binary, as
+    strings are judged on the input and never cross documents. Rows that share a ``doc_id``
+    are documents of their own, in an order that depends on their texts, so one of several
+    equal rows keeps its text; rows without a ``doc_id`` come last. ``kept`` is binary, as
     a removed string may begin inside a character; with ``whole_characters`` what is left of
-    such characters goes too. ``docs`` needs ``doc_id`` (unique,
-    not null) and ``text``; a null text is empty; further columns are ignored.
+    such characters goes too. ``docs`` needs ``doc_id`` and ``text``; a null text is empty;
+    further columns are ignored unless ``carried``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).filter("doc_id is not null")
+    scratch = Scratch(docs.sparkSession, "repeats")
+    rows = docs.select(
+        F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), *carried).alias("own"),
+        F.col("text").cast("binary").alias("text"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    # From here on, doc_id is the place of a row in the corpus. It is written out once, as
+    # a second computation could number the rows in another way.
+    ordered = rows.orderBy(F.col("own.doc_id").asc_nulls_last(), F.xxhash64("text"), "at")
+    placed = scratch.keep(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "own", "text"))
+    texts = placed.select("doc_id", "text")
     segments = texts.mapInArrow(_cut(length, crowded_anchors(texts, length)), SEGMENT)
     anchor = Window.partitionBy("anchor")
     previous = F.lag("content").over(anchor.orderBy("content", "doc_id", "start"))
     known = (F.col("content") == 0) | F.coalesce(F.col("content") == F.col("previous"), F.lit(False))
-    marked = Scratch(docs.sparkSession, "repeats").keep(
+    marked = scratch.keep(
         segments.withColumn("previous", previous)
         .withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
         .withColumn("known", known)
@@ -343,6 +358,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         marked.filter("anchor is null").select("doc_id", "start", "run").unionByName(compared)
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
     )
-    return texts.join(runs, "doc_id", "left").mapInArrow(
-        _strip(length, whole_characters), "doc_id bigint, kept binary, n_removed bigint, n_spans bigint"
-    )
+    owners = placed.select("doc_id", "own").join(runs, "doc_id", "left")
+    schema = StructType([placed.schema["own"], *StructType.fromDDL("kept binary, n_removed bigint, n_spans bigint")])
+    stripped = texts.join(owners, "doc_id").select("own", "text", "runs").mapInArrow(_strip(length, whole_characters), schema)
+    return stripped.select("own.doc_id", "kept", "n_removed", "n_spans", *[F.col("own")[c].alias(c) for c in carried])

@@ -60,5 +60,18 @@ def test_removal_matches_a_direct_computation(spark, monkeypatch, step, crowded)
     assert got == plain(texts, 100)
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    rng = random.Random(3)
+    one, two, three = ("".join(rng.choices("abcdefgh", k=300)) for _ in range(3))
+    rows = [(1, one, "a"), (1, one, "b"), (2, "short", "c"), (2, "short", "d"), (3, two, "e"), (3, three, "f")]
+    rows += [(None, one, "g"), (None, three[:150] + "new", "h"), (None, None, "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string").repartition(4)
+    got = sorted(((r.doc_id, bytes(r.kept).decode(), r.n_removed) for r in remove_repeats(docs).collect()), key=repr)
+    want = [(1, one, 0), (1, "", 300), (2, "short", 0), (2, "short", 0), (3, two, 0), (3, three, 0)]
+    assert got == sorted([*want, (None, "", 300), (None, "new", 150), (None, "", 0)], key=repr)
+    named = remove_repeats(docs, carried=["name"]).collect()
+    assert sorted((r.name, r.doc_id) for r in named if r.doc_id) == [(n, i) for i, _, n in rows if i]
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
