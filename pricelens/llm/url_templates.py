@@ -5,7 +5,8 @@ the rest: per host, paths grow into a tree of templates level by level. A segmen
 that few pages of its parent share is a variable part (a number, a title) and
 becomes a wildcard, and so does a frequent one whose labelled share of blocked
 pages does not differ from its parent's beyond chance, which merges similar
-branches. A template is rejected when its share of blocked pages, smoothed towards
+branches. One whose share differs keeps its own branch, however rare it is, so that
+its labels do not decide on unlabelled neighbours. A template is rejected when its share of blocked pages, smoothed towards
 that of its host, is high.
 """
 
@@ -42,9 +43,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """``levels`` of segments that templates tell apart; a segment is literal from
-    ``share`` of its parent's pages on, and keeps a branch of its own from ``deviation``
-    standard errors on. A template with a smoothed blocked share of ``reject`` or more is
+    """``levels`` of segments that templates tell apart; an unlabelled
+    segment is literal from ``share`` of its parent's pages on, a labelled one from
+    ``deviation`` standard errors between its blocked share and its parent's on. A template with a smoothed blocked share of ``reject`` or more is
     blocked; the host's share counts as ``prior`` further pages, and that of all
     labelled pages as ``prior`` pages of the host."""
 
@@ -81,12 +82,15 @@ def _templates(urls: DataFrame, settings: TemplateSettings, scratch: Scratch) ->
         expected = F.col("all_b") / F.col("all_m")
         # Half a page keeps the error of an all-blocked or all-allowed parent above zero.
         error = F.sqrt((expected * (1 - expected) + 0.5 / F.col("all_m")) / F.col("m"))
-        apart = F.abs(F.col("b") / F.col("m") - expected) >= error * settings.deviation
+        frequent = F.col("n") >= F.col("all_n") * settings.share
+        # Rare segments have few labels, so half a page is taken off what they differ by.
+        chance = F.when(frequent, 0.0).otherwise(0.5 / F.col("m"))
+        apart = F.abs(F.col("b") / F.col("m") - expected) - chance >= error * settings.deviation
         unlabelled = (F.col("m") == 0) & (F.col("all_m") > 0)
         literal = (
             counts.filter("n > 1")
             .join(parents, ["host", "template"])
-            .filter((F.col("n") >= F.col("all_n") * settings.share) & (unlabelled | apart))
+            .filter((frequent & unlabelled) | apart)
             .select("host", "template", "_part", F.lit(True).alias("_literal"))
         )
         step = F.when(F.col("_part").isNull(), "").otherwise(

@@ -42,5 +42,13 @@ def test_a_template_learns_from_its_labelled_pages(spark):
     assert rows[-1].verdict == "allow"
 
 
+def test_a_rare_blocked_section_does_not_decide_on_its_neighbours(spark):
+    urls = [f"http://big.com/de/{i}" for i in range(60)] + [f"http://big.com/fr/{i}" for i in range(5000)]
+    urls += [f"http://big.com/s{i % 20}/{i}" for i in range(400)]
+    rows = judged(spark, urls, URL_RULES)
+    assert {(r.template, r.verdict) for r in rows[:60]} == {("/de/*", "block")}
+    assert {(r.template, r.verdict) for r in rows[5060:]} == {("/*/*", "allow")}
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
