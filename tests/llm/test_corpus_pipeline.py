@@ -26,3 +26,10 @@ def test_stages_on_documents(spark, small_dir):
     packed = corpus_pipeline.STAGES[-1][1](spark, before, small_dir)
     assert packed.select("doc_id").distinct().count() == before.count()
     spark.catalog.clearCache()
+
+
+def test_repeated_rows_are_not_multiplied(spark, small_dir):
+    text = "".join(map(str, range(100)))
+    docs = spark.createDataFrame([(1, text, "en", 190), (1, text, "en", 190), (None, "short", "de", 5)], "doc_id long, text string, lang string, n_chars long")
+    rows = corpus_pipeline.documents_without_repeats(spark, docs, small_dir).collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([(1, text, "en", 190), (1, "", "en", 0), (None, "short", "de", 5)], key=repr)
