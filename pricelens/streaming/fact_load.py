@@ -93,11 +93,28 @@ def process_batch(
     log: BatchLog, snap: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY
 ) -> None:
     """Load one micro-batch of cleaned snapshots (see the module documentation)."""
-    snap = snap.persist()
+    held: list[DataFrame] = []
+    try:
+        _load_batch(log, snap, batch_id, compact_every, held)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def _load_batch(
+    log: BatchLog, snap: DataFrame, batch_id: int, compact_every: int, held: list[DataFrame]
+) -> None:
+    """Load the batch; tables persisted on the way are added to ``held``."""
+
+    def hold(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return held[-1]
+
+    snap = hold(snap)
     previous = {name: log.latest(name, before=batch_id) for name in DIMENSION_NAMES}
     previous = {k: (v.drop(BATCH) if v is not None else None) for k, v in previous.items()}
     dims = build_dimensions(snap, previous, _now(), require_dates=False)
-    dims = {k: v.persist() for k, v in dims.items()}
+    dims = {k: hold(v) for k, v in dims.items()}
 
     # Products whose first sighting moved earlier. A product new in this batch
     # has no staged history, so only products seen before can need re-ageing.
@@ -111,9 +128,11 @@ def process_batch(
         )
     else:
         moved = products.limit(0)
-    moved = moved.select(
-        "product_key", "product_category", "model_name", _product_bucket().alias(PRODUCT_BUCKET)
-    ).persist()
+    moved = hold(
+        moved.select(
+            "product_key", "product_category", "model_name", _product_bucket().alias(PRODUCT_BUCKET)
+        )
+    )
     # The moved products (a subset of the product dimension) name the staged
     # buckets to read; everything else of the history is pruned.
     moved_buckets = sorted({r[0] for r in moved.select(PRODUCT_BUCKET).distinct().collect()})
@@ -148,8 +167,6 @@ def process_batch(
         reaged = this_reaged if earlier_reaged is None else earlier_reaged.unionByName(this_reaged)
         tables[COMPACTED] = _current(compacted, since, parts, reaged)
     log.commit(batch_id, tables)
-    for df in (snap, moved, *dims.values()):
-        df.unpersist()
 
 
 def start_fact_load(

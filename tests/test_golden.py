@@ -15,7 +15,9 @@ RUN = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 @pytest.fixture(scope="module")
 def snap(spark):
-    return cleaning.parse_snapshots(raw_rows(spark, GOLDEN)).cache()
+    rows = cleaning.parse_snapshots(raw_rows(spark, GOLDEN)).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")

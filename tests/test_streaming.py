@@ -177,3 +177,11 @@ def test_tables_stored_as_folders_are_streamed_whole(spark, arrivals):
     assert jobs.stream_fact_load(spark, folder).count() == fact.loadable(snap).count()
     labels = {r.member_name for r in jobs.stream_label_members(spark, folder).collect() if r.dimension == "platform"}
     assert labels == {r[0] for r in snap.select("platform").distinct().collect()} - {None}
+
+
+def test_tables_stored_as_single_files_are_streamed(spark):
+    folder = data_dir("sf0.001")
+    snap = jobs.snap(spark, folder)
+    assert _bag(jobs.stream_controlled_event_lift(spark, folder)) == _bag(events.controlled_event_lift(snap))
+    assert jobs.stream_fact_load(spark, folder).count() == fact.loadable(snap).count()
+    assert jobs.stream_daily_discount_rollup(spark, folder).count() == jobs.product_lifecycle(spark, folder).count()
