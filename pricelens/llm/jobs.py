@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.bitsliced import top_inner_products
+from pricelens.llm.minhash import minhash_groups
 from pricelens.llm.neighbours import nearest_vectors
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.pieces import Pieces, encode_documents
 from pricelens.llm.quality import fit_quality, quality
+from pricelens.llm.resampling import resample
 from pricelens.llm.simhash import simhash_groups
 from pricelens.llm.site_style import main_text
+from pricelens.llm.spelling import spelling_variants
 from pricelens.llm.suffixes import remove_repeats
 from pricelens.llm.toxicity import fit_toxicity, toxicity
 from pricelens.llm.url_templates import Rule, judge_urls
@@ -110,3 +113,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, by greedy search of a neighbour graph."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents drawn towards the words of the benchmark texts, ranked; the
+    others without a rank."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1, percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their 3-word shingles, and the one to keep of each."""
+    return minhash_groups(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with its more common spelling one edit away."""
+    return spelling_variants(_table(spark, folder, "documents"), least_letters=6, least_count=5, times=5)
