@@ -17,13 +17,14 @@ from pricelens.operators.duckdb_sql import SNAP_SELECT_SQL
 from pricelens.schema import LABEL_COLUMNS, NO_EVENT, RAW_COLUMNS
 
 
-def clean_labels(raw: DataFrame) -> DataFrame:
+def clean_labels(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Trim the six label columns (U+0020 only) and turn blank labels into NULL.
 
     Other columns pass through as text; names and row count are unchanged.
+    ``carry`` names further columns of ``raw`` to keep.
     """
     return raw.select(
-        *[clean_label(c).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in RAW_COLUMNS]
+        *[clean_label(c).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in RAW_COLUMNS], *carry
     )
 
 
@@ -70,6 +71,7 @@ def parse_snapshots(
     raw: DataFrame,
     no_event: str = NO_EVENT,
     date_formats: tuple[str, ...] = ("yyyy-MM-dd",),
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Type raw snapshots into snake_case columns, one row per input row.
 
@@ -79,9 +81,10 @@ def parse_snapshots(
     not parse or do not fit their type become NULL. The discount keeps four
     places so that both the fact (two places) and the lifecycle rollup (four)
     can be derived from it. A source that already stores dates or numbers
-    typed is read by type instead of as text.
+    typed is read by type instead of as text. ``carry`` names further columns of
+    ``raw`` to keep after the others.
     """
-    labelled = default_sale_event(clean_labels(raw), no_event)
+    labelled = default_sale_event(clean_labels(raw, carry), no_event)
     return labelled.select(
         _date(labelled, "Date", date_formats).alias("snapshot_date"),
         F.col("Product_Category").alias("product_category"),
@@ -97,6 +100,7 @@ def parse_snapshots(
         _measure(labelled, "Discount_Pct", 12, 4).alias("discount_pct"),
         _measure(labelled, "Rating", 4, 2).alias("rating"),
         _count(labelled, "Reviews_Count").alias("reviews_count"),
+        *carry,
     )
 
 

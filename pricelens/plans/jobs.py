@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import bargains, checks, cleaning, dimensions, events, fact, lifecycle, market
-from pricelens.plans import drills, load, refresh
+from pricelens.operators import bargains, checks, cleaning, dimensions, events, fact, forecast, lifecycle, market, price_sketches
+from pricelens.plans import analysis, drills, load, merge_members, price_history as history, quarantine, refresh
+from pricelens.schema import DIMENSION_NAMES
 from pricelens.sources import warehouse
 from pricelens.sources.warehouse import Warehouse, shared_folder, workspace
-from pricelens.streaming import fact_load, members, rollups
+from pricelens.streaming import dimension_refresh, fact_load, members, rollups, unique_rows
 from pricelens.streaming import source as source_stream
 from pricelens.sources import snapshots as source
 from pricelens.sources.snapshots import read_table
@@ -468,10 +469,10 @@ def fact_reload_restart_after_failure(spark: SparkSession, source_dir: str) -> D
 # file per micro-batch, until every available file is processed.
 
 
-def _stream_run(spark: SparkSession, source_dir: str, name: str, pattern: str, start):
+def _stream_run(spark: SparkSession, source_dir: str, name: str, pattern: str, start, read=source_stream.snapshot_stream, **options):
     root = workspace(spark, name)
-    stream = source_stream.snapshot_stream(spark, source_dir, pattern, files_per_batch=1)
-    query = start(stream, f"{root}/tables", f"{root}/checkpoint", available_now=True)
+    stream = read(spark, source_dir, pattern, files_per_batch=1)
+    query = start(stream, f"{root}/tables", f"{root}/checkpoint", available_now=True, **options)
     source_stream.run_available(query)
     return f"{root}/tables"
 
@@ -515,3 +516,82 @@ def stage_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the typed snapshots by month and return them as stored."""
     wh = Warehouse(spark, workspace(spark, "stage_snapshots"))
     return load.stage_snapshots(raw(spark, source_dir), wh, run_timestamp())
+
+
+def stream_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All members of the six dimensions kept by the streaming job over the published state."""
+    tables = _stream_run(
+        spark, source_dir, "stream_dimension_refresh", "price_observations.parquet",
+        dimension_refresh.start_dimension_refresh, published=_prior_dimensions(spark, source_dir),
+    )
+    return dimension_refresh.dimension_members(dimension_refresh.read_dimensions(spark, tables))
+
+
+def stream_unique_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each captured row of both batches once, as kept by the streaming job."""
+    tables = _stream_run(
+        spark, source_dir, "stream_unique_snapshots", "price_observations*.parquet",
+        unique_rows.start_unique_rows, read=source_stream.raw_stream,
+    )
+    return unique_rows.read_unique_rows(spark, tables)
+
+
+# Runs over the stored warehouse and its by-products
+
+
+def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact and set aside, with all reasons, every raw row that it cannot hold."""
+    wh = Warehouse(spark, workspace(spark, "load_with_quarantine"))
+    return quarantine.load_with_quarantine(
+        raw(spark, source_dir), wh, run_timestamp(), existing=_prior_dimensions(spark, source_dir)
+    )
+
+
+def merge_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh and load, then merge members that differ only in case or both mean no event."""
+    ts = run_timestamp()
+    wh, _ = _refreshed(spark, source_dir, "merge_duplicate_members", ts)
+    load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    return merge_members.merge_duplicate_members(wh, ts + dt.timedelta(seconds=1))
+
+
+def remove_superseded_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse twice, delete the replaced copies; rows that readers see and rows in storage."""
+    wh = _late_batch_warehouse(spark, source_dir, "remove_superseded_versions")
+    wh.remove_superseded()
+    names = (*DIMENSION_NAMES, load.FACT_TABLE)
+    seen = checks.table_row_counts(wh.tables(names))
+    stored = checks.table_row_counts({n: wh.stored(n) for n in names}).withColumnRenamed("row_count", "stored_row_count")
+    return seen.join(stored, "table_name")
+
+
+def analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the typed snapshots and all eight analyses of them in one run; rows of each table."""
+    return analysis.analysis_run(raw(spark, source_dir), Warehouse(spark, workspace(spark, "analysis_run")), run_timestamp())
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of validity of every offer's prices, stored from the first batch and updated with the late one."""
+    wh, ts = Warehouse(spark, workspace(spark, "price_history")), run_timestamp()
+    history.update_price_history(snap(spark, source_dir), wh, ts)
+    return history.update_price_history(snap(spark, source_dir, "price_observations_late"), wh, ts + dt.timedelta(seconds=1))
+
+
+def trailing_year_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model count and price spread over the past year, from monthly summaries that take in the late batch."""
+    wh, ts = Warehouse(spark, workspace(spark, "trailing_year_prices")), run_timestamp()
+    for table in ("price_observations", "price_observations_late"):
+        summaries, stored = price_sketches.monthly_summary(snap(spark, source_dir, table)), wh.table("monthly_prices")
+        if stored is not None:
+            summaries = price_sketches.merged_summaries(stored.unionByName(summaries))
+        wh.publish({"monthly_prices": summaries}, warehouse.version_of(ts), ts)
+    return price_sketches.trailing_year_prices(wh.table("monthly_prices"))
+
+
+def discount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discounts of the months after the first batch: forecast from it, and as the late batch shows them."""
+    known, folder = snap(spark, source_dir), workspace(spark, "discount_forecast")
+    forecast.fit_discount_model(known).save(folder)
+    _, last = dimensions.date_bounds(known)
+    model = forecast.DiscountModel.load(spark, folder)
+    return forecast.discount_forecast(model, snap(spark, source_dir, "price_observations_late"), last)

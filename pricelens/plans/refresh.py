@@ -37,13 +37,15 @@ def build_dimensions(
     existing: dict[str, DataFrame | None],
     run_ts: dt.datetime,
     require_dates: bool = True,
+    seen_before: tuple[dt.date, dt.date] | None = None,
 ) -> dict[str, DataFrame]:
     """The six refreshed dimensions (not yet stored).
 
     Raises :class:`~pricelens.operators.dimensions.NoValidDateError` before
     anything is written when no snapshot has a valid date, unless
     ``require_dates`` is false, in which case the calendar stays as it was
-    (a micro-batch may hold no valid date).
+    (a micro-batch may hold no valid date). ``seen_before`` gives the first and last
+    date of earlier snapshots, so that the calendar has no gap between them and these.
     """
     spark = snap.sparkSession
     shared_folder(spark)
@@ -51,6 +53,8 @@ def build_dimensions(
     lo, hi = summary.agg(F.min("first_seen_date"), F.max("last_seen_date")).first()
     if lo is None and require_dates:
         raise dimensions.NoValidDateError("no valid snapshot date: refresh stopped before writing")
+    if seen_before is not None:
+        lo, hi = min(lo or seen_before[0], seen_before[0]), max(hi or seen_before[1], seen_before[1])
     seen = (
         summary.filter(
             F.col("product_category").isNotNull()

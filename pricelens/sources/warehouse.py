@@ -5,8 +5,8 @@ Layout under the warehouse root::
     <root>/<table>/<version>-<attempt>/   Parquet files of one write attempt
     <root>/_commits/                      one small JSON record per commit
 
-Every write goes to a fresh attempt folder, so nothing is overwritten or
-deleted. A commit record names the folders that become current, possibly
+Every write goes to a fresh attempt folder, so nothing is overwritten, and nothing
+is deleted unless :meth:`Warehouse.remove_superseded` is called. A commit record names the folders that become current, possibly
 several tables at once, and is appended only after all of them are written;
 readers take, for each table, the folder of the newest commit that lists it.
 A run that stops before its commit record is therefore invisible, and a
@@ -82,6 +82,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list | None = None
+        self._made: set[str] = set()
 
     @property
     def _commit_path(self) -> str:
@@ -135,7 +136,28 @@ class Warehouse:
 
     def new_path(self, name: str, version: str) -> str:
         """A fresh folder for one write attempt of ``name`` at ``version``."""
-        return f"{self.root}/{name}/{version}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{version}-{uuid.uuid4().hex[:12]}"
+        self._made.add(path)
+        return path
+
+    def remove_superseded(self) -> list[str]:
+        """Delete the folders that this object has written and that readers no longer see: replaced
+        versions, and what stopped runs left behind. Returns them.
+
+        Folders of other writers stay. The current tables are never touched, so stopping midway
+        only leaves something to delete; a query that still reads a replaced version fails.
+        """
+        self.reload()
+        superseded = sorted(self._made - set(self.current_paths().values()))
+        for path in superseded:
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            self._made.discard(path)
+        return superseded
+
+    def stored(self, name: str) -> DataFrame:
+        """All data in storage for a table, whether readers see it or not."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{name}")
 
     def write(self, df: DataFrame, name: str, version: str, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` to a fresh attempt folder (not yet visible) and return it."""

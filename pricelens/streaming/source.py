@@ -9,22 +9,32 @@ from pricelens.operators.cleaning import parse_snapshots
 from pricelens.schema import RAW_SCHEMA
 
 
-def snapshot_stream(
+def raw_stream(
     spark: SparkSession,
     folder: str,
     pattern: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Cleaned, typed snapshots of the Parquet tables in ``folder`` whose names match
-    ``pattern``, read as a stream with the declared raw schema. A table is a single
-    file or a folder of part files. Files are picked up as they appear, in any order."""
+    """Raw snapshots of the Parquet tables in ``folder`` whose names match ``pattern``,
+    read as a stream with the declared raw schema. A table is a single file or a folder
+    of part files. Files are picked up as they appear, in any order."""
     if not set(pattern) & set("*?[{"):
         # Spark takes a streamed path without a wildcard for a folder; with one it finds files too.
         pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_snapshots(reader.parquet(f"{folder.rstrip('/')}/{pattern}"))
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+
+
+def snapshot_stream(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Cleaned, typed snapshots of :func:`raw_stream`."""
+    return parse_snapshots(raw_stream(spark, folder, pattern, files_per_batch))
 
 
 def run_available(query: StreamingQuery) -> None:

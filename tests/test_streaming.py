@@ -14,8 +14,8 @@ import pytest
 from pricelens.operators import cleaning, events, fact, lifecycle
 from pricelens.plans import jobs, refresh
 from pricelens.sources import snapshots
-from pricelens.streaming import fact_load, members, rollups
-from pricelens.streaming.source import run_available, snapshot_stream
+from pricelens.streaming import dimension_refresh, fact_load, members, rollups, unique_rows
+from pricelens.streaming.source import raw_stream, run_available, snapshot_stream
 from tests.conftest import data_dir
 
 
@@ -40,7 +40,7 @@ def arrivals():
     return table, parts
 
 
-def _run(spark, start, parts, restart_after=2):
+def _run(spark, start, parts, restart_after=2, read=snapshot_stream):
     """Feed the first files, stop, add the rest and restart from the checkpoint."""
     src = tempfile.mkdtemp(prefix="arrivals-")
     root = tempfile.mkdtemp(prefix="stream-")
@@ -50,7 +50,7 @@ def _run(spark, start, parts, restart_after=2):
             for i, part in enumerate(parts[restart_after:], start=restart_after):
                 path = os.path.join(src, f"part-{i:02d}.parquet")
                 pq.write_table(part, path)
-        stream = snapshot_stream(spark, src, "part-*.parquet", files_per_batch=1)
+        stream = read(spark, src, "part-*.parquet", files_per_batch=1)
         run_available(start(stream, f"{root}/tables", f"{root}/checkpoint", available_now=True))
     return f"{root}/tables"
 
@@ -185,3 +185,41 @@ def test_tables_stored_as_single_files_are_streamed(spark):
     assert _bag(jobs.stream_controlled_event_lift(spark, folder)) == _bag(events.controlled_event_lift(snap))
     assert jobs.stream_fact_load(spark, folder).count() == fact.loadable(snap).count()
     assert jobs.stream_daily_discount_rollup(spark, folder).count() == jobs.product_lifecycle(spark, folder).count()
+
+
+def test_dimension_stream_equals_one_refresh(spark, arrivals):
+    table, parts = arrivals
+    prior = jobs._prior_dimensions(spark, data_dir("sf0.001"))
+    # The first and last years come first, so that the calendar has a gap to close.
+    order = [parts[0], parts[2], parts[1]]
+    tables = _run(spark, lambda *a, **k: dimension_refresh.start_dimension_refresh(*a, **k, published=prior), order)
+    streamed = dimension_refresh.read_dimensions(spark, tables)
+    batch = refresh.build_dimensions(_batch_snap(spark, table), prior, dt.datetime(2025, 1, 1))
+    got, want = (dimension_refresh.dimension_members(d) for d in (streamed, batch))
+    assert _bag(got.drop("member_key")) == _bag(want.drop("member_key"))
+    for name, published in prior.items():
+        key = published.columns[0]
+        keys = [r[0] for r in streamed[name].select(key).collect()]
+        assert len(keys) == len(set(keys))
+        named = published.columns[1:3] if name == "dim_product" else published.columns[1:2]
+        kept = published.select(key, *named).join(streamed[name], [key, *named], "left_semi").count()
+        assert kept == published.count(), name
+
+
+def test_calendar_closes_gaps_between_batches(spark):
+    from pricelens.streaming.batch_log import BatchLog
+    from tests.helpers import obs, raw_rows
+
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-gap-"))
+    # Made-up captures two years apart, then one without a date.
+    for i, day in enumerate(["2024-12-30", "2022-12-30", None]):
+        row = obs(day, "Phone", f"P{i}", "Shopwell", "New", None, "In Stock", 1, 1, 1)
+        dimension_refresh.refresh_batch(log, cleaning.parse_snapshots(raw_rows(spark, [row])), i, {}, dt.datetime(2025, 1, 1))
+    assert dimension_refresh.read_dimensions(spark, log.warehouse.root)["dim_date"].count() == 2 + 365 + 366
+
+
+def test_repeated_deliveries_are_kept_once(spark, arrivals):
+    table, parts = arrivals
+    tables = _run(spark, unique_rows.start_unique_rows, [parts[0], parts[1], parts[0], parts[2], parts[1]], read=raw_stream)
+    kept = unique_rows.read_unique_rows(spark, tables)
+    assert _bag(kept) == Counter(set(map(tuple, zip(*(c.to_pylist() for c in table.columns)))))
