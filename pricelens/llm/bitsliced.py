@@ -23,14 +23,24 @@ BLOCK_ROWS = 4096
 BLOCK_QUERIES = 4096
 # Queries whose scores are added up together.
 TOGETHER = 32
-# Quantised components are held to this size, so that scores fit 64 bits.
-LARGEST = 1 << 26
+# Quantised components stay below this size, so that differences of two fit 64 bits.
+LARGEST = 1 << 61
 
 ONES = np.uint64(2**64 - 1)
 
 
 def quantise(vectors: np.ndarray, scale: int) -> np.ndarray:
-    return np.clip(np.floor(vectors * scale), -LARGEST, LARGEST).astype(np.int64)
+    whole = np.floor(vectors * scale)
+    if np.abs(whole).max(initial=0) >= LARGEST:
+        raise OverflowError(f"a component times {scale} reaches 2**61")
+    return whole.astype(np.int64)
+
+
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products row by row, if they all fit 64 bits."""
+    if np.abs((a.astype(float) * b).sum(axis=1)).max(initial=0) >= 2.0**63:
+        raise OverflowError("an inner product does not fit 64 bits")
+    return (a * b).sum(axis=1)  # parts of a sum may wrap around, and do so back again
 
 
 def _digits(values: np.ndarray) -> int:
@@ -43,7 +53,9 @@ def add_slices(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     the complement of its attribute."""
     width = slices.shape[1]
     size = np.abs(weights)
-    digits = _digits(size.sum(axis=1) * ((1 << width) - 1)) + 1
+    # Sums of large sizes are taken as floats, and a little more for their rounding.
+    most = int(size.sum(axis=1, dtype=float).max(initial=0) * (1 + 2**-40)) + 1
+    digits = (most * ((1 << width) - 1)).bit_length()
     total = np.zeros((len(weights), digits, slices.shape[2]), np.uint64)
     carry = np.zeros_like(total)
     for j, attribute in enumerate(slices):
@@ -108,7 +120,7 @@ def _search(k: int, scale: int):
                 q, r = np.nonzero(np.unpackbits(top.view(np.uint8), axis=1, bitorder="little"))
                 found["query_id"].append(own[q])
                 found["vec_id"].append(ids[r])
-                found["score"].append((weights[q] * values[r]).sum(axis=1))
+                found["score"].append(inner_products(weights[q], values[r]))
         return pa.table({n: np.concatenate([np.zeros(0, np.int64), *c]) for n, c in found.items()})
 
     return run
@@ -124,7 +136,8 @@ def top_inner_products(
     ``floor(scale * x)``. A query never finds the row with its own id. Vectors that are
     null or hold null or non-finite components take no part, and missing trailing
     components count as zero. Fewer than ``k`` candidates are all returned; an empty
-    side gives no rows. Quantised components beyond 2**26 are held to that size.
+    side gives no rows. Quantised components from 2**61 on, and scores of the ``k`` best that
+    do not fit 64 bits, raise an error.
     """
     def clean(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("vec_id").cast("bigint"), F.col(column).alias("vector")).filter(usable("vector"))

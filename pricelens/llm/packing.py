@@ -51,7 +51,8 @@ class WordIds(dict):
         self.next = 1
 
     def __missing__(self, word: str) -> int:
-        if word[-1:] in MARKS and word[:-1].isalpha():
+        # Lower case may add a mark to a letter (\u0130), which then belongs with the next one.
+        if word[-1:] in MARKS and word[:-1].isalpha() and word[:-1].lower().isalpha():
             parts = self[word[:-1]], self[word[-1]]
             self[word] = code = self.next
             self.marked.append((code, *parts))

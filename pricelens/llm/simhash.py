@@ -252,12 +252,13 @@ def simhash_groups(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFram
     ``doc_id`` that the document reaches over links of at most ``radius`` differing
     bits, itself included. ``docs`` needs ``doc_id`` (unique) and ``text``; further
     columns are ignored. Empty and null texts share fingerprint 0 and are linked like
-    any other. An empty table gives no rows.
+    any other. An empty table gives no rows. A row without an id takes the component of equal
+    fingerprints, null if there is none.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     prints = scratch.keep(fingerprints(docs, words))
     classes = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    parts = connected_components(near_links(classes, radius), scratch)
+    parts = connected_components(near_links(classes.dropna(), radius), scratch)
     named = classes.join(parts, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )

@@ -11,7 +11,9 @@ element says about itself (navigation, adverts, comments, ...) removes it in any
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -21,14 +23,13 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.url_templates import split_url
 
-# A node needs this many pages before its entropy counts, and is layout below this share
-# of the highest entropy that so many pages could have.
-LEAST_PAGES = 20
+# A node is layout below this share of the highest entropy that its pages could have. One
+# further page that differs is assumed, so that a few equal pages do not make a layout.
 LEAST_IMPORTANCE = 0.2
 # Tasks that the pages of one host are spread over.
 PARTS = 256
 
-SILENT = "script|style|title|noscript|template|svg|iframe|object|select|button|textarea|canvas|audio|video|math"
+SILENT = "script|style|title|noscript|template|svg|iframe|object|select|button|textarea|canvas|audio|video"
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     | <({SILENT})\b.*?(?:</\1\s*>|\Z)
@@ -62,21 +63,60 @@ ASIDE_WORDS = frozenset(
     " notice notification popup modal alert comment comments disqus replies respond related recommended share sharing"
     " social newsletter subscribe subscription login signup search pagination pager toolbar widget".split()
 )
+# Words that say where or what a part is; beside one of the above they leave no doubt.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container content desktop footer global group header icons inline inner item"
+    " items left link links list local main mobile outer page panel post primary right row secondary section site slot sticky"
+    " top unit wrap wrapper".split()
+)
 # Headers belong to the page, unless they head an article.
 HEADER_WORDS = frozenset("header masthead".split())
 
 
-def _digest(parts: Iterable[str]) -> int:
-    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) >> 1
+def _digest(*parts: int | str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(map(str, parts)).encode("utf-8", "replace")) >> 1
+
+
+def is_aside(tokens: list[str]) -> bool:
+    """Whether a class, id or role says that an element is no part of an article.
+
+    All words of a name must agree: ``site-footer`` and ``ad_slot`` do, ``share-price`` and
+    ``ad-hoc`` do not.
+    """
+    for token in tokens:
+        words = set(re.findall(r"[a-z]+", token))
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS:
+            return True
+    return False
+
+
+@dataclass(slots=True)
+class Element:
+    """An open element: its path as a hash, what it is, and what its text looks and reads like so far."""
+
+    tag: str
+    path: int
+    aside: bool = False
+    article: bool = False
+    layout: bool = False
+    looks: dict[int, None] = field(default_factory=dict)
+    text: int = 0
 
 
 class Page:
-    """The text blocks of a page, each with the path of elements that holds it."""
+    """The text blocks of a page outside the elements of ``layout``, and its element tree.
+
+    Every element is summed up when it ends and then counts as one part of its parent, so the work
+    grows with the page, however deep its elements lie.
+    """
 
-    def __init__(self, html: str):
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.in_article = False
-        self._open: list[tuple[str, str, bool, bool]] = []  # tag, label, aside, within an article
+    def __init__(self, html: str, layout: frozenset[int] = frozenset()):
+        self.layout = layout
+        # Element path -> hashes of its presentation and of its text.
+        self.nodes: dict[int, tuple[int, int]] = {}
+        self._blocks: list[tuple[bool, str]] = []  # within an article, text
+        self._open = [Element("", 0)]
+        self._tags: Counter[str] = Counter()
         self._text: list[str] = []
         at = 0
         for m in TOKEN.finditer(html):
@@ -90,75 +130,77 @@ class Page:
                 self._text.append(" ")
         self._text.append(unescape(html[at:]))
         self._flush()
-        if self.in_article:
-            self.blocks = [b for b in self.blocks if "article" in b[0] or "main" in b[0]]
+        self._close(1)
+        root = self._open[0]
+        self.content = _digest(*root.looks, root.text)
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
-        if text and not (self._open and self._open[-1][2]):
-            self.blocks.append((tuple(part for e in self._open for part in (e[0], e[1]) if part), text))
+        inner = self._open[-1]
+        if text and not inner.aside:
+            inner.looks[0] = None
+            inner.text = _digest(inner.text, text)
+            if not inner.layout:
+                self._blocks.append((inner.article, text))
+
+    def _close(self, depth: int) -> None:
+        """End the elements from ``depth`` on."""
+        while len(self._open) > depth:
+            e = self._open.pop()
+            self._tags[e.tag] -= 1
+            if e.text:
+                # Elements of one path are one node.
+                look, text = self.nodes.get(e.path, (0, 0))
+                shape = _digest(*e.looks)
+                self.nodes[e.path] = (look if look == shape else _digest(look, shape) if look else shape, _digest(text, e.text))
+                parent = self._open[-1]
+                parent.looks[_digest(e.path, shape)] = None
+                parent.text = _digest(parent.text, e.text)
 
     def _begin(self, name: str, attributes: str) -> None:
         if name == "hr":
             return
-        if self._open and self._open[-1][0] == "p":
-            self._open.pop()
+        if self._open[-1].tag == "p":
+            self._close(len(self._open) - 1)
         ended, fence = ENDED_BY.get(name, (set(), set()))
-        for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] in fence:
-                break
-            if self._open[i][0] in ended:
-                del self._open[i:]
-        labels = sorted({w for m in LABEL.finditer(attributes) for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())})
-        _, _, aside, article = self._open[-1] if self._open else ("", "", False, False)
-        header = not article and (name == "header" or not HEADER_WORDS.isdisjoint(labels))
-        aside = aside or header or name in ASIDE_TAGS or (name != "body" and not ASIDE_WORDS.isdisjoint(labels))
-        article = article or name in ("article", "main")
-        self.in_article |= article and not aside
-        self._open.append((name, "." + ".".join(labels) if labels else "", aside, article))
+        if any(self._tags[tag] > 0 for tag in ended):
+            depth, last = len(self._open), 0
+            for i in range(len(self._open) - 1, 0, -1):
+                if self._open[i].tag in fence:
+                    break
+                if self._open[i].tag in ended:
+                    last = i
+            self._close(last or depth)
+        tokens = sorted({t for m in LABEL.finditer(attributes) for t in "".join(filter(None, m.groups())).lower().split()})
+        outer = self._open[-1]
+        header = not outer.article and (name == "header" or any(not HEADER_WORDS.isdisjoint(re.findall("[a-z]+", t)) for t in tokens))
+        aside = outer.aside or header or name in ASIDE_TAGS or (name != "body" and is_aside(tokens))
+        # Numbers in a label tell elements apart that are of one kind.
+        path = _digest(outer.path, name, *sorted({w for t in tokens for w in re.findall("[a-z]+", t)}))
+        self._open.append(Element(name, path, aside, outer.article or name in ("article", "main"), outer.layout or path in self.layout))
+        self._tags[name] += 1
 
     def _end(self, name: str, _: str) -> None:
-        for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == name:
-                del self._open[i:]
-                return
-
-    def nodes(self) -> dict[str, tuple[int, int]]:
-        """For each element path, hashes of its presentation and of its text."""
-        looks, texts = {}, {}
-        for path, text in self.blocks:
-            for depth in range(1, len(path) + 1):
-                node = ">".join(path[:depth])
-                looks.setdefault(node, []).append(">".join(path[depth:]))
-                texts.setdefault(node, []).append(text)
-        return {node: (_digest(dict.fromkeys(looks[node])), _digest(texts[node])) for node in looks}
-
-    def content(self) -> int:
-        """A hash that copies of the page share: of all blocks and their places."""
-        return _digest(part for path, text in self.blocks for part in (">".join(path), text))
-
-    def text(self, layout: set[str]) -> str:
-        """The blocks outside the branches of ``layout``, a line each."""
-        kept = (
-            text
-            for path, text in self.blocks
-            if not layout or not any(">".join(path[:depth]) in layout for depth in range(1, len(path) + 1))
-        )
-        return "\n".join(kept)
+        if self._tags[name] > 0:
+            self._close(next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i].tag == name))
+
+    def text(self) -> str:
+        """The blocks, a line each; only those of an article or main element, if one has text."""
+        chosen = [text for article, text in self._blocks if article] or [text for _, text in self._blocks]
+        return "\n".join(chosen)
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (host, content, node, kind, value)
+            (host, page.content, node, kind, value)
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())
             for page in [Page(html or "")]
-            for content in [page.content()]
-            for node, values in page.nodes().items()
+            for node, values in page.nodes.items()
             for kind, value in enumerate(values)
         ]
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
         columns = list(zip(*rows)) or [[]] * 5
         names = ["host", "content", "node", "kind", "value"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -167,7 +209,7 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         htmls, layouts = batch.column("html").to_pylist(), batch.column("layout").to_pylist()
-        texts = [Page(html or "").text(set(layout or ())) for html, layout in zip(htmls, layouts)]
+        texts = [Page(html or "", frozenset(layout or ())).text() for html, layout in zip(htmls, layouts)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )
@@ -180,15 +222,15 @@ def site_layout(pages: DataFrame) -> DataFrame:
     presentation and content, relative to that of pages that all differ. Pages with the
     same content count as one.
     """
-    values = pages.mapInArrow(_nodes, "host string, content bigint, node string, kind int, value bigint").distinct()
+    values = pages.mapInArrow(_nodes, "host string, content bigint, node bigint, kind int, value bigint").distinct()
     counts = values.groupBy("host", "node", "kind", "value").count()
     sums = counts.groupBy("host", "node", "kind").agg(
         F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("weighted")
     )
-    importance = 1 - F.col("weighted") / F.col("pages") / F.log("pages")
+    more = F.col("pages") + 1
+    importance = 1 - F.col("weighted") / more / F.log(more)
     return (
-        sums.filter(F.col("pages") >= LEAST_PAGES)
-        .groupBy("host", "node")
+        sums.groupBy("host", "node")
         .agg(F.max(importance).alias("importance"))
         .filter(F.col("importance") < LEAST_IMPORTANCE)
         .groupBy("host")
@@ -200,7 +242,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)``: the main text of every page, one block to a line.
 
     Character references are decoded and white space within a block becomes one space.
-    If a page has an article or main element, only that counts. ``pages`` needs
+    If an article or main element of a page has text, only that counts. ``pages`` needs
     ``page_id``, ``url`` and ``html``; further columns are ignored. A null or empty
     page has an empty text; pages without a host share one style tree.
     """

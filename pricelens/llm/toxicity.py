@@ -25,8 +25,8 @@ from pricelens.llm.logistic import Logistic, sigmoid
 
 # Most labelled documents that the lexicon and its weights are fitted on.
 SAMPLE = 20_000
-# Most words of the lexicon, and the evidence (log-likelihood ratio) that a word needs.
-LEXICON, EVIDENCE = 5_000, 12.0
+# The evidence (log-likelihood ratio) that a word of the lexicon needs.
+EVIDENCE = 12.0
 # Words whose outcome a task remembers before it starts anew.
 REMEMBERED = 400_000
 
@@ -44,8 +44,9 @@ MANY = re.compile(r"[$@]{3,}$")
 # A look-alike sign, which disguises a word that has letters too, and a letter three times in a row.
 SIGN = re.compile(rf"[{re.escape(SIGNS)}]")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
-# Three or more single signs, parted by spaces or marks.
-SPACED = re.compile(r"(?<!\S)[^\s\w]?\w(?:[ .\-_*]{1,2}[\w@$!|+]){2,}(?!\w)")
+# Three or more single signs, parted by spaces or marks. No sign can part others, so the search never
+# has to try a text in several ways.
+SPACED = re.compile(r"(?<!\S)[^\s\w]?[^\W_](?:[ .\-_*]{1,2}+(?:[^\W_]|[@$!|+])(?![^\W_])){2,}+")
 # A gap between words that are spaced out themselves.
 WIDE = re.compile(r" {2}")
 # Most letters of a word in a text without spaces, and how much less likely (log probability)
@@ -270,7 +271,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         )
         strong = (
             counts.filter((t > (t + c) * share * 2) & (spread(t, share) + spread(c, 1 - share) >= EVIDENCE))
-            .orderBy(F.desc("toxic"), "word").limit(LEXICON).collect()
+            .orderBy(F.desc("toxic"), "word").collect()  # among the words of the sample
         )
         lexicon = {r["word"]: (r["toxic"], r["clean"]) for r in strong}
         hits = seen.select("toxic", _listed(list(lexicon))("words").alias("hits")).collect()

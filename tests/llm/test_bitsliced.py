@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from pricelens.llm.bitsliced import top_inner_products
+from pricelens.llm.bitsliced import inner_products, quantise, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
 
@@ -44,3 +44,16 @@ def test_few_and_no_candidates(spark):
     table = spark.createDataFrame([(1, [1.0], 0), (2, [-1.0], 0)], SCHEMA)
     assert [tuple(r) for r in top_inner_products(table, table.filter("vec_id = 1"), 5).collect()] == [(1, 1, 2, -65536)]
     assert top_inner_products(table.limit(0), table, 5).count() == 0
+
+
+def test_large_components_count_in_full(spark):
+    table = spark.createDataFrame([(1, [300000.0, 1.0], 0), (2, [300000.0, 0.0], 0), (3, [-4e6, 0.5], 0)], SCHEMA)
+    got = {(r.query_id, r.vec_id): r.score for r in top_inner_products(table, table, 5).collect()}
+    assert got[1, 2] == 76800000**2 and got[1, 3] == -76800000 * 1024000000 + 256 * 128
+
+
+def test_what_does_not_fit_is_an_error():
+    with pytest.raises(OverflowError):
+        quantise(np.array([[1e17]]), 256)
+    with pytest.raises(OverflowError):
+        inner_products(np.array([[1 << 40]]), np.array([[1 << 40]]))

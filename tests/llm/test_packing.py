@@ -16,7 +16,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_pieces_are_those_of_the_tokenizer_and_sequences_are_full(spark):
     rng = random.Random(4)
-    words = ["Straße", "ÉTÉ", "don't", "don't!!", "x" * 40, "12345", "日本語", "á", "́b", "<|endoftext|>", "ΟΔΟΣ"]
+    words = ["Straße", "ÉTÉ", "don't", "don't!!", "x" * 40, "12345", "日本語", "á", "́b", "<|endoftext|>", "ΟΔΟΣ", "İ.", "Aİ!", "İ"]
     texts = [" ".join(rng.choices(words, k=rng.choice([1, 5, 80, 900]))) for _ in range(60)]
     texts += [None, "", " \n\t ", "a\xa0b\x85c d  e", texts[0], "word " * 9000, "ΟΔΟΣ\nΣ ς"]
     docs = spark.createDataFrame([(i, t, 3) for i, t in enumerate(texts)], "doc_id long, text string, length int")

@@ -1,5 +1,7 @@
 """Extraction of article text from made-up pages."""
 
+import time
+
 import pytest
 
 from pricelens.llm.site_style import Page, main_text
@@ -12,6 +14,11 @@ ARTICLES = {
     "<article><header><h1>Title</h1></header><p>Body</p><div class='comments'><p>Me too</p></div></article>": "Title\nBody",
     "<header><h1>Site</h1></header><main><p>Body</p></main><p>Other</p>": "Body",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a\nb\nc",
+    "<article></article><div><p>The story</p></div>": "The story",
+    "<article><p id='share-price'>Shares rose</p><p class='ad-hoc'>At once</p><p>so <math><mi>x</mi></math></p></article>": (
+        "Shares rose\nAt once\nso x"
+    ),
+    "<div class='site-footer'>No</div><div id=ad_slot>No</div><p>Yes</p>": "Yes",
     "": "",
     "   \n ": "",
     "plain text": "plain text",
@@ -24,8 +31,8 @@ AROUND = (
 
 @pytest.mark.parametrize("html", ARTICLES)
 def test_page_text(html):
-    assert Page(html).text(set()) == ARTICLES[html]
-    assert Page(AROUND.format(html)).text(set()) == ARTICLES[html]
+    assert Page(html).text() == ARTICLES[html]
+    assert Page(AROUND.format(html)).text() == ARTICLES[html]
 
 
 def test_layout_is_learned_from_the_pages_of_a_host(spark):
@@ -41,6 +48,22 @@ def test_layout_is_learned_from_the_pages_of_a_host(spark):
     }
 
 
+def test_menus_without_telling_names_go(spark):
+    # Made-up hosts with few pages, whose menu and closing lines have plain tags and no classes.
+    body = "<div><ul><li>Home<li>News</ul></div><section><h1>Title {0}</h1><p>Text {0}</p></section><table><tr><td>All rights</table>"
+    rows = [(100 * n + i, f"http://h{n}.net/{i}", body.format(i)) for n in (3, 8, 30) for i in range(n)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[805] == "Title 5\nText 5" and got[3029] == "Title 29\nText 29"
+    assert got[301] == "Home\nNews\nTitle 1\nText 1\nAll rights"  # three pages are too few to tell
+
+
+def test_deep_pages_take_little_work():
+    started = time.perf_counter()
+    page = Page("<div>x" * 10_000 + "</ul>" * 10_000 + "<li>y" * 1_000)
+    assert time.perf_counter() - started < 5
+    assert page.text().count("x") == 10_000 and len(page.nodes) == 11_000 - 999
+
+
 def test_copies_of_a_page_are_no_layout(spark):
     body = "<html><body><div class='top'><p>Welcome</p></div><div class='story'><p>Story {}</p></div></body></html>"
     stories = [0] * 900 + list(range(1, 41))

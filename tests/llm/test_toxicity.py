@@ -1,11 +1,12 @@
 """Restored spelling, and held-out accuracy of toxicity scores."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
-from pricelens.llm.toxicity import Restorer, fit_toxicity, language_model, toxicity
+from pricelens.llm.toxicity import SPACED, Restorer, fit_toxicity, language_model, toxicity
 
 BAD = ["idiot", "moron", "worthless", "scum"]
 
@@ -84,3 +85,11 @@ def test_language_model_counts_every_text(spark):
     model = language_model(spark.createDataFrame([("ab ab ac",), (None,)], "text string"))
     assert model.shape == (59, 59, 59) and np.exp(model[0, 1]).sum() == pytest.approx(1, abs=1e-3)
     assert model[0, 1, 2] > model[0, 1, 3] > model[0, 1, 4]
+
+
+def test_lines_of_marks_take_no_time():
+    started = time.perf_counter()
+    for line in ("_" * 10_000 + "name", "- _" * 5_000 + "name", "a_" * 5_000 + "name", "x " * 5_000 + "name"):
+        SPACED.findall(line)
+    assert time.perf_counter() - started < 1
+    assert SPACED.findall("an i_d_i_o_t and a f.o.o l") == ["i_d_i_o_t", "a f.o.o l"]
