@@ -18,6 +18,9 @@ from pricelens.llm.storage import Scratch
 from pricelens.llm.suffixes import remove_repeats
 from pricelens.llm.toxicity import fit_toxicity, toxicity
 
+# A column name of the pipeline's own.
+PLACE = "_place_in_table"
+
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
@@ -36,18 +39,24 @@ def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    first = simhash_groups(docs, words=4, radius=4).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of every group of near-duplicates. Rows are told apart by their place in the
+    stored table, so repeated and missing ids do no harm."""
+    placed = docs.withColumn(PLACE, F.monotonically_increasing_id())
+    groups = simhash_groups(placed.select(F.col(PLACE).alias("doc_id"), "text"), words=4, radius=4)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(PLACE))
+    return placed.join(first, PLACE, "left_semi").select(docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that also start earlier. One that loses everything
-    stays, with an empty text."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeats(docs, length=100, whole_characters=True, carried=others)
+    stays, with an empty text. Further columns pass through, whatever their names."""
+    others = {f"{PLACE}{i}": c for i, c in enumerate(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))}
+    renamed = docs.select("doc_id", "text", *[F.col(c).alias(own) for own, c in others.items()])
+    kept = remove_repeats(renamed, length=100, whole_characters=True, carried=list(others))
     text = F.decode("kept", "UTF-8")
-    return kept.withColumns({"text": text, "n_chars": F.length(text).cast("bigint")}).select(docs.columns)
+    back = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("bigint")}
+    back |= {c: F.col(own) for own, c in others.items()}
+    return kept.select(*[back[c].alias(c) for c in docs.columns])
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
