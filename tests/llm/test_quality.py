@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from pricelens.llm.quality import QualityModel, fit_quality, quality
+from pricelens.llm import quality as quality_module
+from pricelens.llm.quality import QualityModel, fit_quality, quality, taught_sums
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, quality int"
 
@@ -41,7 +42,30 @@ def test_views_teach_each_other():
     truth = rng.integers(0, 2, 3000).astype(float)
     text, metadata = (truth[:, None] * 3 + rng.normal(0, 1, (3000, 4)) for _ in range(2))
     few = slice(0, 24)
-    taught = QualityModel.fit(text[few], metadata[few], truth[few], (text[24:], metadata[24:]))
-    alone = QualityModel.fit(text[few], metadata[few], truth[few], (text[:0], metadata[:0]))
+
+    def learned_with(rows):
+        return QualityModel.fit(text[few], metadata[few], truth[few], lambda *models: taught_sums((text[rows], metadata[rows]), *models))
+
+    taught, alone = learned_with(slice(24, None)), learned_with(slice(0, 0))
     right = [((m.scores(text, metadata)[:, 2] >= 0.5) == truth).mean() for m in (taught, alone)]
     assert right[0] >= right[1] and right[0] > 0.97
+
+
+def test_every_unlabelled_document_teaches(spark, monkeypatch):
+    """The sums that Spark adds up are those of all rows without a label, beyond the sample's size."""
+    monkeypatch.setattr(quality_module, "SAMPLE", 60)
+    docs = spark.createDataFrame(list(made_up_documents(400)), SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(90)], "doc_id long, quality int")
+    seen = []
+
+    def recorded(views, labels, teachers, pool):
+        seen.append((teachers, pool(teachers, teachers)))
+        return teachers
+
+    monkeypatch.setattr(quality_module, "taught", recorded)
+    fit_quality(docs, labels)
+    rows = [r for r in docs.collect() if r.doc_id >= 90]
+    text = np.stack([quality_module.text_features(r.text) for r in rows])
+    metadata = np.stack([quality_module.metadata_features(r.lang, r.source, r.n_chars) for r in rows])
+    teachers, sums = seen[0]
+    assert np.allclose(sums, taught_sums((text, metadata), teachers, teachers))
