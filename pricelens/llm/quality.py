@@ -172,8 +172,9 @@ def _text_features() -> Column:
     return features(F.col("text").cast("string"))
 
 
-def _unlabelled_pool(fields: DataFrame) -> Callable[[Models, Models], np.ndarray]:
-    """:func:`taught_sums` over all rows of ``fields``, whose features are stored for it."""
+def _unlabelled_pool(fields: DataFrame, labels: DataFrame) -> Callable[[Models, Models], np.ndarray]:
+    """:func:`taught_sums` over all rows of ``fields`` that are not among ``labels``. Their features are
+    stored first, so that no text has to move to find out which are labelled."""
     text_width, width = len(text_features("")), LANGUAGES + SOURCES + LENGTHS
 
     @F.pandas_udf("array<int>")
@@ -181,8 +182,9 @@ def _unlabelled_pool(fields: DataFrame) -> Callable[[Models, Models], np.ndarray
         known = n_chars.astype(object).where(n_chars.notna(), None)
         return pd.Series([np.flatnonzero(metadata_features(*r)) for r in zip(lang, source, known)], dtype=object)
 
-    features = fields.select(_text_features().alias("f"), set_indicators("lang", "source", "n_chars").alias("m"))
-    stored = Scratch(fields.sparkSession, "quality").keep(features)
+    scratch = Scratch(fields.sparkSession, "quality")
+    every = scratch.keep(fields.select("doc_id", _text_features().alias("f"), set_indicators("lang", "source", "n_chars").alias("m")))
+    stored = scratch.keep(every.join(labels, "doc_id", "left_anti").select("f", "m"))
 
     def sums(teachers: Models, pupils: Models) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +222,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     metadata = np.array([metadata_features(r["lang"], r["source"], r["n_chars"]) for r in found])
     metadata = metadata.reshape(len(found), LANGUAGES + SOURCES + LENGTHS)
     known = np.array([r["label"] for r in found], float)
-    return QualityModel.fit(text, metadata, known, _unlabelled_pool(fields.join(labels, "doc_id", "left_anti")))
+    return QualityModel.fit(text, metadata, known, _unlabelled_pool(fields, labels))
 
 
 def quality(model: QualityModel) -> Column:
