@@ -1,5 +1,5 @@
-"""Real bargains and steep markdowns: event prices against recent lows, and the age at
-which discounts begin to rise faster."""
+"""Real bargains and steep markdowns: event prices against recent lows, marketplaces against
+the cheapest one, and the age at which discounts begin to rise faster."""
 
 from __future__ import annotations
 
@@ -68,6 +68,67 @@ FROM g
 """
 
 
+def cheapest_marketplace(snap: DataFrame) -> DataFrame:
+    """Per category, condition and marketplace: on how many days it was the cheapest place to
+    buy a product, and how much more it cost than the cheapest over all compared days.
+
+    A price stands from the day it was observed until the next observed day of the same
+    offer, or for that day alone if there is none. Days on which only one marketplace has
+    a price are not compared; on a tie each of the cheapest counts.
+
+    Rows first fold into one price per offer and day, so what follows grows with offers
+    and days, not with snapshots, and no window holds more than the days of one offer or the
+    marketplaces of one product on one day.
+    """
+    rows = snap.select(*OFFER, "snapshot_date", "current_price_usd").dropna()
+    observed = rows.groupBy(*OFFER, "snapshot_date").agg(F.min("current_price_usd").alias("price"))
+    next_day = F.lead("snapshot_date").over(Window.partitionBy(*OFFER).orderBy("snapshot_date"))
+    last = F.coalesce(F.date_sub(next_day, 1), F.col("snapshot_date"))
+    daily = observed.withColumn("last", last).select(*OFFER, "price", F.explode(F.sequence("snapshot_date", "last")).alias("day"))
+    same_day = Window.partitionBy("product_category", "model_name", "condition", "day")
+    compared = daily.select(
+        "product_category", "condition", "platform", "price",
+        F.min("price").over(same_day).alias("lowest"),
+        F.count("*").over(same_day).alias("offers"),
+    ).filter("offers > 1")
+    sums = compared.groupBy("product_category", "condition", "platform").agg(
+        F.count("*").alias("compared_days"),
+        F.count_if(F.col("price") == F.col("lowest")).alias("cheapest_days"),
+        F.sum("price").try_cast(_SUM).alias("_paid"),
+        F.sum("lowest").try_cast(_SUM).alias("_lowest"),
+    )
+    return sums.select(
+        "product_category", "condition", "platform", "compared_days", "cheapest_days",
+        share_rounded("cheapest_days", "compared_days").alias("cheapest_pct"),
+        ratio_rounded((F.col("_paid") - F.col("_lowest")).cast(_SUM), F.col("_lowest"), factor=100).alias("extra_cost_pct"),
+    )
+
+
+CHEAPEST_MARKETPLACE_SQL = f"""{q.SNAP_CTE},
+seen AS (SELECT product_category, model_name, "condition", platform, snapshot_date, min(current_price_usd) AS price
+         FROM snap
+         WHERE snapshot_date IS NOT NULL AND current_price_usd IS NOT NULL AND product_category IS NOT NULL
+           AND model_name IS NOT NULL AND platform IS NOT NULL AND "condition" IS NOT NULL
+         GROUP BY ALL),
+days AS (SELECT product_category, model_name, "condition", platform,
+                CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM seen GROUP BY product_category, model_name, "condition", platform),
+priced AS (SELECT days.*, seen.price FROM days ASOF JOIN seen
+            ON days.product_category = seen.product_category AND days.model_name = seen.model_name
+           AND days."condition" = seen."condition" AND days.platform = seen.platform AND days.day >= seen.snapshot_date),
+lows AS (SELECT product_category, model_name, "condition", day, min(price) AS low
+         FROM priced GROUP BY ALL HAVING count(*) > 1),
+g AS (SELECT product_category, "condition", platform, count(*) AS compared_days,
+             count(*) FILTER (price = low) AS cheapest_days, sum(price) AS paid, sum(low) AS low
+      FROM priced JOIN lows USING (product_category, model_name, "condition", day)
+      GROUP BY ALL)
+SELECT product_category, "condition", platform, compared_days, cheapest_days,
+       {q.share('cheapest_days', 'compared_days')} AS cheapest_pct,
+       {q.ratio('paid - low', 'low', 2, 2, 100)} AS extra_cost_pct
+FROM g
+"""
+
+
 def bent_line(age: np.ndarray, rows: np.ndarray, total: np.ndarray) -> tuple[int, float, float] | None:
     """The best line through ``total / rows`` at each ``age`` that bends once, at an inner
     age: where it bends, and its slopes before and after. None if it never gets steeper."""

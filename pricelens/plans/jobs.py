@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import bargains, checks, cleaning, dimensions, events, fact, forecast, lifecycle, market, price_sketches
-from pricelens.plans import analysis, drills, load, merge_members, price_history as history, quarantine, refresh
+from pricelens.plans import analysis, change_report, drills, load, merge_members, price_history as history, quarantine, refresh
 from pricelens.schema import DIMENSION_NAMES
 from pricelens.sources import warehouse
 from pricelens.sources.warehouse import Warehouse, shared_folder, workspace
@@ -268,6 +268,11 @@ def event_price_vs_recent_low(spark: SparkSession, source_dir: str) -> DataFrame
     return bargains.event_price_vs_recent_low(snap(spark, source_dir))
 
 
+def cheapest_marketplace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each marketplace was the cheapest for a product on a day, and its extra cost otherwise."""
+    return bargains.cheapest_marketplace(snap(spark, source_dir))
+
+
 def markdown_phase_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product age at which each category's discounts begin to rise faster."""
     return bargains.markdown_phase_start(star(spark, source_dir))
@@ -426,15 +431,19 @@ def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.audit_constraints(dims, wh.table(load.FACT_TABLE))
 
 
+def _absorb_late_batch(spark: SparkSession, source_dir: str, wh: Warehouse, ts: dt.datetime) -> None:
+    """Refresh ``wh`` with the late batch and rebuild its fact over both batches."""
+    refresh.refresh_dimensions(snap(spark, source_dir, "price_observations_late"), wh, ts)
+    both = raw(spark, source_dir).unionByName(raw(spark, source_dir, "price_observations_late"))
+    load.reload_price_fact(both, wh, ts)
+
+
 def _late_batch_warehouse(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
     """Refresh over the prior state with the first batch, then with the late batch
     (a later run), and rebuild the fact over both batches."""
     ts = run_timestamp()
     wh, _ = _refreshed(spark, source_dir, name, ts)
-    late_ts = ts + dt.timedelta(seconds=1)
-    refresh.refresh_dimensions(snap(spark, source_dir, "price_observations_late"), wh, late_ts)
-    both = raw(spark, source_dir).unionByName(raw(spark, source_dir, "price_observations_late"))
-    load.reload_price_fact(both, wh, late_ts)
+    _absorb_late_batch(spark, source_dir, wh, ts + dt.timedelta(seconds=1))
     return wh
 
 
@@ -450,6 +459,16 @@ def late_batch_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.stored_fact(wh)
 
 
+def late_batch_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the first batch, absorb the late one; members, seen dates, fact rows and ages that this changed."""
+    ts, names = run_timestamp(), (*DIMENSION_NAMES, load.FACT_TABLE)
+    wh, _ = _refreshed(spark, source_dir, "late_batch_change_report", ts)
+    load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    before = wh.tables(names)
+    _absorb_late_batch(spark, source_dir, wh, ts + dt.timedelta(seconds=1))
+    return change_report.warehouse_changes(before, wh.tables(names))
+
+
 def refresh_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drill: stop a refresh midway, check readers, restart; row counts."""
     ts = run_timestamp()

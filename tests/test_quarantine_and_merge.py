@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import cleaning
 from pricelens.plans import drills, jobs, load, refresh
+from pricelens.plans.change_report import LATE_BATCH_CHANGES_SQL, warehouse_changes
 from pricelens.plans.merge_members import merge_duplicate_members
 from pricelens.plans.quarantine import QUARANTINE_TABLE, QUARANTINED_SQL, ConstraintsViolatedError, load_with_quarantine
 from pricelens.schema import DIMENSION_NAMES
@@ -128,3 +129,14 @@ def test_replaced_and_abandoned_copies_are_removed(spark):
 def test_storage_holds_only_what_readers_see(spark):
     rows = jobs.remove_superseded_versions(spark, data_dir("sf0.001")).collect()
     assert len(rows) == 7 and all(r.row_count == r.stored_row_count > 0 for r in rows)
+
+
+def test_changes_of_a_late_batch_match_their_sql(spark, sf_dir):
+    assert assert_same_rows(jobs.late_batch_change_report(spark, sf_dir), LATE_BATCH_CHANGES_SQL, sf_dir) > 0
+
+
+def test_an_unchanged_warehouse_has_no_changes(spark):
+    wh = warehouse(spark)
+    load.warehouse_etl_run(raw_rows(spark, GOLDEN), wh, RUN)
+    state = wh.tables((*DIMENSION_NAMES, load.FACT_TABLE))
+    assert warehouse_changes(state, state).count() == 0
