@@ -50,5 +50,31 @@ def test_a_rare_blocked_section_does_not_decide_on_its_neighbours(spark):
     assert {(r.template, r.verdict) for r in rows[5060:]} == {("/*/*", "allow")}
 
 
+def test_templates_recover_the_verdicts_of_hosts_whose_rules_are_hidden(spark):
+    hosts = [f"shop{i}.net" for i in range(40)]
+    sections = {"promo": "block", "news": "allow", "help": "allow"}
+    rules = [Rule(host, f"/{section}/", verdict) for host in hosts for section, verdict in sections.items()]
+    urls = [f"http://{host}/{section}/{i}" for i in range(4) for host in hosts for section in sections]
+    urls += [f"http://shop0.net/promo/{i}" for i in range(2000)]  # one host has most of the pages
+    known = judged(spark, urls, rules)
+    found = judged(spark, urls, rules[: 3 * 30])
+    hidden = [(a.verdict, b.verdict) for a, b in zip(known, found) if b.rule is None]
+    assert len(hidden) == 10 * 12 and all(a == b for a, b in hidden)
+
+
+def test_one_large_host_does_not_decide_for_all(spark):
+    urls = [f"http://big.com/sale/{i}" for i in range(3000)] + [f"http://big.com/news/{i}" for i in range(3000)]
+    urls += [f"http://small{i}.net/sale/{i}" for i in range(300)]
+    rows = judged(spark, urls, [Rule("big.com", "/sale/", "block"), Rule("big.com", "/news/", "allow")])
+    assert {r.verdict for r in rows[6000:]} == {"allow"}
+
+
+def test_templates_are_as_deep_as_the_rules(spark):
+    rules = [Rule("a.net", f"/1/2/3/4/5/{name}/{i}", verdict) for name, verdict in (("x", "block"), ("y", "allow")) for i in range(1, 9)]
+    rows = judged(spark, [f"http://a.net/1/2/3/4/5/{name}/{i}" for name in "xy" for i in range(500)], rules)
+    assert rows[0].rule is None and rows[500].rule is None
+    assert (rows[0].verdict, rows[500].verdict) == ("block", "allow")
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
