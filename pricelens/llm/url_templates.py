@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.joins import lookup
 from pricelens.llm.storage import Scratch
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -106,12 +107,12 @@ def _templates(urls: DataFrame, levels: int, settings: TemplateSettings, scratch
         )
         place = ["host", "template", "_part"]
         shared = counts.join(sections.select("template", "_part"), ["template", "_part"], "left_semi")
-        literal = own.select(place).union(shared.select(place)).distinct().withColumn("_literal", F.lit(True))
+        literal = scratch.keep(own.select(place).union(shared.select(place)).distinct().withColumn("_literal", F.lit(True)))
         step = F.when(F.col("_part").isNull(), "").otherwise(
             F.concat(F.lit("/"), F.when(F.col("_literal"), F.col("_part")).otherwise(WILDCARD))
         )
         urls = (
-            urls.join(literal, ["host", "template", "_part"], "left")
+            lookup(urls, literal, place, how="left")
             .withColumn("template", F.concat("template", step))
             .drop("_literal", "_part")
         )
@@ -136,7 +137,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: TemplateSettin
         urls = urls.withColumn(column, F.coalesce(*cases, F.lit(None).cast("string")))
     urls = urls.withColumn("blocked", (F.col("ruled") == "block").cast("int"))
     levels = max((len([part for part in r.path.split("/") if part]) for r in rules), default=0)
-    urls = _templates(urls, levels, settings, Scratch(pages.sparkSession, "urls"))
+    scratch = Scratch(pages.sparkSession, "urls")
+    urls = _templates(urls, levels, settings, scratch)
     sums = urls.groupBy("host", "template").agg(F.sum("blocked").alias("b"), F.count("blocked").alias("m"))
     hosts = sums.groupBy("host").agg(F.sum("b").alias("host_b"), F.sum("m").alias("host_m"))
     overall = hosts.agg(F.coalesce(F.sum("host_b") / F.sum("host_m"), F.lit(0.0)).alias("overall"))
@@ -152,6 +154,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: TemplateSettin
         .select("host", "template", _blocked_share(F.coalesce("b", zero), F.col("m"), F.coalesce(towards, by_host), settings.prior).alias("blocked_share"))
     )
     learned = F.when(F.col("blocked_share") >= settings.reject, "block").otherwise("allow")
-    return urls.join(shares, ["host", "template"]).select(
+    return lookup(urls, scratch.keep(shares), ["host", "template"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "template", "blocked_share"
     )
