@@ -4,6 +4,11 @@ An Aho-Corasick automaton holds all pieces. One pass over a text reports every p
 that ends at each position, the longest first and then along the output links, and a
 Viterbi search keeps the best total score up to each position. Characters that no
 piece covers become byte pieces, so decoding gives back the exact text.
+
+Scores are log probabilities. A vocabulary built by merges has the order of the merges in
+their place; the more frequent a piece, the earlier its merge, so probabilities follow from
+that order by the Zipf-Mandelbrot law. The ids are valid for such a vocabulary, but
+they are the likeliest pieces and not always those that replaying the merges would give.
 """
 
 from __future__ import annotations
@@ -21,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+# The Zipf-Mandelbrot law's offset: the most frequent pieces are about equally frequent, as
+# longer pieces take over many of their places.
+RANK_OFFSET = 100
 # How much worse than the worst piece a character in bytes scores.
 BYTES_PENALTY = 10.0
 # Words whose pieces a task remembers before it starts anew.
@@ -40,6 +48,17 @@ def units(text: str) -> list[str]:
     return text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n{CUT}").split(CUT)
 
 
+def log_probabilities(scores: list[float]) -> list[float]:
+    """Scores of all pieces as log probabilities. Whole numbers are the order of merges, the
+    first one highest; other scores are log probabilities already."""
+    if not all(float(score).is_integer() for score in scores):
+        return scores
+    rank = np.empty(len(scores))
+    rank[np.argsort(-np.array(scores), kind="stable")] = np.arange(len(scores))
+    share = 1 / (rank + RANK_OFFSET)
+    return np.log(share / share.sum()).tolist()
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A vocabulary: text, score and id of its ordinary pieces, and the ids of the 256 bytes.
@@ -54,7 +73,9 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         special = {i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
-        ordinary = tuple((model.id_to_piece(i).replace("▁", " "), model.get_score(i), i) for i in ids if i not in special)
+        own = [i for i in ids if i not in special]
+        scores = log_probabilities([model.get_score(i) for i in own])
+        ordinary = tuple((model.id_to_piece(i).replace("▁", " "), score, i) for i, score in zip(own, scores))
         return cls(ordinary, tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)))
 
 
@@ -156,7 +177,8 @@ def decode(pieces: Pieces, ids: Column) -> Column:
 def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``(doc_id, ids, round_trip)``: the ids of every document, and whether decoding them
     gives back its text (a null text counts as empty). One worker does both, a few
-    documents at a time, which keeps whole texts in little memory."""
+    documents at a time, which keeps whole texts in little memory. Every row of ``docs`` gives
+    one row, repeated ones and those without a ``doc_id`` too; further columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(pieces), Decoder(pieces)

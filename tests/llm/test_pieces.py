@@ -4,10 +4,13 @@ import os
 import random
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from pricelens.llm.pieces import Encoder, Pieces, decode, encode, encode_documents
+from pricelens.llm.pieces import Encoder, Pieces, decode, encode, encode_documents, log_probabilities
+from tests.conftest import data_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -48,3 +51,16 @@ def test_decoding_gives_back_the_text(spark):
     assert {i: r.ids for i, r in whole.items()} == {r.doc_id: r.p for r in rows}
     assert all(r.round_trip for r in whole.values())
     assert encode_documents(table.limit(0), pieces).count() == 0
+
+
+def test_the_order_of_merges_gives_probabilities():
+    found = np.exp(log_probabilities([-3.0, -1.0, -2.0, -1e9]))
+    assert found.sum() == pytest.approx(1) and np.argsort(-found).tolist() == [1, 2, 0, 3]
+    assert log_probabilities([-3.5, -1.0]) == [-3.5, -1.0]
+
+
+def test_likely_pieces_are_no_more_than_replayed_merges(spark):
+    texts = [r.text for r in spark.read.parquet(f"{data_dir()}/documents.parquet").select("text").collect() if r.text]
+    encoder = Encoder(Pieces.load(PATH))
+    merged = SentencePieceProcessor(model_file=PATH).encode(texts, num_threads=4)
+    assert sum(len(encoder.encode(t)) for t in texts) <= sum(map(len, merged))
