@@ -2,8 +2,9 @@
 
 Spark's decimal ``avg`` keeps only four extra places, so a later cast would
 round twice (a true mean of 0.00499995 would become 0.01). Dividing the exact
-decimal sum by the count keeps twenty places, and the final cast rounds
-half away from zero (Java's HALF_UP) exactly once.
+decimal sum by the count keeps twenty places for discounts and twelve for prices, beyond
+what a mean of a billion rows can differ from a half by, and the final cast
+rounds half away from zero (Java's HALF_UP).
 """
 
 from __future__ import annotations
