@@ -2,9 +2,9 @@
 
 A document's fingerprint has a bit for each bit position of its shingle hashes:
 1 if that bit is set in more than half of them. Two fingerprints are linked when
-at most ``radius`` bits differ. Candidates share at least one untouched segment of
-bits (with ``radius + 1`` segments one always stays untouched), so no link is
-lost. Within a bucket, the fingerprints lie as bit planes: one machine word holds
+at most ``radius`` bits differ. Candidates share at least two untouched segments of
+bits (of ``radius + 2`` segments two always stay untouched), so no link is lost and
+buckets stay small in large tables. Within a bucket, the fingerprints lie as bit planes: one machine word holds
 the same bit of 64 documents, and full adders count the differing bits of all
 pairs at once until every pair has exceeded the radius.
 """
@@ -12,6 +12,7 @@ pairs at once until every pair has exceeded the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -90,10 +91,13 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id bigint, fingerprint bigint")
 
 
-def segments(radius: int) -> list[tuple[int, int]]:
-    """``(lowest bit, width)`` of ``radius + 1`` segments that make up a fingerprint."""
-    edges = [round(i * BITS / (radius + 1)) for i in range(radius + 2)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def bucket_masks(radius: int) -> list[int]:
+    """Masks, as signed 64-bit numbers, of which one at least covers no differing bit of any
+    two fingerprints within ``radius``: each covers two of ``radius + 2`` segments."""
+    edges = [round(i * BITS / (radius + 2)) for i in range(radius + 3)]
+    spans = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    masks = [one | other for one, other in combinations(spans, 2)]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
 def near_pairs(prints: np.ndarray, sizes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,27 +219,17 @@ def near_links(classes: DataFrame, radius: int) -> DataFrame:
     ``classes`` has distinct ``fingerprint`` values, each with a ``node`` id. A bucket
     larger than a block is split, and every pair of its blocks is compared.
     """
-    spans = segments(radius)
-    keyed = classes.select(
-        "fingerprint",
-        "node",
-        F.posexplode(
-            F.array(
-                *[
-                    F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
-                    for low, width in spans
-                ]
-            )
-        ).alias("segment", "value"),
-    )
-    sizes = keyed.groupBy("segment", "value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    values = [F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in bucket_masks(radius)]
+    keyed = classes.select("fingerprint", "node", F.posexplode(F.array(*values)).alias("mask", "value"))
+    sizes = keyed.groupBy("mask", "value").agg(F.count("*").alias("size")).filter("size > 1")
+    sizes = sizes.select("mask", "value", F.ceil(F.col("size") / BLOCK).alias("blocks"))
     part = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda x: x != part)
     dealt = (
-        keyed.join(sizes, ["segment", "value"])
+        keyed.join(sizes, ["mask", "value"])
         .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(part)).otherwise(others)))
         .select(
-            F.xxhash64("segment", "value", F.least(part, "other"), F.greatest(part, "other")).alias("bucket"),
+            F.xxhash64("mask", "value", F.least(part, "other"), F.greatest(part, "other")).alias("bucket"),
             "fingerprint",
             "node",
         )

@@ -8,7 +8,7 @@ import xxhash
 
 from pricelens.llm.components import connected_components
 from pricelens.llm.hashing import xxh64
-from pricelens.llm.simhash import forest, near_pairs, simhash_groups, text_fingerprints
+from pricelens.llm.simhash import bucket_masks, forest, near_pairs, simhash_groups, text_fingerprints
 from pricelens.llm.storage import Scratch
 
 
@@ -73,6 +73,16 @@ def test_bit_planes_find_every_near_pair(n, radius):
         assert all(a != b for a, b in forest(near[0]))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 6])
+def test_near_fingerprints_share_a_bucket(radius):
+    rng = random.Random(radius)
+    masks = bucket_masks(radius)
+    for _ in range(2000):
+        changed = sum(1 << b for b in rng.sample(range(64), radius))
+        assert any(not mask % 2**64 & changed for mask in masks)
+    assert min((mask % 2**64).bit_count() for mask in masks) >= 2 * (64 // (radius + 2))
+
+
 @pytest.mark.parametrize("block", [64, 1024])
 def test_groups_match_a_direct_computation(spark, monkeypatch, block):
     monkeypatch.setattr("pricelens.llm.simhash.BLOCK", block)
