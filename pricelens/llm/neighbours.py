@@ -2,8 +2,9 @@
 
 Every vector starts with the nearest vectors of a few random blocks. Then, in each
 iteration, the neighbours of a vector, in either direction, are introduced to each
-other: a neighbour of a neighbour is likely to be a neighbour. The graph settles after
-a few joins. A query walks it greedily: it looks at the neighbours of the nearest
+other: a neighbour of a neighbour is likely to be a neighbour. Links are marked as fresh
+in the iteration after they are found, and only pairs with a fresh link to the vector are
+introduced, as all others have met before. The graph settles after a few joins. A query walks it greedily: it looks at the neighbours of the nearest
 vectors found so far until none of them is new.
 
 The graph is built on vectors rounded to a byte for each component; searches measure
@@ -25,13 +26,13 @@ from pricelens.llm.vectors import matrix, usable
 # Neighbours of each node, and rows of the blocks that the first ones come from.
 DEGREE, BLOCK_ROWS, DEALS = 40, 1024, 3
 # Members of a neighbourhood that are introduced to each other at a time.
-TOGETHER = 96
+TOGETHER = 192
 # Iterations end once distances shrink by less than this share, or after so many.
-SETTLED, ITERATIONS = 0.001, 12
+SETTLED, ITERATIONS = 0.005, 12
 # Nearest nodes whose neighbours a query looks at, as a multiple of what it asks for.
 WIDTH = 12
 
-LINK = "node bigint, other bigint, distance double"
+LINK = "node bigint, other bigint, distance float, fresh boolean"
 
 
 def _rounded(vectors: np.ndarray) -> list[bytes]:
@@ -42,11 +43,11 @@ def _rounded(vectors: np.ndarray) -> list[bytes]:
 
 
 def _restored(codes: list[bytes]) -> np.ndarray:
-    sizes = [len(c) - 4 for c in codes]
-    out = np.zeros((len(codes), max(sizes)), np.float32)
-    for row, code in zip(out, codes):
-        row[: len(code) - 4] = np.frombuffer(code, np.int8, offset=4) * (np.frombuffer(code, np.float32, 1) / 127)
-    return out
+    """The vectors behind ``codes``; missing trailing components are zero."""
+    width = max(map(len, codes))
+    rows = np.frombuffer(b"".join(c.ljust(width, b"\0") for c in codes), np.uint8).reshape(-1, width)
+    top = np.ascontiguousarray(rows[:, :4]).view(np.float32)
+    return rows[:, 4:].view(np.int8) * (top / 127)
 
 
 def _distances(a: np.ndarray) -> np.ndarray:
@@ -57,8 +58,9 @@ def _distances(a: np.ndarray) -> np.ndarray:
 
 
 def _links(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(node, pa.int64()), pa.array(other, pa.int64()), pa.array(distance, pa.float64())]
-    return pa.RecordBatch.from_arrays(columns, names=["node", "other", "distance"])
+    fresh = np.ones(len(node), bool)
+    columns = [pa.array(node, pa.int64()), pa.array(other, pa.int64()), pa.array(distance, pa.float32()), pa.array(fresh)]
+    return pa.RecordBatch.from_arrays(columns, names=["node", "other", "distance", "fresh"])
 
 
 def _first_links(degree: int):
@@ -74,36 +76,43 @@ def _first_links(degree: int):
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs over members sorted by centre. Proposes every pair that improves on the farthest
-    neighbour of one of them; a neighbourhood cut by a batch is introduced in two parts."""
+    """Runs over members sorted by centre. Of the pairs with a fresh member, proposes each that
+    improves on the farthest neighbour of one of them; a neighbourhood cut by a batch is
+    introduced in two parts."""
     for batch in batches:
         centre, ids, farthest = (batch.column(n).to_numpy() for n in ("centre", "node", "farthest"))
         if not len(ids):
             continue
+        fresh = batch.column("fresh").to_numpy(zero_copy_only=False)
         vectors = _restored(batch.column("code").to_pylist())
         cuts = np.append(np.flatnonzero(np.diff(centre, prepend=centre[0] - 1)), len(ids))
-        found = []
+        found = [(ids[:0], ids[:0], farthest[:0])]
         for a, b in zip(cuts, cuts[1:]):
             for at in range(a, b, TOGETHER):
                 end = min(at + TOGETHER, b)
+                new = fresh[at:end]
+                if not new.any():
+                    continue
                 distances = _distances(vectors[at:end])
-                u, v = np.nonzero(distances < farthest[at:end, None])
+                u, v = np.nonzero((distances < farthest[at:end, None]) & (new | new[:, None]))
                 found.append((ids[at + u], ids[at + v], distances[u, v]))
         yield _links(*(np.concatenate(c) for c in zip(*found)))
 
 
 def _nearest(links: DataFrame, degree: int) -> DataFrame:
     best = Window.partitionBy("node").orderBy("distance", "other")
-    links = links.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+    # A pair that is found again is not fresh.
+    links = links.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.bool_and("fresh").alias("fresh"))
     return links.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= degree).drop("_rank")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("node", "other").union(links.select("other", "node")).distinct()
+    both = links.select("node", "other", "fresh").union(links.select("other", "node", "fresh"))
+    return both.repartition("node").groupBy("node", "other").agg(F.bool_and("fresh").alias("fresh"))
 
 
 def neighbour_graph(nodes: DataFrame, scratch: Scratch, degree: int = DEGREE) -> DataFrame:
-    """``(node, other, distance)``: about the ``degree`` nearest nodes of every node.
+    """``(node, other, distance, fresh)``: about the ``degree`` nearest nodes of every node.
 
     ``nodes`` has ``node`` and ``vector``.
     """
@@ -126,19 +135,21 @@ def neighbour_graph(nodes: DataFrame, scratch: Scratch, degree: int = DEGREE) ->
         farthest = links.groupBy("node").agg(F.max("distance").alias("farthest"), F.count("*").alias("n"))
         # A node that has fewer neighbours than it may have takes any.
         reach = farthest.select("node", F.when(F.col("n") < degree, F.lit(float("inf"))).otherwise(F.col("farthest")).alias("farthest"))
-        members = _both_ways(links)
         # A vector that is near to very many is the centre of several neighbourhoods.
-        crowds = members.groupBy("other").agg(F.ceil(F.count("*") / (4 * TOGETHER)).alias("parts")).filter("parts > 1")
+        most = F.count("*") + degree
+        crowds = links.groupBy("other").agg(F.ceil(most / (4 * TOGETHER)).alias("parts")).filter("parts > 1")
         part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
         introduced = (
-            members.join(crowds, "other", "left")
-            .select("node", F.xxhash64("other", part).alias("centre"))
+            _both_ways(links)
+            .join(crowds, "other", "left")
+            .select("node", F.xxhash64("other", part).alias("centre"), "fresh")
             .join(coded.join(reach, "node", "left").fillna(float("inf"), ["farthest"]), "node")
             .repartition("centre")
             .sortWithinPartitions("centre")
             .mapInArrow(_introduce, LINK)
         )
-        links = scratch.keep(_nearest(links.unionByName(introduced), degree))
+        known = links.withColumn("fresh", F.lit(False))
+        links = scratch.keep(_nearest(known.unionByName(introduced), degree))
         before, total = total, links.agg(F.sum("distance")).first()[0]
         # The sum grows only while nodes still gain neighbours.
         if not before or 0 <= before - total < SETTLED * before:
@@ -173,8 +184,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, column: str
     members = rows.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") <= k + 1)
     members = scratch.keep(members.withColumn("node", F.min("vec_id").over(Window.partitionBy("vector"))).drop("_rank"))
     nodes = members.filter("vec_id = node").select("node", "vector")
-    links = _both_ways(neighbour_graph(nodes, scratch, max(DEGREE, k)))
-    links = scratch.keep(links)
+    links = scratch.keep(_both_ways(neighbour_graph(nodes, scratch, max(DEGREE, k))).drop("fresh"))
 
     wanted = scratch.keep(clean(queries).join(nodes, "vector").select(F.col("vec_id").alias("query_id"), "vector", "node"))
     found = scratch.keep(wanted.select("query_id", "node", F.lit(0.0).alias("score"), F.lit(True).alias("fresh")))

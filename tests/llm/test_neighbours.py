@@ -1,8 +1,9 @@
 """Recall of the graph search against brute force, ties and odd vectors."""
 
 import numpy as np
+import pyarrow as pa
 
-from pricelens.llm.neighbours import nearest_vectors
+from pricelens.llm.neighbours import _introduce, _rounded, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, node int"
 
@@ -35,3 +36,21 @@ def test_odd_vectors_take_no_part(spark):
     found = nearest_vectors(table, table, 3).select("query_id", "vec_id").collect()
     assert sorted(map(tuple, found)) == [(1, 2), (1, 7), (2, 1), (2, 7), (7, 1), (7, 2)]
     assert nearest_vectors(table.limit(0), table, 3).count() == 0
+
+
+def test_only_pairs_with_a_fresh_member_are_introduced():
+    vectors = np.array([[1.0, 0.0], [1.1, 0.0], [1.3, 0.0], [9.0, 9.0]])
+    columns = {
+        "centre": pa.array([7] * 4),
+        "node": pa.array([0, 1, 2, 3]),
+        "farthest": pa.array([1.0] * 4, pa.float32()),
+        "code": pa.array(_rounded(vectors), pa.binary()),
+    }
+
+    def introduced(fresh):
+        batch = pa.RecordBatch.from_pydict(columns | {"fresh": pa.array(fresh)})
+        return {(r["node"], r["other"]) for out in _introduce([batch]) for r in out.to_pylist()}
+
+    assert introduced([True] * 4) == {(0, 1), (1, 0), (0, 2), (2, 0), (1, 2), (2, 1)}
+    assert introduced([False, False, True, False]) == {(0, 2), (2, 0), (1, 2), (2, 1)}
+    assert introduced([False] * 4) == set()
