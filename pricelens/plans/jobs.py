@@ -484,13 +484,15 @@ def fact_reload_restart_after_failure(spark: SparkSession, source_dir: str) -> D
     return drills.fact_reload_restart(raw(spark, source_dir), wh, ts)
 
 
-# Streaming runs: the snapshot files of ``source_dir`` are read as a stream, one
-# file per micro-batch, until every available file is processed.
+# Streaming runs: the snapshot files of ``source_dir`` are read as a stream until every
+# available file is processed. The number of micro-batches follows the data, not the files.
+
+BATCH_BYTES = 1 << 30
 
 
 def _stream_run(spark: SparkSession, source_dir: str, name: str, pattern: str, start, read=source_stream.snapshot_stream, **options):
     root = workspace(spark, name)
-    stream = read(spark, source_dir, pattern, files_per_batch=1)
+    stream = read(spark, source_dir, pattern, bytes_per_batch=BATCH_BYTES)
     query = start(stream, f"{root}/tables", f"{root}/checkpoint", available_now=True, **options)
     source_stream.run_available(query)
     return f"{root}/tables"

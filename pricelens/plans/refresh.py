@@ -38,6 +38,7 @@ def build_dimensions(
     run_ts: dt.datetime,
     require_dates: bool = True,
     seen_before: tuple[dt.date, dt.date] | None = None,
+    summary: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The six refreshed dimensions (not yet stored).
 
@@ -45,11 +46,13 @@ def build_dimensions(
     anything is written when no snapshot has a valid date, unless
     ``require_dates`` is false, in which case the calendar stays as it was
     (a micro-batch may hold no valid date). ``seen_before`` gives the first and last
-    date of earlier snapshots, so that the calendar has no gap between them and these.
+    date of earlier snapshots, so that the calendar has no gap between them and these. ``summary`` may pass the stored
+    :func:`label_summary` when the caller has it.
     """
     spark = snap.sparkSession
     shared_folder(spark)
-    summary = label_summary(snap).checkpoint(eager=True)
+    if summary is None:
+        summary = label_summary(snap).checkpoint(eager=True)
     lo, hi = summary.agg(F.min("first_seen_date"), F.max("last_seen_date")).first()
     if lo is None and require_dates:
         raise dimensions.NoValidDateError("no valid snapshot date: refresh stopped before writing")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelens.plans.refresh import build_dimensions
+from pricelens.plans.refresh import LABELS, build_dimensions, label_summary
 from pricelens.schema import DIMENSION_NAMES, DIMENSION_SCHEMAS, LABEL_DIMENSIONS
+from pricelens.sources.warehouse import shared_folder
 from pricelens.streaming.batch_log import BATCH, BatchLog
 
 DATES = "dates_seen"
@@ -27,12 +28,14 @@ def refresh_batch(log: BatchLog, snap: DataFrame, batch_id: int, published: dict
     for name in DIMENSION_NAMES:
         stored = log.latest(name, before=batch_id)
         state[name] = published.get(name) if stored is None else stored.drop(BATCH)
-    dates = snap.select(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
+    shared_folder(snap.sparkSession)
+    summary = label_summary(snap).checkpoint(eager=True)
+    dates = summary.select(F.min("first_seen_date").alias("first"), F.max("last_seen_date").alias("last"))
     earlier = log.latest(DATES, before=batch_id)
     if earlier is not None:
         dates = dates.unionByName(earlier.drop(BATCH))
     first, last = dates.agg(F.min("first"), F.max("last")).first()
-    dims = build_dimensions(snap, state, run_ts, require_dates=False, seen_before=None if first is None else (first, last))
+    dims = build_dimensions(snap, state, run_ts, require_dates=False, seen_before=None if first is None else (first, last), summary=summary)
     seen = snap.sparkSession.createDataFrame([(first, last)], "first date, last date")
     log.commit(batch_id, {**dims, DATES: seen}, run_ts)
 
@@ -47,7 +50,9 @@ def start_dimension_refresh(
         now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         refresh_batch(log, df, batch_id, published or {}, now)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    # A micro-batch computes every column of its stream, so only those that count are passed on.
+    seen = stream.select("snapshot_date", *LABELS)
+    writer = seen.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -14,16 +14,23 @@ def raw_stream(
     folder: str,
     pattern: str = "*.parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Raw snapshots of the Parquet tables in ``folder`` whose names match ``pattern``,
     read as a stream with the declared raw schema. A table is a single file or a folder
-    of part files. Files are picked up as they appear, in any order."""
+    of part files. Files are picked up as they appear, in any order.
+
+    A micro-batch takes all waiting files, or at most ``files_per_batch`` of them, or as many as
+    ``bytes_per_batch`` allows (at least one). Every micro-batch has fixed costs, so many small files
+    are best bounded by bytes."""
     if not set(pattern) & set("*?[{"):
         # Spark takes a streamed path without a wildcard for a folder; with one it finds files too.
         pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
@@ -32,9 +39,10 @@ def snapshot_stream(
     folder: str,
     pattern: str = "*.parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Cleaned, typed snapshots of :func:`raw_stream`."""
-    return parse_snapshots(raw_stream(spark, folder, pattern, files_per_batch))
+    return parse_snapshots(raw_stream(spark, folder, pattern, files_per_batch, bytes_per_batch))
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -223,3 +223,17 @@ def test_repeated_deliveries_are_kept_once(spark, arrivals):
     tables = _run(spark, unique_rows.start_unique_rows, [parts[0], parts[1], parts[0], parts[2], parts[1]], read=raw_stream)
     kept = unique_rows.read_unique_rows(spark, tables)
     assert _bag(kept) == Counter(set(map(tuple, zip(*(c.to_pylist() for c in table.columns)))))
+
+
+@pytest.mark.parametrize("job", [
+    "stream_dimension_refresh",
+])
+def test_small_files_share_a_micro_batch(spark, arrivals, monkeypatch, job):
+    folder, root = tempfile.mkdtemp(prefix="small-files-"), tempfile.mkdtemp(prefix="stream-")
+    os.mkdir(f"{folder}/price_observations.parquet")
+    _write_parts(f"{folder}/price_observations.parquet", arrivals[1])
+    for name, published in jobs._prior_dimensions(spark, data_dir("sf0.001")).items():
+        published.write.parquet(f"{folder}/{name}_prior.parquet")
+    monkeypatch.setattr(jobs, "workspace", lambda *_: root)
+    assert getattr(jobs, job)(spark, folder).count() > 0
+    assert len(fact_load.BatchLog(spark, f"{root}/tables").warehouse.commits()) == 1
