@@ -67,7 +67,9 @@ def start_label_members(
         existing = log.read(MEMBERS, before=batch_id)
         log.commit(batch_id, {MEMBERS: add_members(batch_labels(df), existing)})
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    # A micro-batch computes every column of its stream, so only those that count are passed on.
+    labels = stream.select(*LABEL_COLUMNS.values())
+    writer = labels.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
