@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelens.functions.joins import lookup
 from pricelens.schema import RAW_COLUMNS
+from pricelens.sources.warehouse import shared_folder
 from pricelens.streaming.batch_log import BatchLog
 
 KEPT = "unique_snapshots"
@@ -34,9 +36,14 @@ def unseen_rows(batch: DataFrame, kept: DataFrame | None) -> DataFrame:
     rows = _marked(batch.select(*RAW_COLUMNS).distinct())
     if kept is None:
         return rows
+    hashes = _marked(batch).select(BUCKET, "row_hash")
     # At most ``BUCKETS`` numbers.
-    buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-    a, b = rows.alias("a"), kept.filter(F.col(BUCKET).isin(buckets)).alias("b")
+    buckets = [r[0] for r in hashes.select(BUCKET).distinct().collect()]
+    earlier = kept.filter(F.col(BUCKET).isin(buckets))
+    # Only hashes of the whole history are compared; whole rows are read where a hash comes again.
+    shared_folder(batch.sparkSession)
+    again = earlier.select("row_hash").join(hashes, "row_hash", "left_semi").distinct().checkpoint(eager=True)
+    a, b = rows.alias("a"), lookup(earlier, again, ["row_hash"]).alias("b")
     equal = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in RAW_COLUMNS]
     return a.join(b, reduce(lambda x, y: x & y, equal, F.col("a.row_hash") == F.col("b.row_hash")), "left_anti")
 
