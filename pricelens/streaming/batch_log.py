@@ -53,19 +53,21 @@ class BatchLog:
         parts = self.parts(table, before)
         return self.spark.read.parquet(parts[max(parts)]) if parts else None
 
+    def write(self, batch_id: int, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Write a table for ``batch_id`` (each row tagged with it), not yet visible; returns its folder."""
+        return self.warehouse.write(df.withColumn(BATCH, F.lit(batch_id)), self._name(table, batch_id), "b", partition_by)
+
     def commit(
         self,
         batch_id: int,
-        tables: dict[str, DataFrame],
+        tables: dict[str, DataFrame | str],
         at: dt.datetime | None = None,
         partition_by: dict[str, tuple[str, ...]] | None = None,
     ) -> None:
-        """Write every table for ``batch_id`` (each row tagged with it), then commit them together."""
-        written = {}
-        for table, df in tables.items():
-            name = self._name(table, batch_id)
-            written[name] = self.warehouse.write(
-                df.withColumn(BATCH, F.lit(batch_id)), name, "b", (partition_by or {}).get(table, ())
-            )
+        """Write every table for ``batch_id`` that is not yet a folder from :meth:`write`, then commit them together."""
+        written = {
+            self._name(table, batch_id): df if isinstance(df, str) else self.write(batch_id, table, df, (partition_by or {}).get(table, ()))
+            for table, df in tables.items()
+        }
         stamp = at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         self.warehouse.commit(written, stamp)

@@ -2,10 +2,10 @@
 
 Per micro-batch ``n``:
 
-1. the six dimensions are refreshed with the batch over the state committed by
+1. the batch's snapshots are staged (labels and measures, tagged with their
+   origin batch), and every later step reads them as stored;
+2. the six dimensions are refreshed with the batch over the state committed by
    the batches before ``n`` (keys never change; seen dates only widen);
-2. the batch's loadable snapshots are staged (labels and measures, tagged with
-   their origin batch);
 3. the batch's fact rows are resolved against the refreshed dimensions;
 4. for every product whose first sighting moved earlier, all its staged rows
    of earlier batches (read from its hash bucket only) are resolved again, so
@@ -110,7 +110,12 @@ def _load_batch(
         held.append(df.persist())
         return held[-1]
 
-    snap = hold(snap)
+    staged = log.write(
+        batch_id,
+        STAGED,
+        snap.withColumns({ORIGIN: F.lit(batch_id), PRODUCT_BUCKET: _product_bucket()}).sortWithinPartitions(PRODUCT_BUCKET),
+    )
+    snap = log.spark.read.parquet(staged).drop(BATCH)
     previous = {name: log.latest(name, before=batch_id) for name in DIMENSION_NAMES}
     previous = {k: (v.drop(BATCH) if v is not None else None) for k, v in previous.items()}
     dims = build_dimensions(snap, previous, _now(), require_dates=False)
@@ -137,12 +142,7 @@ def _load_batch(
     # buckets to read; everything else of the history is pruned.
     moved_buckets = sorted({r[0] for r in moved.select(PRODUCT_BUCKET).distinct().collect()})
 
-    staged = (
-        fact.loadable(snap)
-        .withColumn(ORIGIN, F.lit(batch_id))
-        .withColumn(PRODUCT_BUCKET, _product_bucket())
-    )
-    rows = fact.fact_price_snapshot(staged, dims, carry=(ORIGIN,))
+    rows = fact.fact_price_snapshot(snap, dims, carry=(ORIGIN,))
     history = log.read(STAGED, before=batch_id) if moved_buckets else None
     if history is not None:
         in_moved_buckets = history.filter(F.col(PRODUCT_BUCKET).isin(moved_buckets)).drop(BATCH)
@@ -154,7 +154,7 @@ def _load_batch(
         rows = rows.unionByName(fact.fact_price_snapshot(history_of_moved, dims, carry=(ORIGIN,)))
     tables = {
         **dims,
-        STAGED: staged.sortWithinPartitions(PRODUCT_BUCKET),
+        STAGED: staged,
         FACT: rows,
         REAGED: moved.select("product_key"),
     }
