@@ -32,12 +32,14 @@ def price_periods(days: DataFrame) -> DataFrame:
     """Periods of validity of every offer and price from its daily prices."""
     by_day = Window.partitionBy(*OFFER).orderBy("snapshot_date")
     at_price = Window.partitionBy(*OFFER, "current_price_usd").orderBy("snapshot_date")
+    # An offer may show any number of prices, but only one row per day is ordered here: no window outgrows the calendar.
+    observed = days.select(*OFFER, "snapshot_date").distinct().select(
+        "*", F.row_number().over(by_day).alias("day"), F.lead("snapshot_date").over(by_day).alias("next_date")
+    )
     # Days count on while the price stays, so a run is where day number and place at the price keep their distance.
-    numbered = days.withColumn("day", F.dense_rank().over(by_day)).withColumn("run", F.col("day") - F.row_number().over(at_price))
-    later = Window.partitionBy(*OFFER).orderBy("day").rangeBetween(1, 1)
-    followed = numbered.withColumn("next_date", F.min("snapshot_date").over(later))
+    numbered = days.join(observed, [*OFFER, "snapshot_date"]).withColumn("run", F.col("day") - F.row_number().over(at_price))
     return (
-        followed.groupBy(*OFFER, "current_price_usd", "run")
+        numbered.groupBy(*OFFER, "current_price_usd", "run")
         .agg(
             F.min("snapshot_date").alias("valid_from"),
             F.max(F.struct("snapshot_date", "next_date")).alias("last"),

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import math
+import re
 import tempfile
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import forecast, price_sketches
+from pricelens.operators import forecast, price_periods, price_sketches
 from pricelens.operators.price_periods import PRICE_HISTORY_SQL
 from pricelens.plans import analysis, jobs
 from pricelens.plans.price_history import update_price_history
@@ -119,3 +120,12 @@ def test_stored_analyses_equal_their_queries(spark):
         expected = getattr(jobs, name)(spark, folder)
         assert wh.table(name).columns == expected.columns
         assert Counter(map(tuple, wh.table(name).collect())) == Counter(map(tuple, expected.collect())), name
+
+
+def test_only_days_are_ordered_across_the_prices_of_an_offer(spark, capsys):
+    schema = "product_category string, model_name string, platform string, condition string, snapshot_date date, current_price_usd decimal(18,2), row_count bigint"
+    price_periods.price_periods(spark.createDataFrame([], schema).repartition(2)).explain("formatted")
+    windows = re.findall(r"\) Window\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+    assert windows
+    for rows, arguments in windows:
+        assert "current_price_usd" in arguments or "current_price_usd" not in rows
