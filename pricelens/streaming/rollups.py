@@ -102,8 +102,9 @@ def start_lifecycle_rollup(
     stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Maintain the daily lifecycle rollup from a snapshot stream."""
+    # A micro-batch computes every column of its stream, so only those that count are passed on.
     return _start_totals(
-        stream, lifecycle_totals, list(lifecycle.LIFECYCLE_KEYS), root, checkpoint, available_now
+        stream.select(*lifecycle.LIFECYCLE_KEYS, "discount_pct"), lifecycle_totals, list(lifecycle.LIFECYCLE_KEYS), root, checkpoint, available_now
     )
 
 

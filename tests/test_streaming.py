@@ -230,6 +230,7 @@ def test_repeated_deliveries_are_kept_once(spark, arrivals):
     "stream_label_members",
     "stream_unique_snapshots",
     "stream_fact_load",
+    "stream_daily_discount_rollup",
 ])
 def test_small_files_share_a_micro_batch(spark, arrivals, monkeypatch, job):
     folder, root = tempfile.mkdtemp(prefix="small-files-"), tempfile.mkdtemp(prefix="stream-")
