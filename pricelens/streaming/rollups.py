@@ -131,8 +131,9 @@ def start_event_lift(
     stream: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Maintain like-for-like event cell totals from a snapshot stream."""
+    columns = ("snapshot_date", "product_category", "model_name", "platform", "condition", "sale_event", "discount_pct")
     return _start_totals(
-        stream, events.event_cells, [*events.CELL_KEYS, "sale_event"], root, checkpoint, available_now
+        stream.select(*columns), events.event_cells, [*events.CELL_KEYS, "sale_event"], root, checkpoint, available_now
     )
 
 
