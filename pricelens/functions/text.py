@@ -24,29 +24,13 @@ def clean_label(c: Column | str) -> Column:
     return F.nullif(F.trim(_col(c)), F.lit(""))
 
 
-def is_plain_numeral(t: Column) -> Column:
-    """True when ``t``, already known to parse as a decimal, is written as a plain
-    numeral (``DECIMAL_NUMERAL``).
-
-    Spark's decimal cast also accepts exponents (``1e3``), a bare point
-    (``.5``, ``5.``), non-ASCII digits and white space around them; excluding those
-    with substring tests is several times cheaper than matching a regular
-    expression per value.
-    """
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    return (
-        (first.between("0", "9") | first.isin("+", "-"))
-        & last.between("0", "9")
-        & ~(t.contains("e") | t.contains("E") | t.contains("-.") | t.contains("+."))
-        & (F.length(t) == F.octet_length(t))
-    )
-
-
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Trimmed text that is a plain decimal numeral, rounded half away from zero to
     ``scale`` places; NULL when unparseable or beyond ``precision`` digits."""
     t = F.trim(_col(c))
-    return F.when(is_plain_numeral(t), t.try_cast(DecimalType(precision, scale)))
+    # One pattern keeps the code generated for a whole row small: Java interprets methods of
+    # more than 8000 bytes instead of compiling them. A pattern's end also matches before a final line break.
+    return F.when(t.rlike(DECIMAL_NUMERAL) & ~t.endswith("\n"), t.try_cast(DecimalType(precision, scale)))
 
 
 def parse_long(c: Column | str) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import parse_iso_date
 from pricelens.functions.text import DECIMAL_NUMERAL, INTEGER_NUMERAL, parse_decimal, parse_long
 from pricelens.operators import cleaning
+from pricelens.sources import snapshots
+from tests.conftest import data_dir
 from tests.helpers import obs, raw_rows
 
 
@@ -141,3 +143,11 @@ def test_typed_sources_are_read_by_type(spark):
     assert [tuple(r) for r in cleaning.parse_snapshots(typed).collect()] == [
         tuple(r) for r in cleaning.parse_snapshots(text).collect()
     ]
+
+
+def test_parsing_stays_small_enough_to_be_compiled(spark, capsys):
+    # Java interprets a method of more than 8000 bytes, which makes every row several times slower.
+    parsed = cleaning.parse_snapshots(snapshots.read_snapshots(spark, snapshots.snapshots_path(data_dir("sf0.001"))))
+    parsed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
