@@ -17,9 +17,9 @@ def parse_iso_date(c: Column | str) -> Column:
     """Date text trimmed of spaces, if it is a real calendar date written
     ``yyyy-MM-dd``; anything else (``2024-02-30``, ``2025``, ``15/03/2024``) is NULL.
 
-    The date cast also takes shorter and longer forms (``2024-5-1``, ``2024-05-1T``),
-    so the date must read back as the text it came from. Length and dashes are
-    checked first: that is several times cheaper than a pattern match.
+    The date cast also takes shorter and longer forms (``2024-5-1``, ``2024-05-1T``).
+    With the length, the dashes and a digit at either end given, only the full form is
+    left. That is several times cheaper than a pattern match or writing the date back.
     """
     t = F.trim(_col(c))
     shaped = (
@@ -27,9 +27,9 @@ def parse_iso_date(c: Column | str) -> Column:
         & (F.substring(t, 5, 1) == F.lit("-"))
         & (F.substring(t, 8, 1) == F.lit("-"))
         & F.substring(t, 1, 1).between("0", "9")
+        & F.substring(t, 10, 1).between("0", "9")
     )
-    day = t.try_cast("date")
-    return F.when(shaped & (day.cast("string") == t), day)
+    return F.when(shaped, t.try_cast("date"))
 
 
 def parse_date(c: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:

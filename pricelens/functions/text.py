@@ -24,18 +24,25 @@ def clean_label(c: Column | str) -> Column:
     return F.nullif(F.trim(_col(c)), F.lit(""))
 
 
+def _is_whole(t: Column, pattern: str) -> Column:
+    """Whether all of the text fits ``pattern``, whose ``$`` alone would also match before a final line break."""
+    return t.rlike(pattern.replace("$", r"\z"))
+
+
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Trimmed text that is a plain decimal numeral, rounded half away from zero to
     ``scale`` places; NULL when unparseable or beyond ``precision`` digits."""
     t = F.trim(_col(c))
-    # One pattern keeps the code generated for a whole row small: Java interprets methods of
-    # more than 8000 bytes instead of compiling them. A pattern's end also matches before a final line break.
-    return F.when(t.rlike(DECIMAL_NUMERAL) & ~t.endswith("\n"), t.try_cast(DecimalType(precision, scale)))
+    # Where text begins and ends with a digit, the cast takes numerals, exponents and foreign digits
+    # only. Few values need the pattern, which costs more than all else. The code generated for a whole
+    # row must stay small: Java interprets methods of more than 8000 bytes instead of compiling them.
+    ascii_only = F.octet_length(t) == F.length(t)
+    plain = (t >= "0") & (F.substring(t, -1, 1) >= "0") & ~t.contains("e") & ~t.contains("E") & ascii_only
+    return F.when(plain | _is_whole(t, DECIMAL_NUMERAL), t.try_cast(DecimalType(precision, scale)))
 
 
 def parse_long(c: Column | str) -> Column:
     """Trimmed text of sign and digits within 64 bits; anything else is NULL
     (``'12.0'`` and ``'1.2k'`` included)."""
     t = F.trim(_col(c))
-    # A pattern's end also matches before a final line break.
-    return F.when(t.rlike(INTEGER_NUMERAL) & ~t.endswith("\n"), t.try_cast("bigint"))
+    return F.when(_is_whole(t, INTEGER_NUMERAL), t.try_cast("bigint"))

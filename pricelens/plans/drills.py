@@ -66,18 +66,21 @@ def refresh_restart(
     return checks.dimension_row_counts(dims)
 
 
-def fact_reload_restart(raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime) -> DataFrame:
+def fact_reload_restart(
+    raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime, snap: DataFrame | None = None
+) -> DataFrame:
     """Stop a fact reload after its files are written but before they are
     published, check that the current fact did not change, then reload again.
-    Returns the raw and stored row counts of the restarted load."""
+    Returns the raw and stored row counts of the restarted load. ``snap`` is as for
+    :func:`~pricelens.plans.load.reload_price_fact`."""
     before = _published(warehouse).get(load.FACT_TABLE)
     try:
-        load.reload_price_fact(raw, warehouse, run_ts, on_written=_stopper(1))
+        load.reload_price_fact(raw, warehouse, run_ts, on_written=_stopper(1), snap=snap)
     except RunStopped:
         pass
     if _published(warehouse).get(load.FACT_TABLE) != before:
         raise DrillFailed("a stopped reload changed the published fact")
-    return load.reload_price_fact(raw, warehouse, run_ts)
+    return load.reload_price_fact(raw, warehouse, run_ts, snap=snap)
 
 
 def publish_state(warehouse: Warehouse, dims: dict[str, DataFrame], run_ts: dt.datetime) -> None:

@@ -404,6 +404,13 @@ def _refreshed(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datet
     return wh, dims
 
 
+def _refreshed_for_load(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datetime):
+    """As :func:`_refreshed`, from snapshots stored typed, which are returned too, for the load."""
+    wh = Warehouse(spark, workspace(spark, name))
+    s = load.typed_snapshots(snap(spark, source_dir), wh, run_ts)
+    return wh, refresh.refresh_dimensions(s, wh, run_ts, existing=_prior_dimensions(spark, source_dir)), s
+
+
 def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all six dimensions over the published state; their new row counts."""
     _, dims = _refreshed(spark, source_dir, "refresh_dimensions", run_timestamp())
@@ -413,8 +420,8 @@ def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def reload_price_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the dimensions, rebuild the whole fact; raw and stored row counts."""
     ts = run_timestamp()
-    wh, _ = _refreshed(spark, source_dir, "reload_price_fact", ts)
-    return load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    wh, _, s = _refreshed_for_load(spark, source_dir, "reload_price_fact", ts)
+    return load.reload_price_fact(raw(spark, source_dir), wh, ts, snap=s)
 
 
 def warehouse_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,8 +433,8 @@ def warehouse_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh and load, then count constraint violations per table and rule."""
     ts = run_timestamp()
-    wh, dims = _refreshed(spark, source_dir, "audit_constraints", ts)
-    load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    wh, dims, s = _refreshed_for_load(spark, source_dir, "audit_constraints", ts)
+    load.reload_price_fact(raw(spark, source_dir), wh, ts, snap=s)
     return checks.audit_constraints(dims, wh.table(load.FACT_TABLE))
 
 
@@ -462,8 +469,8 @@ def late_batch_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_batch_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the first batch, absorb the late one; members, seen dates, fact rows and ages that this changed."""
     ts, names = run_timestamp(), (*DIMENSION_NAMES, load.FACT_TABLE)
-    wh, _ = _refreshed(spark, source_dir, "late_batch_change_report", ts)
-    load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    wh, _, s = _refreshed_for_load(spark, source_dir, "late_batch_change_report", ts)
+    load.reload_price_fact(raw(spark, source_dir), wh, ts, snap=s)
     before = wh.tables(names)
     _absorb_late_batch(spark, source_dir, wh, ts + dt.timedelta(seconds=1))
     return change_report.warehouse_changes(before, wh.tables(names))
@@ -480,8 +487,8 @@ def refresh_restart_after_failure(spark: SparkSession, source_dir: str) -> DataF
 def fact_reload_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drill: stop a fact reload before publishing, check readers, restart."""
     ts = run_timestamp()
-    wh, _ = _refreshed(spark, source_dir, "fact_reload_restart_after_failure", ts)
-    return drills.fact_reload_restart(raw(spark, source_dir), wh, ts)
+    wh, _, s = _refreshed_for_load(spark, source_dir, "fact_reload_restart_after_failure", ts)
+    return drills.fact_reload_restart(raw(spark, source_dir), wh, ts, snap=s)
 
 
 # Streaming runs: the snapshot files of ``source_dir`` are read as a stream until every
@@ -571,8 +578,8 @@ def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh and load, then merge members that differ only in case or both mean no event."""
     ts = run_timestamp()
-    wh, _ = _refreshed(spark, source_dir, "merge_duplicate_members", ts)
-    load.reload_price_fact(raw(spark, source_dir), wh, ts)
+    wh, _, s = _refreshed_for_load(spark, source_dir, "merge_duplicate_members", ts)
+    load.reload_price_fact(raw(spark, source_dir), wh, ts, snap=s)
     return merge_members.merge_duplicate_members(wh, ts + dt.timedelta(seconds=1))
 
 

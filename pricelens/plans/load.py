@@ -19,6 +19,7 @@ from pricelens.schema import DIMENSION_NAMES, FACT_COLUMNS
 from pricelens.sources.warehouse import Warehouse, version_of
 
 FACT_TABLE = "fact_price_snapshot"
+SNAPSHOT_TABLE = "snapshots"
 
 
 class DimensionsNotPublishedError(RuntimeError):
@@ -42,19 +43,29 @@ def stamped_fact(snap: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetim
     )
 
 
+def typed_snapshots(snap: DataFrame, warehouse: Warehouse, run_ts: dt.datetime) -> DataFrame:
+    """Parsed snapshots stored for the steps of one run, which readers of the warehouse never see.
+
+    A run that refreshes and loads then parses the text once. Lookups over stored rows are also
+    several times faster than in one plan with the parsing, whose code is too long to be optimised.
+    """
+    return warehouse.spark.read.parquet(warehouse.write(snap, SNAPSHOT_TABLE, version_of(run_ts)))
+
+
 def reload_price_fact(
-    raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime, on_written=None
+    raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime, on_written=None, snap: DataFrame | None = None
 ) -> DataFrame:
     """Rebuild and publish the whole fact from ``raw`` and the published
     dimensions; return ``raw_row_count`` and ``fact_row_count``.
 
     Ages count from the published first-seen dates. Until the new version is
-    committed, readers keep seeing the previous fact, whole.
+    committed, readers keep seeing the previous fact, whole. ``snap`` may pass the
+    :func:`typed_snapshots` of ``raw`` when the caller has them.
     """
     dims = warehouse.tables(DIMENSION_NAMES)
     if dims is None:
         raise DimensionsNotPublishedError("publish the dimensions before loading the fact")
-    rows = stamped_fact(cleaning.parse_snapshots(raw), dims, run_ts)
+    rows = stamped_fact(cleaning.parse_snapshots(raw) if snap is None else snap, dims, run_ts)
     stored = warehouse.publish(
         {FACT_TABLE: rows},
         version_of(run_ts),
@@ -80,9 +91,6 @@ def stored_fact(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(FACT_TABLE).select(*FACT_COLUMNS)
 
 
-SNAPSHOT_TABLE = "snapshots"
-
-
 def stage_snapshots(raw: DataFrame, warehouse: Warehouse, run_ts: dt.datetime) -> DataFrame:
     """Store the cleaned, typed snapshots once, partitioned by month of the
     snapshot date, and return them as stored.

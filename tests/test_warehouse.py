@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import checks, cleaning
 from pricelens.operators.dimensions import NoValidDateError
-from pricelens.plans import drills, load, refresh
+from pricelens.plans import drills, jobs, load, refresh
 from pricelens.schema import DIMENSION_NAMES
 from pricelens.sources import snapshots, warehouse
 from pricelens.sources.warehouse import Warehouse
@@ -202,3 +202,11 @@ def test_command_line_lists_jobs():
 
     names = available_jobs()
     assert "controlled_event_lift" in names and "refresh_dimensions" in names and "snap" not in names
+
+
+@pytest.mark.parametrize("name", ["fact_reload_restart_after_failure", "merge_duplicate_members"])
+def test_refresh_and_loads_parse_the_text_once(spark, monkeypatch, name):
+    calls, parse = [], cleaning.parse_snapshots
+    monkeypatch.setattr(cleaning, "parse_snapshots", lambda *a, **k: calls.append(1) or parse(*a, **k))
+    assert getattr(jobs, name)(spark, data_dir("sf0.001")).count() > 0
+    assert len(calls) == 1
