@@ -32,7 +32,9 @@ MEMBERS = {
 def fact_rows_per_member(fact: DataFrame) -> DataFrame:
     """``(table_name, member_key, fact_row_count)`` from one pass over the fact."""
     keys = [F.struct(F.lit(name).alias("table_name"), F.col(key).alias("member_key")) for name, (key, _) in MEMBERS.items()]
-    return fact.select(F.explode(F.array(*keys)).alias("m")).groupBy("m.table_name", "m.member_key").agg(F.count("*").alias("fact_row_count"))
+    # Rows with the same members are counted together before each member gets its share.
+    alike = fact.groupBy(*[key for key, _ in MEMBERS.values()]).agg(F.count("*").alias("n"))
+    return alike.select(F.explode(F.array(*keys)).alias("m"), "n").groupBy("m.table_name", "m.member_key").agg(F.sum("n").alias("fact_row_count"))
 
 
 def _same(label: str) -> Column:
